@@ -52,3 +52,69 @@ def sentiment_mix_by_product(lines: DataFrame) -> DataFrame:
         F.count_if(lab == "negative").alias("negative"),
         F.count(F.lit(1)).alias("lines"),
     )
+
+
+# Reference SQL (DuckDB).  Tokens come from splitting the lower-cased text on
+# runs of the Unicode White_Space characters and U+001C..U+001F, listed out
+# because DuckDB's regular expressions treat \s as ASCII only.
+WHITESPACE_RUN_RE = (
+    r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+)
+
+_KEYWORD_CASE = """
+CASE
+    WHEN kw IS NULL THEN 'neutral'
+    WHEN kw IN ('disappointed', 'poor', 'terrible', 'awful', 'broken', 'bad', 'worst') THEN 'negative'
+    ELSE 'positive'
+END"""
+
+
+def _first_keyword_sql(text: str) -> str:
+    return (
+        f"list_filter(string_split_regex(lower({text}), '{WHITESPACE_RUN_RE}'), "
+        "lambda t: t IN ('excellent', 'amazing', 'love', 'perfect', 'beautiful', 'great', 'fantastic', "
+        "'disappointed', 'poor', 'terrible', 'awful', 'broken', 'bad', 'worst'))[1]"
+    )
+
+
+def _rating_first_sql(rating: str) -> str:
+    return f"""
+CASE
+    WHEN {rating} IS NOT NULL THEN
+        CASE WHEN isnan({rating}::DOUBLE) THEN 'negative'
+             WHEN {rating} >= 4 THEN 'positive'
+             WHEN {rating} = 3 THEN 'neutral'
+             ELSE 'negative' END
+    ELSE {_KEYWORD_CASE}
+END"""
+
+
+RATING_SENTIMENT_SQL = f"""
+SELECT DISTINCT _row_id, {_rating_first_sql('rating__rating')} AS label
+FROM (SELECT *, {_first_keyword_sql('review')} AS kw FROM bronze_review_lines)
+"""
+
+KEYWORD_SENTIMENT_SQL = f"""
+SELECT DISTINCT _row_id, {_KEYWORD_CASE} AS label, kw AS keyword
+FROM (SELECT *, {_first_keyword_sql('review')} AS kw FROM bronze_review_lines)
+"""
+
+CATALOG_CATEGORIES_SQL = f"""
+SELECT _row_id, sku, {_rating_first_sql('average_rating')} AS category
+FROM (SELECT *, {_first_keyword_sql('review_text')} AS kw FROM bronze_product_ratings)
+"""
+
+SENTIMENT_MIX_BY_PRODUCT_SQL = f"""
+WITH labelled AS (
+    SELECT DISTINCT _row_id, product__sku, {_rating_first_sql('rating__rating')} AS label
+    FROM (SELECT *, {_first_keyword_sql('review')} AS kw FROM bronze_review_lines)
+)
+SELECT product__sku AS product_sku,
+       count(*) FILTER (WHERE label = 'positive') AS positive,
+       count(*) FILTER (WHERE label = 'neutral') AS neutral,
+       count(*) FILTER (WHERE label = 'negative') AS negative,
+       count(*) AS lines
+FROM labelled
+GROUP BY product__sku
+"""

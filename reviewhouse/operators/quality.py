@@ -196,3 +196,83 @@ def run_outcome(report_rows: list) -> str:
     if "warn" in statuses:
         return "warn"
     return "pass"
+
+
+# Reference SQL (DuckDB) for the single-table checks, over the stored tables
+# registered under their names.
+CHECK_NOT_NULL_SQL = """
+SELECT 'bronze_reviews' AS table_name, 'url' AS column_name,
+       count(*) FILTER (WHERE url IS NULL) AS failures FROM bronze_reviews
+UNION ALL
+SELECT 'bronze_review_lines', 'product__sku', count(*) FILTER (WHERE product__sku IS NULL)
+FROM bronze_review_lines
+UNION ALL
+SELECT 'bronze_review_lines', '_parent_id', count(*) FILTER (WHERE _parent_id IS NULL)
+FROM bronze_review_lines
+UNION ALL
+SELECT 'bronze_product_ratings', 'sku', count(*) FILTER (WHERE sku IS NULL)
+FROM bronze_product_ratings
+"""
+
+CHECK_UNIQUE_SQL = """
+SELECT 'bronze_reviews' AS table_name, 'url' AS column_name, url AS value, count(*) AS occurrences
+FROM bronze_reviews WHERE url IS NOT NULL GROUP BY url HAVING count(*) > 1
+UNION ALL
+SELECT 'bronze_product_ratings', 'sku', sku, count(*)
+FROM bronze_product_ratings WHERE sku IS NOT NULL GROUP BY sku HAVING count(*) > 1
+"""
+
+CHECK_ACCEPTED_VALUES_SQL = """
+SELECT 'bronze_reviews' AS table_name, 'service__rating__rating' AS column_name,
+       service__rating__rating AS value, count(*) AS occurrences
+FROM bronze_reviews
+WHERE service__rating__rating IS NOT NULL AND service__rating__rating NOT IN (1, 2, 3, 4, 5)
+GROUP BY 3
+UNION ALL
+SELECT 'bronze_review_lines', 'rating__rating', rating__rating, count(*)
+FROM bronze_review_lines
+WHERE rating__rating IS NOT NULL AND rating__rating NOT IN (1, 2, 3, 4, 5)
+GROUP BY 3
+"""
+
+CHECK_RELATIONSHIPS_SQL = """
+SELECT 'line_parent' AS relationship, 'error' AS severity, _parent_id AS value, count(*) AS rows
+FROM bronze_review_lines
+WHERE _parent_id IS NOT NULL
+  AND _parent_id NOT IN (SELECT _row_id FROM bronze_reviews WHERE _row_id IS NOT NULL)
+GROUP BY _parent_id
+UNION ALL
+SELECT 'line_sku', 'warn', product__sku, count(*)
+FROM bronze_review_lines
+WHERE product__sku IS NOT NULL
+  AND product__sku NOT IN (SELECT sku FROM bronze_product_ratings WHERE sku IS NOT NULL)
+GROUP BY product__sku
+"""
+
+
+def _staged_sql(body: str) -> str:
+    from reviewhouse.operators.staging import LARGEST_SHOP_CTE, STAGED_RATINGS_CTE, STAGED_REVIEWS_CTE
+
+    return f"WITH {LARGEST_SHOP_CTE}, {STAGED_REVIEWS_CTE}, {STAGED_RATINGS_CTE} {body}"
+
+
+CHECK_CRITICAL_FIELDS_SQL = _staged_sql("""
+SELECT review_id, merchant_id, rating_min, rating_max, moderation_status, verification_state,
+       helpful_votes, review_locale
+FROM staged_reviews
+WHERE merchant_id IS NULL OR rating_min IS NULL OR rating_max IS NULL OR moderation_status IS NULL
+   OR verification_state IS NULL OR helpful_votes IS NULL OR review_locale IS NULL
+""")
+
+CHECK_RANGE_SQL = _staged_sql("""
+SELECT product_sku, product_rating
+FROM staged_ratings
+WHERE product_rating IS NOT NULL
+  AND (isnan(product_rating) OR product_rating < 1.0 OR product_rating > 5.0)
+""")
+
+CHECK_FUTURE_DATES_SQL = _staged_sql("""
+SELECT review_id, last_updated_date, CAST(timezone('UTC', now()) AS DATE) AS today
+FROM staged_reviews
+WHERE CAST(timezone('UTC', last_updated_date) AS DATE) > CAST(timezone('UTC', now()) AS DATE)
+""")

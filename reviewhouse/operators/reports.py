@@ -93,3 +93,36 @@ def sku_title_variants(lines: DataFrame) -> DataFrame:
         F.sum("_lines").alias("lines"),
     )
     return per_sku.where(F.col("titles") >= 2).select("product_sku", "titles", "shown_title", "lines")
+
+
+def _summary_sql() -> str:
+    from reviewhouse.operators.summary import PRODUCT_SUMMARY_SQL
+
+    return PRODUCT_SUMMARY_SQL
+
+
+# Reference SQL (DuckDB) for the reports whose rows are fully determined.
+RATING_LEADERBOARD_SQL = f"""
+WITH summary AS ({_summary_sql()})
+SELECT merchant_id, product_sku, product_title, review_count, avg_product_review_rating,
+       avg_service_rating, catalog_rating, rating_delta, overall_sentiment, positive_reviews,
+       negative_reviews, latest_review_date, first_review_date
+FROM summary
+"""
+
+RATING_DELTA_OUTLIERS_SQL = f"""
+WITH summary AS ({_summary_sql()})
+SELECT merchant_id, product_sku, product_title, review_count, avg_product_review_rating,
+       catalog_rating, rating_delta
+FROM summary
+WHERE rating_delta IS NOT NULL AND abs(rating_delta) >= 1.0
+"""
+
+SKU_TITLE_VARIANTS_SQL = """
+SELECT product__sku AS product_sku, count(DISTINCT product__title) AS titles,
+       max(product__title) AS shown_title, count(*) AS lines
+FROM bronze_review_lines
+WHERE product__sku IS NOT NULL
+GROUP BY product__sku
+HAVING count(DISTINCT product__title) >= 2
+"""

@@ -67,3 +67,48 @@ def stage_ratings(ratings: DataFrame, merchant_id: str) -> DataFrame:
         "_load_id", "_row_id",
         F.lit(merchant_id).cast("string").alias("merchant_id"),
     )
+
+
+# Reference SQL (DuckDB) for the cleaned layer, over tables registered under
+# their stored names.  The shop under study is the one with the most stored
+# reviews, as the ready-to-run jobs choose it.
+LARGEST_SHOP_CTE = """
+shop AS (
+    SELECT coalesce(merchant__identifier, 'unknown') AS m
+    FROM bronze_reviews
+    GROUP BY 1
+    ORDER BY count(*) DESC, 1 ASC
+    LIMIT 1
+)"""
+
+STAGED_REVIEWS_CTE = """
+staged_reviews AS (
+    SELECT
+        url AS review_id,
+        service__id AS service_id,
+        service__rating__rating AS service_rating,
+        service__created_at AS created_at,
+        last_updated_date,
+        _load_id,
+        _row_id,
+        coalesce(merchant__identifier, 'unknown') AS merchant_id,
+        coalesce(service__rating__min, 1) AS rating_min,
+        coalesce(service__rating__max, 5) AS rating_max,
+        coalesce(service__moderation_status, 'unmoderated') AS moderation_status,
+        coalesce(service__feedback_verification_state, 'unverified') AS verification_state,
+        coalesce(service__helpful_votes, 0) AS helpful_votes,
+        coalesce(locale, 'en_GB') AS review_locale
+    FROM bronze_reviews
+    WHERE coalesce(merchant__identifier, 'unknown') = (SELECT m FROM shop)
+)"""
+
+STAGED_RATINGS_CTE = """
+staged_ratings AS (
+    SELECT sku AS product_sku, rating AS product_rating, _load_id, _row_id,
+           (SELECT m FROM shop) AS merchant_id
+    FROM bronze_product_ratings
+)"""
+
+STAGE_REVIEWS_SQL = f"WITH {LARGEST_SHOP_CTE}, {STAGED_REVIEWS_CTE} SELECT * FROM staged_reviews"
+
+STAGE_RATINGS_SQL = f"WITH {LARGEST_SHOP_CTE}, {STAGED_RATINGS_CTE} SELECT * FROM staged_ratings"

@@ -154,3 +154,88 @@ def approx_review_counts(
     facts = product_reviews(lines, reviews, merchant_id)
     agg = line_aggregates(facts, approx=True)
     return agg.select("merchant_id", "product_sku", "review_count", "approx_review_count")
+
+
+# Reference SQL (DuckDB): the line-level join of every line to every matching
+# catalog row, aggregated directly, as an independent statement of the summary.
+PRODUCT_REVIEWS_CTE = """
+product_reviews AS (
+    SELECT
+        l.product__sku AS product_sku,
+        l.product__title AS product_title,
+        l.rating__rating AS product_review_rating,
+        l.review AS product_review_text,
+        l.created_at AS review_created_at,
+        r.merchant_id,
+        r.service_rating,
+        r.service_id,
+        l._parent_id AS review_row_id
+    FROM bronze_review_lines AS l
+    JOIN staged_reviews AS r ON l._parent_id = r._row_id
+)"""
+
+RATED_PRODUCT_REVIEWS_CTE = """
+rated_product_reviews AS (
+    SELECT p.*, c.product_rating AS catalog_rating
+    FROM product_reviews AS p
+    LEFT JOIN staged_ratings AS c
+      ON p.product_sku = c.product_sku AND p.merchant_id = c.merchant_id
+)"""
+
+SUMMARY_SELECT = """
+SELECT
+    merchant_id,
+    product_sku,
+    max(product_title) AS product_title,
+    count(DISTINCT service_id) AS review_count,
+    round(avg(product_review_rating) * 100) / 100 + 0.0 AS avg_product_review_rating,
+    round(avg(service_rating) * 100) / 100 + 0.0 AS avg_service_rating,
+    max(catalog_rating) AS catalog_rating,
+    round((avg(product_review_rating) - max(catalog_rating)) * 100) / 100 + 0.0 AS rating_delta,
+    max(review_created_at) AS latest_review_date,
+    min(review_created_at) AS first_review_date,
+    count(product_review_text) AS reviews_with_text,
+    count(*) FILTER (WHERE product_review_rating <= 2) AS negative_reviews,
+    count(*) FILTER (WHERE product_review_rating >= 4) AS positive_reviews,
+    CASE
+        WHEN count(*) FILTER (WHERE product_review_rating <= 2)
+           > count(*) FILTER (WHERE product_review_rating >= 4) THEN 'negative'
+        WHEN count(*) FILTER (WHERE product_review_rating <= 2)
+           < count(*) FILTER (WHERE product_review_rating >= 4) THEN 'positive'
+        ELSE 'neutral'
+    END AS overall_sentiment
+FROM rated_product_reviews
+GROUP BY merchant_id, product_sku"""
+
+
+def _summary_sql() -> str:
+    from reviewhouse.operators.staging import LARGEST_SHOP_CTE, STAGED_RATINGS_CTE, STAGED_REVIEWS_CTE
+
+    return (f"WITH {LARGEST_SHOP_CTE}, {STAGED_REVIEWS_CTE}, {STAGED_RATINGS_CTE}, "
+            f"{PRODUCT_REVIEWS_CTE}, {RATED_PRODUCT_REVIEWS_CTE}")
+
+
+PRODUCT_REVIEWS_SQL = _summary_sql() + " SELECT * FROM product_reviews"
+RATED_PRODUCT_REVIEWS_SQL = _summary_sql() + " SELECT * FROM rated_product_reviews"
+PRODUCT_SUMMARY_SQL = _summary_sql() + SUMMARY_SELECT
+
+# Every shop at once: the cleaned reviews of all shops, the catalog for all.
+ALL_MERCHANT_SUMMARY_SQL = """
+WITH staged_reviews AS (
+    SELECT _row_id, coalesce(merchant__identifier, 'unknown') AS merchant_id,
+           service__id AS service_id, service__rating__rating AS service_rating
+    FROM bronze_reviews
+),
+staged_ratings AS (
+    SELECT sku AS product_sku, rating AS product_rating FROM bronze_product_ratings
+),
+product_reviews AS (
+    SELECT l.product__sku AS product_sku, l.product__title AS product_title,
+           l.rating__rating AS product_review_rating, l.review AS product_review_text,
+           l.created_at AS review_created_at, r.merchant_id, r.service_rating, r.service_id
+    FROM bronze_review_lines AS l JOIN staged_reviews AS r ON l._parent_id = r._row_id
+),
+rated_product_reviews AS (
+    SELECT p.*, c.product_rating AS catalog_rating
+    FROM product_reviews AS p LEFT JOIN staged_ratings AS c ON p.product_sku = c.product_sku
+)""" + SUMMARY_SELECT
