@@ -69,3 +69,71 @@ def missing_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
     expected = r.select("load_id", "merchant_identifier", F.explode(pages_due).alias("page"))
     return expected.join(good.select("load_id", "page").distinct(), ["load_id", "page"], "left_anti").select(
         "load_id", "merchant_identifier", "page")
+
+
+def _good_elements_cte() -> str:
+    from reviewhouse.sources.pages import GOOD_ELEMENTS_CTE
+
+    return GOOD_ELEMENTS_CTE
+
+
+def _answers_cte() -> str:
+    from reviewhouse.sources.lookups import ANSWER_ELEMENTS_CTE
+
+    return ANSWER_ELEMENTS_CTE
+
+
+# Reference SQL (DuckDB).
+LOAD_ROW_COUNTS_SQL = f"""
+WITH {_good_elements_cte()}, {_answers_cte()},
+page_counts AS (
+    SELECT load_id, count(*) AS fetches FROM review_pages GROUP BY load_id
+),
+good_counts AS (
+    SELECT load_id, count(*) AS good_pages FROM good GROUP BY load_id
+),
+element_counts AS (
+    SELECT load_id, count(*) AS reviews,
+           sum(CASE WHEN json_type(e, '$.products') = 'ARRAY'
+                    THEN json_array_length(e, '$.products') ELSE 0 END) AS lines
+    FROM elements GROUP BY load_id
+),
+lookup_counts AS (SELECT load_id, count(*) AS lookups FROM rating_lookups GROUP BY load_id),
+record_counts AS (SELECT load_id, count(*) AS catalog_records FROM records GROUP BY load_id)
+SELECT r.load_id,
+       coalesce(p.fetches, 0) AS fetches, coalesce(g.good_pages, 0) AS good_pages,
+       coalesce(e.reviews, 0) AS reviews, CAST(coalesce(e.lines, 0) AS BIGINT) AS lines,
+       coalesce(l.lookups, 0) AS lookups, coalesce(c.catalog_records, 0) AS catalog_records
+FROM load_runs AS r
+LEFT JOIN page_counts AS p USING (load_id)
+LEFT JOIN good_counts AS g USING (load_id)
+LEFT JOIN element_counts AS e USING (load_id)
+LEFT JOIN lookup_counts AS l USING (load_id)
+LEFT JOIN record_counts AS c USING (load_id)
+"""
+
+MISSING_PAGES_SQL = f"""
+WITH {_good_elements_cte()},
+good_pages AS (SELECT DISTINCT load_id, page FROM good),
+landed AS (SELECT DISTINCT load_id FROM review_pages),
+totals AS (
+    SELECT load_id,
+           max(TRY_CAST(json_extract(j, '$.summary.meta.pages') AS BIGINT)) AS meta_total,
+           max(page) AS max_good_page
+    FROM good GROUP BY load_id
+),
+due AS (
+    SELECT r.load_id, r.merchant_identifier,
+           least(r.max_pages, coalesce(t.meta_total, t.max_good_page, 1)) AS last_page
+    FROM load_runs AS r
+    LEFT JOIN totals AS t USING (load_id)
+    WHERE r.load_id IN (SELECT load_id FROM landed) OR r.status = 1
+),
+expected AS (
+    SELECT load_id, merchant_identifier, unnest(range(1, last_page + 1)) AS page
+    FROM due WHERE last_page >= 1
+)
+SELECT load_id, merchant_identifier, page
+FROM expected
+WHERE (load_id, page) NOT IN (SELECT (load_id, page) FROM good_pages)
+"""

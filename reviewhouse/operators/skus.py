@@ -45,3 +45,36 @@ def pending_lookups(lines: DataFrame, stored_catalog: DataFrame, answered: DataF
         .where(F.col("sku").isNotNull()).distinct()
     )
     return reviewed.join(known, "sku", "left_anti")
+
+
+def _line_elements_cte() -> str:
+    from reviewhouse.sources.pages import LINE_ELEMENTS_CTE
+
+    return LINE_ELEMENTS_CTE
+
+
+# Reference SQL (DuckDB).
+REVIEWED_SKUS_SQL = f"""
+WITH {_line_elements_cte()}
+SELECT load_id, p->>'$.product.sku' AS sku, count(*) AS lines
+FROM line_elements
+WHERE p->>'$.product.sku' IS NOT NULL AND p->>'$.product.sku' <> ''
+GROUP BY 1, 2
+"""
+
+
+def _answers_cte() -> str:
+    from reviewhouse.sources.lookups import ANSWER_ELEMENTS_CTE
+
+    return ANSWER_ELEMENTS_CTE
+
+
+PENDING_LOOKUPS_SQL = f"""
+WITH {_answers_cte()}
+SELECT product__sku AS sku, count(*) AS lines
+FROM bronze_review_lines
+WHERE product__sku IS NOT NULL AND product__sku <> ''
+  AND product__sku NOT IN (SELECT sku FROM bronze_product_ratings WHERE sku IS NOT NULL)
+  AND product__sku NOT IN (SELECT sku FROM records WHERE sku IS NOT NULL)
+GROUP BY product__sku
+"""

@@ -89,3 +89,29 @@ def compact_reviews(reviews: DataFrame, lines: DataFrame) -> tuple[DataFrame, Da
         "_row_id",
     )
     return kept_reviews, kept_lines, report
+
+
+def _flatten_sql() -> str:
+    from reviewhouse.sources.pages import FLATTEN_REVIEWS_SQL
+
+    return FLATTEN_REVIEWS_SQL
+
+
+# Reference SQL (DuckDB).
+INCOMING_CHANGE_SET_SQL = f"""
+WITH flat AS ({_flatten_sql()}),
+incoming AS (
+    SELECT url, max(last_updated_date) AS incoming_updated
+    FROM flat WHERE url IS NOT NULL GROUP BY url
+),
+stored AS (
+    SELECT url, max(last_updated_date) AS stored_updated
+    FROM bronze_reviews WHERE url IS NOT NULL GROUP BY url
+)
+SELECT i.url,
+       CASE WHEN s.url IS NULL THEN 'insert'
+            WHEN s.stored_updated IS NOT DISTINCT FROM i.incoming_updated THEN 'unchanged'
+            ELSE 'update' END AS change,
+       s.stored_updated, i.incoming_updated
+FROM incoming AS i LEFT JOIN stored AS s USING (url)
+"""

@@ -124,3 +124,80 @@ def rating_lookup_period(lookups: DataFrame, period_days=None) -> DataFrame:
         F.col("latest.rating").alias("rating"),
         "answers",
     )
+
+
+# Reference SQL (DuckDB) over ``rating_lookups``.
+ANSWER_ELEMENTS_CTE = """
+answers AS (
+    SELECT *, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS j FROM rating_lookups
+),
+usable AS (
+    SELECT * FROM answers
+    WHERE http_status = 200 AND j IS NOT NULL AND json_type(j) = 'OBJECT'
+      AND json_type(j, '$.products') = 'ARRAY' AND json_array_length(j, '$.products') > 0
+),
+answer_elements AS (
+    SELECT lookup_id, load_id, requested_sku, period_days, fetched_at,
+           unnest(l) AS e, CAST(generate_subscripts(l, 1) - 1 AS INTEGER) AS position,
+           len(l) AS answered
+    FROM (SELECT *, CAST(json_extract(j, '$.products') AS JSON[]) AS l FROM usable)
+),
+records AS (
+    SELECT lookup_id, load_id, position, requested_sku, period_days, fetched_at, answered,
+           e->>'$.sku' AS sku,
+           e->>'$.title' AS title,
+           CASE WHEN json_type(e, '$.rating') = 'OBJECT' THEN TRY_CAST(e->>'$.rating.rating' AS DOUBLE)
+                ELSE TRY_CAST(e->>'$.rating' AS DOUBLE) END AS rating,
+           CASE WHEN json_type(e, '$.rating') = 'OBJECT' THEN TRY_CAST(e->>'$.rating.count' AS BIGINT) END
+               AS rating_count,
+           TRY_CAST(e->>'$.average_rating' AS DOUBLE) AS average_rating,
+           e->>'$.review_text' AS review_text
+    FROM answer_elements
+)"""
+
+
+def _category_sql() -> str:
+    from reviewhouse.operators.labels import _first_keyword_sql, _rating_first_sql
+
+    return (f"SELECT *, {_rating_first_sql('average_rating')} AS category "
+            f"FROM (SELECT *, {_first_keyword_sql('review_text')} AS kw FROM records)")
+
+
+RATING_LOOKUP_SQL = f"""
+WITH {ANSWER_ELEMENTS_CTE}
+SELECT lookup_id, position, requested_sku, sku, title, rating, rating_count, average_rating,
+       review_text, category
+FROM ({_category_sql()})
+"""
+
+LOOKUP_FAILURES_SQL = """
+SELECT lookup_id, requested_sku, reason FROM (
+    SELECT lookup_id, requested_sku,
+        CASE
+            WHEN http_status IS NULL THEN 'timeout'
+            WHEN http_status <> 200 THEN 'http_error'
+            WHEN body IS NULL OR NOT json_valid(body) THEN 'bad_json'
+            WHEN json_type(CAST(body AS JSON)) <> 'OBJECT' THEN 'bad_json'
+            WHEN coalesce(json_type(CAST(body AS JSON), '$.products'), '') <> 'ARRAY' THEN 'empty'
+            WHEN json_array_length(CAST(body AS JSON), '$.products') = 0 THEN 'empty'
+        END AS reason
+    FROM rating_lookups
+) WHERE reason IS NOT NULL
+"""
+
+LOOKUP_SKU_MISMATCH_SQL = f"""
+WITH {ANSWER_ELEMENTS_CTE}
+SELECT lookup_id, position, requested_sku, sku, answered
+FROM records
+WHERE sku IS NULL OR sku <> requested_sku
+"""
+
+RATING_LOOKUP_PERIOD_SQL = f"""
+WITH {ANSWER_ELEMENTS_CTE}
+SELECT sku, CAST(NULL AS INTEGER) AS period_days,
+       arg_max(rating, (fetched_at, lookup_id, position)) AS rating,
+       count(*) AS answers
+FROM records
+WHERE period_days IS NULL AND sku IS NOT NULL
+GROUP BY sku
+"""

@@ -213,3 +213,111 @@ def filtered_scan(pages: DataFrame, since=None, until=None) -> DataFrame:
     return flat.where(cond).select(
         "fetch_id", "position", "url", F.col("service__created_at").alias("created_at")
     )
+
+
+# Reference SQL (DuckDB) over ``review_pages``.  A usable fetch answered 200
+# with a body that is a JSON object holding a ``reviews`` array.
+ISO_TIMESTAMP_SQL = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?"
+
+GOOD_ELEMENTS_CTE = """
+fetches AS (
+    SELECT *, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS j FROM review_pages
+),
+good AS (
+    SELECT * FROM fetches
+    WHERE http_status = 200 AND j IS NOT NULL AND json_type(j) = 'OBJECT'
+      AND json_type(j, '$.reviews') = 'ARRAY'
+),
+elements AS (
+    SELECT fetch_id, load_id, merchant_identifier, page, fetched_at,
+           TRY_CAST(json_extract(j, '$.summary.meta.pages') AS BIGINT) AS meta_pages,
+           unnest(l) AS e, CAST(generate_subscripts(l, 1) - 1 AS INTEGER) AS position
+    FROM (SELECT *, CAST(json_extract(j, '$.reviews') AS JSON[]) AS l FROM good)
+)"""
+
+
+def _ts_sql(expr: str) -> str:
+    return (f"CASE WHEN regexp_full_match(trim({expr}), '{ISO_TIMESTAMP_SQL}') "
+            f"THEN TRY_CAST(trim({expr}) AS TIMESTAMPTZ) END")
+
+
+VALIDATE_PAGES_SQL = """
+SELECT fetch_id, verdict,
+       CASE WHEN verdict = 'ok' THEN CAST(json_array_length(CAST(body AS JSON), '$.reviews') AS INTEGER) END
+           AS review_count
+FROM (
+    SELECT fetch_id, body,
+        CASE
+            WHEN http_status IS NULL OR http_status <> 200 THEN 'http_error'
+            WHEN body IS NULL THEN 'no_body'
+            WHEN NOT json_valid(body) THEN 'bad_json'
+            WHEN json_type(CAST(body AS JSON)) <> 'OBJECT' THEN 'bad_json'
+            WHEN coalesce(json_type(CAST(body AS JSON), '$.reviews'), '') <> 'ARRAY' THEN 'no_reviews'
+            ELSE 'ok'
+        END AS verdict
+    FROM review_pages
+)
+"""
+
+UNWRAP_PAGES_SQL = f"""
+WITH {GOOD_ELEMENTS_CTE}
+SELECT fetch_id, load_id, page, position, e->>'$.url' AS url,
+       CASE WHEN json_type(e, '$.products') = 'ARRAY'
+            THEN CAST(json_array_length(e, '$.products') AS INTEGER) END AS product_count,
+       meta_pages
+FROM elements
+"""
+
+FLATTEN_REVIEWS_SQL = f"""
+WITH {GOOD_ELEMENTS_CTE}
+SELECT fetch_id, position,
+       e->>'$.url' AS url,
+       e->>'$.id' AS id,
+       e->>'$.merchant.identifier' AS merchant__identifier,
+       e->>'$.customer.display_name' AS customer__display_name,
+       e->>'$.customer.location' AS customer__location,
+       e->>'$.locale' AS locale,
+       {_ts_sql("e->>'$.last_updated_date'")} AS last_updated_date,
+       e->>'$.service.id' AS service__id,
+       {_ts_sql("e->>'$.service.created_at'")} AS service__created_at,
+       TRY_CAST(e->>'$.service.rating.rating' AS BIGINT) AS service__rating__rating,
+       TRY_CAST(e->>'$.service.rating.min' AS BIGINT) AS service__rating__min,
+       TRY_CAST(e->>'$.service.rating.max' AS BIGINT) AS service__rating__max,
+       e->>'$.service.moderation_status' AS service__moderation_status,
+       e->>'$.service.feedback_verification_state' AS service__feedback_verification_state,
+       TRY_CAST(e->>'$.service.helpful_votes' AS BIGINT) AS service__helpful_votes,
+       e->>'$.service.title' AS service__title
+FROM elements
+"""
+
+LINE_ELEMENTS_CTE = f"""{GOOD_ELEMENTS_CTE},
+line_elements AS (
+    SELECT fetch_id, load_id, position, unnest(pl) AS p,
+           CAST(generate_subscripts(pl, 1) - 1 AS BIGINT) AS _list_idx
+    FROM (
+        SELECT *, CAST(json_extract(e, '$.products') AS JSON[]) AS pl
+        FROM elements WHERE json_type(e, '$.products') = 'ARRAY'
+    )
+)"""
+
+REVIEW_LINES_SQL = f"""
+WITH {LINE_ELEMENTS_CTE}
+SELECT fetch_id, position, _list_idx,
+       p->>'$.product.sku' AS product__sku,
+       p->>'$.product.title' AS product__title,
+       TRY_CAST(p->>'$.rating.rating' AS BIGINT) AS rating__rating,
+       p->>'$.review' AS review,
+       {_ts_sql("p->>'$.created_at'")} AS created_at,
+       p->>'$.attributes.colour' AS attributes__colour,
+       p->>'$.attributes.size' AS attributes__size
+FROM line_elements
+"""
+
+FILTERED_SCAN_SQL = f"""
+WITH {GOOD_ELEMENTS_CTE}
+SELECT fetch_id, position, url, created_at FROM (
+    SELECT fetch_id, position, e->>'$.url' AS url,
+           {_ts_sql("e->>'$.service.created_at'")} AS created_at
+    FROM elements
+) WHERE created_at IS NOT NULL
+"""

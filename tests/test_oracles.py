@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from reviewhouse import jobs
-from reviewhouse.operators import labels, quality, reports, staging, summary
+from reviewhouse.operators import labels, quality, reports, runs, skus, staging, summary, versions
+from reviewhouse.sources import lookups, pages
 from tests.conftest import assert_same_rows, duckdb_views, sf_dir
 
 CASES = {
@@ -29,6 +30,20 @@ CASES = {
     "keyword_sentiment": labels.KEYWORD_SENTIMENT_SQL,
     "catalog_categories": labels.CATALOG_CATEGORIES_SQL,
     "sentiment_mix_by_product": labels.SENTIMENT_MIX_BY_PRODUCT_SQL,
+    "validate_pages": pages.VALIDATE_PAGES_SQL,
+    "unwrap_pages": pages.UNWRAP_PAGES_SQL,
+    "flatten_reviews": pages.FLATTEN_REVIEWS_SQL,
+    "review_lines": pages.REVIEW_LINES_SQL,
+    "filtered_scan": pages.FILTERED_SCAN_SQL,
+    "rating_lookup": lookups.RATING_LOOKUP_SQL,
+    "lookup_failures": lookups.LOOKUP_FAILURES_SQL,
+    "lookup_sku_mismatch": lookups.LOOKUP_SKU_MISMATCH_SQL,
+    "rating_lookup_period": lookups.RATING_LOOKUP_PERIOD_SQL,
+    "reviewed_skus": skus.REVIEWED_SKUS_SQL,
+    "pending_lookups": skus.PENDING_LOOKUPS_SQL,
+    "load_row_counts": runs.LOAD_ROW_COUNTS_SQL,
+    "missing_pages": runs.MISSING_PAGES_SQL,
+    "incoming_change_set": versions.INCOMING_CHANGE_SET_SQL,
 }
 
 FOLDERS = ("sf0.01", "odd")
