@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +47,6 @@ class IngestStopped(RuntimeError):
 @dataclass
 class IngestResult:
     store: TableStore
-    counts: dict[str, int]
 
     def reviews(self) -> DataFrame:
         return self.store.read("bronze_reviews")
@@ -60,15 +60,22 @@ class IngestResult:
     def review_table(self) -> DataFrame:
         return review_table(self.reviews(), self.lines())
 
+    def counts(self) -> dict[str, int]:
+        """Row counts per written table, computed in one job."""
+        parts = [self.store.read(n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table"), "rows")
+                 for n in STORED_NAMES]
+        rows = parts[0].unionByName(parts[1]).unionByName(parts[2]).collect()
+        return {r["table"]: r["rows"] for r in rows}
+
 
 def open_store(spark: SparkSession, tables: Tables, run_dir: str | None, job: str) -> TableStore:
     """A store for one run whose starting state is the folder's stored tables."""
     initial = {}
     for name in STORED_NAMES:
         try:
-            spark.read.parquet(tables.path(name)).schema
+            spark.read.parquet(tables.path(name))
             initial[name] = tables.path(name)
-        except Exception:
+        except AnalysisException:
             pass
     store = TableStore(spark, run_dir or new_run_dir(spark, job), initial)
     if "bronze_product_ratings" not in initial and not store.has("bronze_product_ratings"):
@@ -117,12 +124,7 @@ def ingest_bronze(
         store.commit(frames, {"step": "loaded"})
     if stop_after == "loaded":
         raise IngestStopped("stopped after loading")
-    counts = {
-        "bronze_reviews": store.read("bronze_reviews").count(),
-        "bronze_review_lines": store.read("bronze_review_lines").count(),
-        "bronze_product_ratings": store.read("bronze_product_ratings").count(),
-    }
-    return IngestResult(store, counts)
+    return IngestResult(store)
 
 
 def resume_after_stop(
@@ -202,7 +204,7 @@ def quarantine_and_load(spark: SparkSession, tables: Tables, mode: str = "merge"
         result_store.read("staged_reviews"), result_store.read("staged_lines"),
     )
     result_store.commit({"bronze_reviews": reviews, "bronze_review_lines": lines}, {"step": "loaded"})
-    return IngestResult(result_store, {}), store.read("rejected_reviews")
+    return IngestResult(result_store), store.read("rejected_reviews")
 
 
 def lookup_rejects(spark: SparkSession, tables: Tables) -> DataFrame:

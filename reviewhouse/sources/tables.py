@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewhouse.schemas import STORED_SCHEMAS
 
 LANDED = ("review_pages", "rating_lookups", "load_runs")
+
+# Landed tables whose rows carry whole JSON pages: parsing dominates their cost,
+# so a scan with fewer splits than cores is spread out by its key first.
+SPREAD_KEYS = {"review_pages": "fetch_id"}
 STORED = tuple(STORED_SCHEMAS)
 
 
@@ -32,6 +36,20 @@ def read_optional(spark: SparkSession, folder: str, name: str) -> DataFrame:
         return spark.createDataFrame([], STORED_SCHEMAS[name])
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` over all cores when its scan has fewer splits.
+
+    Large inputs already have more file splits than cores and are returned
+    unchanged; small, compute-heavy ones (a few big JSON pages) would
+    otherwise be parsed by a single task.  Hash partitioning on a key keeps
+    the placement deterministic when a task is retried.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 class Tables:
     """The landed and stored tables of one folder, read lazily by name."""
 
@@ -43,7 +61,8 @@ class Tables:
         if name in STORED:
             return read_optional(self.spark, self.folder, name)
         if name in LANDED:
-            return read_table(self.spark, self.folder, name)
+            df = read_table(self.spark, self.folder, name)
+            return spread(df, SPREAD_KEYS[name]) if name in SPREAD_KEYS else df
         raise AttributeError(name)
 
     def path(self, name: str) -> str:
