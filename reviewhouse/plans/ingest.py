@@ -78,9 +78,10 @@ def open_store(spark: SparkSession, tables: Tables, run_dir: str | None, job: st
         except AnalysisException:
             pass
     store = TableStore(spark, run_dir or new_run_dir(spark, job), initial)
-    if "bronze_product_ratings" not in initial and not store.has("bronze_product_ratings"):
-        empty = spark.createDataFrame([], STORED_SCHEMAS["bronze_product_ratings"])
-        store.commit({"bronze_product_ratings": empty}, {"step": "empty_catalog"})
+    missing = [n for n in STORED_NAMES if n not in initial and not store.has(n)]
+    if missing:
+        empty = {n: spark.createDataFrame([], STORED_SCHEMAS[n]) for n in missing}
+        store.commit(empty, {"step": "empty_tables"})
     return store
 
 

@@ -51,19 +51,24 @@ def spread(df: DataFrame, key: str) -> DataFrame:
 
 
 class Tables:
-    """The landed and stored tables of one folder, read lazily by name."""
+    """The landed and stored tables of one folder, read lazily by name.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``stored_folder`` keeps the stored tables apart from the landed ones (for
+    example freshly fetched responses loaded into an existing store).
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, stored_folder: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.stored_folder = stored_folder or folder
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in STORED:
-            return read_optional(self.spark, self.folder, name)
+            return read_optional(self.spark, self.stored_folder, name)
         if name in LANDED:
             df = read_table(self.spark, self.folder, name)
             return spread(df, SPREAD_KEYS[name]) if name in SPREAD_KEYS else df
         raise AttributeError(name)
 
     def path(self, name: str) -> str:
-        return table_path(self.folder, name)
+        return table_path(self.stored_folder if name in STORED else self.folder, name)
