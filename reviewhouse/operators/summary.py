@@ -82,11 +82,32 @@ def catalog_by_sku(ratings: DataFrame) -> DataFrame:
     )
 
 
+KEYS = ("merchant_id", "product_sku")
+
+
+def greatest_titles(facts: DataFrame) -> DataFrame:
+    """Greatest non-NULL title per (merchant_id, product_sku).
+
+    ``max`` of a string has no fixed-width buffer and would turn the whole
+    summary aggregate into a sort-based one.  Reducing to distinct titles first
+    (a hash aggregate on keys only) leaves the sort-based ``max`` a small input.
+    """
+    return (
+        facts.where(F.col("product_title").isNotNull())
+        .select(*KEYS, "product_title").distinct()
+        .groupBy(*KEYS).agg(F.max("product_title").alias("product_title"))
+    )
+
+
 def line_aggregates(facts: DataFrame, approx: bool = False) -> DataFrame:
-    """Per (merchant_id, product_sku) measures of product-review rows, before the catalog."""
+    """Per (merchant_id, product_sku) measures of product-review rows, before the catalog.
+
+    All measures but the title have fixed-width buffers, so Spark plans them as
+    hash aggregates with map-side combining; the title comes from
+    :func:`greatest_titles` and is joined back on the (NULL-safe) keys.
+    """
     rating = F.col("product_review_rating")
     measures = [
-        F.max("product_title").alias("product_title"),
         F.count_distinct("service_id").alias("review_count"),
         F.avg(rating).alias("_avg_product"),
         F.avg("service_rating").alias("_avg_service"),
@@ -98,7 +119,11 @@ def line_aggregates(facts: DataFrame, approx: bool = False) -> DataFrame:
     ]
     if approx:
         measures.append(F.approx_count_distinct("service_id", 0.01).alias("approx_review_count"))
-    return facts.groupBy("merchant_id", "product_sku").agg(*measures)
+    numbers = facts.groupBy(*KEYS).agg(*measures)
+    titles = greatest_titles(facts).withColumnsRenamed({k: f"_t_{k}" for k in KEYS})
+    cond = (numbers["merchant_id"] == titles["_t_merchant_id"]) & numbers["product_sku"].eqNullSafe(
+        titles["_t_product_sku"])
+    return numbers.join(titles, cond, "left").drop("_t_merchant_id", "_t_product_sku")
 
 
 def finish_summary(agg: DataFrame, ratings: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
