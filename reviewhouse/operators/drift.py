@@ -12,10 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewhouse.sources.pages import parse_pages
-
-NODE = "struct<path: string, kind: string, node: variant>"
-
 
 def _leaf_kind(type_name: Column) -> Column:
     return (
@@ -71,10 +67,14 @@ def _depth(schema_text: str | None) -> int:
 
 
 def review_variants(pages: DataFrame) -> DataFrame:
-    """fetch_id, fetched_at, position, review (VARIANT) for every usable landed review."""
-    ok = parse_pages(pages).where(F.col("verdict") == "ok")
+    """fetch_id, fetched_at, position, review (VARIANT) for every usable landed review.
+
+    A fetch is usable when it answered 200 with a JSON object holding a
+    ``reviews`` array; the body is parsed once, as VARIANT.
+    """
     reviews = F.try_variant_get(F.try_parse_json(F.col("body")), "$.reviews", "array<variant>")
-    return ok.select("fetch_id", "fetched_at", F.posexplode(reviews).alias("position", "review"))
+    usable = F.when(F.col("http_status") == 200, reviews)
+    return pages.select("fetch_id", "fetched_at", F.posexplode(usable).alias("position", "review"))
 
 
 def schema_drift(pages: DataFrame) -> DataFrame:

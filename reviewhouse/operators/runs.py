@@ -54,7 +54,7 @@ def missing_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
         "load_id", "page", (F.col("verdict") == "ok").alias("good"),
         F.col("env.summary.meta.pages").alias("meta_pages"),
     )
-    good = parsed.where("good")
+    good = parsed.groupBy("load_id", "page").agg(F.max("good").alias("good")).where("good")
     per_run = parsed.groupBy("load_id").agg(
         F.max(F.when(F.col("good"), F.col("meta_pages"))).alias("meta_total"),
         F.max(F.when(F.col("good"), F.col("page"))).alias("max_good_page"),
@@ -67,7 +67,7 @@ def missing_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
     last = F.least(F.col("max_pages"), total)
     pages_due = F.when(last >= 1, F.sequence(F.lit(1).cast("bigint"), last.cast("bigint")))
     expected = r.select("load_id", "merchant_identifier", F.explode(pages_due).alias("page"))
-    return expected.join(good.select("load_id", "page").distinct(), ["load_id", "page"], "left_anti").select(
+    return expected.join(good.select("load_id", "page"), ["load_id", "page"], "left_anti").select(
         "load_id", "merchant_identifier", "page")
 
 

@@ -64,7 +64,11 @@ def validate_pages(pages: DataFrame) -> DataFrame:
 
 
 def good_pages(pages: DataFrame) -> DataFrame:
-    """Usable fetches only, with their parsed envelope."""
+    """Usable fetches only, with their parsed envelope.
+
+    For row-level work prefer :func:`review_elements`: a filter on the verdict
+    is pushed below the parse by the optimizer and parses each body twice.
+    """
     return parse_pages(pages).where(F.col("verdict") == OK).drop("body", "verdict")
 
 
@@ -72,13 +76,15 @@ def review_elements(pages: DataFrame) -> DataFrame:
     """One row per element of ``reviews`` in every usable fetch, every copy kept.
 
     Columns: the fetch columns, ``meta_pages``, ``position`` (0-based) and ``r``
-    (the review struct).
+    (the review struct).  Unusable fetches explode to nothing instead of being
+    filtered, so each body is parsed exactly once, after any spreading shuffle.
     """
-    good = good_pages(pages)
-    return good.select(
+    parsed = parse_pages(pages)
+    usable = F.col("verdict") == OK
+    return parsed.select(
         *FETCH_COLUMNS,
         F.col("env.summary.meta.pages").alias("meta_pages"),
-        F.posexplode(F.col("env.reviews")).alias("position", "r"),
+        F.posexplode(F.when(usable, F.col("env.reviews"))).alias("position", "r"),
     )
 
 
