@@ -58,19 +58,23 @@ def first_keyword(
     return F.when(hit != "", hit)
 
 
+def label_of_keyword(keyword: Column, negative: Sequence[str] = NEGATIVE_KEYWORDS) -> Column:
+    """positive / negative for a found keyword, neutral when there is none."""
+    neg = [k.lower() for k in negative]
+    return (
+        F.when(keyword.isNull(), F.lit(NEUTRAL))
+        .when(keyword.isin(neg), F.lit(NEGATIVE))
+        .otherwise(F.lit(POSITIVE))
+    )
+
+
 def keyword_label(
     text: Column | str,
     positive: Sequence[str] = POSITIVE_KEYWORDS,
     negative: Sequence[str] = NEGATIVE_KEYWORDS,
 ) -> Column:
     """positive / negative by the first keyword token of the text, else neutral (also for NULL)."""
-    kw = first_keyword(text, tuple(positive) + tuple(negative))
-    neg = [k.lower() for k in negative]
-    return (
-        F.when(kw.isNull(), F.lit(NEUTRAL))
-        .when(kw.isin(neg), F.lit(NEGATIVE))
-        .otherwise(F.lit(POSITIVE))
-    )
+    return label_of_keyword(first_keyword(text, tuple(positive) + tuple(negative)), negative)
 
 
 def rating_label(rating: Column | str) -> Column:

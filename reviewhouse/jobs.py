@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewhouse.operators import drift, labels, learned, quality, reports, runs, skus, summary, versions
-from reviewhouse.operators.intake import quarantine_reviews as _quarantine
 from reviewhouse.operators.lineage import lineage_ids as _lineage_ids
 from reviewhouse.operators.loads import review_table
 from reviewhouse.operators.staging import merchant_of
@@ -52,9 +51,8 @@ def _shop(spark, data_dir, merchant_id):
 
 def validate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed fetch as ok or rejected with a reason; rejects go to a quarantine table."""
-    t = Tables(spark, data_dir)
-    ingest_plan.quarantine_pages(spark, t)
-    return pages.validate_pages(t.review_pages)
+    _, verdicts = ingest_plan.quarantine_pages(spark, Tables(spark, data_dir))
+    return verdicts
 
 
 def unwrap_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,9 +115,8 @@ def approx_distinct_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted/rejected verdict per landed review; rejects are quarantined, accepted ones loaded."""
-    t = Tables(spark, data_dir)
-    ingest_plan.quarantine_and_load(spark, t)
-    return _quarantine(t.review_pages)
+    _, verdicts = ingest_plan.quarantine_and_load(spark, Tables(spark, data_dir))
+    return verdicts
 
 
 def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

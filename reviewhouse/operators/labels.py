@@ -5,11 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewhouse.functions.sentiment import (
-    first_keyword,
-    keyword_label,
-    rating_first_label,
-)
+from reviewhouse.functions.sentiment import first_keyword, label_of_keyword, rating_first_label
 
 
 def rating_sentiment(lines: DataFrame) -> DataFrame:
@@ -23,11 +19,9 @@ def rating_sentiment(lines: DataFrame) -> DataFrame:
 
 
 def keyword_sentiment(lines: DataFrame) -> DataFrame:
-    """_row_id, label, keyword from the line's text alone."""
-    kw = first_keyword(F.col("review"))
-    return lines.select(
-        "_row_id", keyword_label(F.col("review")).alias("label"), kw.alias("keyword")
-    ).distinct()
+    """_row_id, label, keyword from the line's text alone (one regex scan per text)."""
+    found = lines.select("_row_id", first_keyword(F.col("review")).alias("keyword"))
+    return found.select("_row_id", label_of_keyword(F.col("keyword")).alias("label"), "keyword").distinct()
 
 
 def catalog_categories(ratings: DataFrame) -> DataFrame:

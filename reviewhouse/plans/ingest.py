@@ -34,7 +34,6 @@ from reviewhouse.operators.loads import (
 from reviewhouse.schemas import STORED_SCHEMAS
 from reviewhouse.sinks.store import TableStore, new_run_dir
 from reviewhouse.sources.lookups import catalog_records, parse_lookups
-from reviewhouse.sources.pages import parse_pages
 from reviewhouse.sources.tables import Tables
 
 STORED_NAMES = ("bronze_reviews", "bronze_review_lines", "bronze_product_ratings")
@@ -175,37 +174,52 @@ def load_catalog_merge(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def quarantine_pages(spark: SparkSession, tables: Tables) -> tuple[TableStore, DataFrame]:
-    """Write rejected fetches with their verdict to a quarantine table; return usable fetches."""
+    """Classify every landed fetch in one pass and write the verdicts.
+
+    The written ``page_verdicts`` table keeps the body of rejected fetches
+    only; the quarantine is its rejected rows.  Returns the store and the
+    classification (fetch_id, verdict, review_count) read back from it.
+    """
+    from reviewhouse.sources.pages import validate_pages
+
     store = open_store(spark, tables, None, "validate")
-    parsed = parse_pages(tables.review_pages)
-    rejected = parsed.where(F.col("verdict") != "ok").select(
-        "fetch_id", "load_id", "merchant_identifier", "page", "fetched_at", "http_status", "verdict", "body")
-    store.commit({"rejected_pages": rejected}, {"step": "quarantine"})
-    ok_ids = parsed.where(F.col("verdict") == "ok").select("fetch_id")
-    return store, tables.review_pages.join(ok_ids, "fetch_id", "left_semi")
+    pages = tables.review_pages
+    verdicts = validate_pages(pages).join(
+        pages.select("fetch_id", "load_id", "page", "http_status", "body"), "fetch_id")
+    kept = verdicts.select(
+        "fetch_id", "verdict", "review_count", "load_id", "page", "http_status",
+        F.when(F.col("verdict") != "ok", F.col("body")).alias("body"))
+    store.commit({"page_verdicts": kept}, {"step": "quarantine"})
+    return store, store.read("page_verdicts").select("fetch_id", "verdict", "review_count")
+
+
+def quarantined_pages(store: TableStore) -> DataFrame:
+    """Rejected fetches with their verdict and body."""
+    return store.read("page_verdicts").where(F.col("verdict") != "ok")
 
 
 def quarantine_and_load(spark: SparkSession, tables: Tables, mode: str = "merge") -> tuple[IngestResult, DataFrame]:
-    """Write rejected reviews with their reason to a quarantine table and load only accepted ones."""
+    """Screen landed reviews, keep the verdicts, and load only the accepted reviews and their lines.
+
+    The verdict table (fetch_id, position, url, reason) is written once; its
+    rows with a reason are the quarantine.  Returns the ingest result and the
+    verdicts read back.
+    """
     check_mode(mode)
-    q = quarantine_reviews(tables.review_pages)
-    run_dir = new_run_dir(spark, "quarantine")
-    store = TableStore(spark, run_dir)
-    store.commit({"rejected_reviews": q.where(F.col("reason").isNotNull())}, {"step": "quarantine"})
-    accepted = accepted_pages_filter(q)
+    store = open_store(spark, tables, None, "quarantine")
+    store.commit({"review_verdicts": quarantine_reviews(tables.review_pages)}, {"step": "quarantine"})
+    keys = accepted_pages_filter(store.read("review_verdicts"))
     batch_reviews, batch_lines = landed_batch(tables.review_pages)
-    keys = accepted.select("fetch_id", "position")
-    result_store = open_store(spark, tables, None, "ingest")
-    result_store.commit({
+    store.commit({
         "staged_reviews": batch_reviews.join(keys, ["fetch_id", "position"], "left_semi"),
         "staged_lines": batch_lines.join(keys, ["fetch_id", "position"], "left_semi"),
     }, {"step": "staged", "mode": mode})
     reviews, lines = apply_mode(
-        mode, result_store.read("bronze_reviews"), result_store.read("bronze_review_lines"),
-        result_store.read("staged_reviews"), result_store.read("staged_lines"),
+        mode, store.read("bronze_reviews"), store.read("bronze_review_lines"),
+        store.read("staged_reviews"), store.read("staged_lines"),
     )
-    result_store.commit({"bronze_reviews": reviews, "bronze_review_lines": lines}, {"step": "loaded"})
-    return IngestResult(result_store), store.read("rejected_reviews")
+    store.commit({"bronze_reviews": reviews, "bronze_review_lines": lines}, {"step": "loaded"})
+    return IngestResult(store), store.read("review_verdicts")
 
 
 def lookup_rejects(spark: SparkSession, tables: Tables) -> DataFrame:
