@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewhouse.functions.numeric import majority_label, round2
+from reviewhouse.operators.skew import hot_keys, salted_left_join
 from reviewhouse.operators.staging import merchant_of, shop_filter, stage_ratings
 from reviewhouse.schemas import SUMMARY_COLUMNS
 
@@ -62,14 +63,21 @@ def product_reviews(lines: DataFrame, reviews: DataFrame, merchant_id: str | Non
 
 
 def rated_product_reviews(
-    lines: DataFrame, reviews: DataFrame, ratings: DataFrame, merchant_id: str
+    lines: DataFrame, reviews: DataFrame, ratings: DataFrame, merchant_id: str,
+    rows_per_task: int = 2_000_000,
 ) -> DataFrame:
-    """Product reviews with the catalog rating of their SKU (left join, NULL when unrated)."""
+    """Product reviews with the catalog rating of their SKU (left join, NULL when unrated).
+
+    This is a line-level join on SKU, so a hot SKU would land in one task: its
+    lines are salted over several tasks (hot SKUs are found from a one-column
+    count of the stored lines) and its few catalog rows are repeated per salt.
+    """
     pr = product_reviews(lines, reviews, merchant_id)
     cat = stage_ratings(ratings, merchant_id).where(F.col("product_sku").isNotNull()).select(
-        F.col("product_sku").alias("_sku"), F.col("product_rating").alias("catalog_rating")
+        "product_sku", F.col("product_rating").alias("catalog_rating")
     )
-    joined = pr.join(cat, pr["product_sku"] == cat["_sku"], "left")
+    hot = hot_keys(lines.select(F.col("product__sku").alias("product_sku")), "product_sku", rows_per_task)
+    joined = salted_left_join(pr, cat, "product_sku", ["review_row_id"], rows_per_task, hot)
     return joined.select(*PRODUCT_REVIEW_COLUMNS, "catalog_rating")
 
 

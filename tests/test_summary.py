@@ -80,3 +80,17 @@ def test_summary_order_and_report(spark):
     assert ordered == ["A", "B", "C"]
     report = top_products_report(product_summary(lines, reviews, ratings, "m1"), k=2).collect()
     assert [r["product_sku"] for r in report] == ["A", "B"]
+
+
+def test_salted_join_matches_plain_join(spark):
+    """A tiny task size makes every SKU hot; the salted join must equal the plain left join."""
+    from reviewhouse.operators.summary import rated_product_reviews, product_reviews
+
+    lines, reviews, ratings = tables(spark, [("A", 4.5), ("A", 4.0), ("C", 3.0), (None, 1.0)])
+    salted = rated_product_reviews(lines, reviews, ratings, "m1", rows_per_task=1)
+    pr = product_reviews(lines, reviews, "m1")
+    cat = ratings.where("sku IS NOT NULL").select("sku", "rating")
+    plain = pr.join(cat, pr["product_sku"] == cat["sku"], "left").drop("sku").withColumnRenamed(
+        "rating", "catalog_rating")
+    key = lambda r: tuple((v is None, str(v)) for v in r)
+    assert sorted(map(tuple, salted.collect()), key=key) == sorted(map(tuple, plain.select(salted.columns).collect()), key=key)
