@@ -109,37 +109,48 @@ def future_dates(staged_reviews: DataFrame, as_of: _dt.date | None = None) -> Da
 
 
 # -- report form ---------------------------------------------------------------
-
-def _row(table: str, check: str, severity: str, failures: Column) -> list[Column]:
-    return [F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
-            F.lit(severity).alias("severity"), failures.cast("bigint").alias("failures")]
-
-
-def _count_rows(df: DataFrame, table: str, check: str, severity: str = ERROR) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n")).select(*_row(table, check, severity, F.col("n")))
+#
+# Each table is scanned as few times as possible: a key's not-null and unique
+# checks share one ``groupBy(key)`` (the NULL group counts the NULL rows), all
+# row-level checks of a table share one aggregate, and each relationship is
+# one anti join of distinct child values.
+
+def _stacked(counts: DataFrame, table: str, checks: list[tuple[str, str]]) -> DataFrame:
+    """One row per (check_name, severity) from a one-row frame with a column per check."""
+    pairs = ", ".join(f"'{name}', '{sev}', CAST(`{name}` AS BIGINT)" for name, sev in checks)
+    return counts.select(
+        F.lit(table).alias("table_name"),
+        F.expr(f"stack({len(checks)}, {pairs}) AS (check_name, severity, failures)"),
+    )
 
 
-def _not_null_rows(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    parts = [counts.select(*_row(table, f"{c}.not_null", ERROR, F.col(c))) for c in columns]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _key_checks(df: DataFrame, table: str, column: str, unique: bool = True) -> DataFrame:
+    per_value = df.groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    counts = per_value.agg(
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias(f"{column}.not_null"),
+        F.count_if(F.col("v").isNotNull() & (F.col("n") > 1)).alias(f"{column}.unique"),
+    )
+    checks = [(f"{column}.not_null", ERROR)] + ([(f"{column}.unique", ERROR)] if unique else [])
+    return _stacked(counts, table, checks)
 
 
-def _unique_rows(df: DataFrame, table: str, column: str) -> DataFrame:
-    return _count_rows(duplicate_values(df, table, column), table, f"{column}.unique")
+def _row_checks(df: DataFrame, table: str, conditions: dict[str, Column], distinct: dict[str, Column]) -> DataFrame:
+    """Row-count checks (``conditions``) and distinct-rejected-value checks (``distinct``) in one pass."""
+    measures = [F.count_if(c).alias(name) for name, c in conditions.items()]
+    measures += [F.count_distinct(v).alias(name) for name, v in distinct.items()]
+    counts = df.agg(*measures)
+    return _stacked(counts, table, [(name, ERROR) for name in list(conditions) + list(distinct)])
 
 
-def _accepted_rows(df: DataFrame, table: str, column: str) -> DataFrame:
-    return _count_rows(rejected_values(df, table, column), table, f"{column}.accepted")
+def _rejected(column: str) -> Column:
+    c = F.col(column)
+    return F.when(c.isNotNull() & ~c.isin(list(ACCEPTED_RATINGS)), c)
 
 
 def _relationship_rows(child, child_col, parent, parent_col, table, severity) -> DataFrame:
     o = orphans(child, child_col, parent, parent_col)
-    return o.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("n")).select(
-        *_row(table, f"{child_col}.relationship", severity, F.col("n")))
+    counts = o.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias(f"{child_col}.relationship"))
+    return _stacked(counts, table, [(f"{child_col}.relationship", severity)])
 
 
 def check_counts(layers: dict[str, DataFrame], as_of: _dt.date | None = None) -> DataFrame:
@@ -151,31 +162,37 @@ def check_counts(layers: dict[str, DataFrame], as_of: _dt.date | None = None) ->
     sr, sp = layers["silver.reviews"], layers["silver.product_ratings"]
     gs, gl, gt = (layers["gold.product_summary"], layers["gold.product_ratings_summary"],
                   layers["gold.top_products_by_reviews"])
+    today = F.lit(as_of or today_utc()).cast("date")
+    critical = F.lit(False)
+    for c in REVIEW_DEFAULTS:
+        critical = critical | F.col(c).isNull()
+    rating = F.col("product_rating")
     parts = [
-        _not_null_rows(br, "bronze.reviews", ["url"]),
-        _unique_rows(br, "bronze.reviews", "url"),
-        _not_null_rows(bl, "bronze.reviews__products", ["product__sku"]),
+        _key_checks(br, "bronze.reviews", "url"),
+        _row_checks(bl, "bronze.reviews__products",
+                    {"product__sku.not_null": F.col("product__sku").isNull(),
+                     "_parent_id.not_null": F.col("_parent_id").isNull()},
+                    {"rating__rating.accepted": _rejected("rating__rating")}),
         _relationship_rows(bl, "product__sku", sp, "product_sku", "bronze.reviews__products", WARN),
-        _accepted_rows(bl, "bronze.reviews__products", "rating__rating"),
-        _not_null_rows(bl, "bronze.reviews__products", ["_parent_id"]),
         _relationship_rows(bl, "_parent_id", br, "_row_id", "bronze.reviews__products", ERROR),
-        _not_null_rows(bp, "bronze.product_ratings", ["sku"]),
-        _unique_rows(bp, "bronze.product_ratings", "sku"),
-        _not_null_rows(sr, "silver.reviews", ["review_id"]),
-        _unique_rows(sr, "silver.reviews", "review_id"),
-        _accepted_rows(sr, "silver.reviews", "service_rating"),
-        _not_null_rows(sr, "silver.reviews", list(REVIEW_DEFAULTS)),
-        _count_rows(critical_field_nulls(sr), "silver.reviews", "critical_fields"),
-        _count_rows(future_dates(sr, as_of), "silver.reviews", "future_dates"),
-        _not_null_rows(sp, "silver.product_ratings", ["product_sku"]),
-        _unique_rows(sp, "silver.product_ratings", "product_sku"),
-        _not_null_rows(sp, "silver.product_ratings", ["merchant_id"]),
-        _count_rows(out_of_range(sp), "silver.product_ratings", "rating_range"),
-        _not_null_rows(gs, "gold.product_summary", ["merchant_id", "product_sku"]),
-        _unique_rows(gs, "gold.product_summary", "product_sku"),
-        _not_null_rows(gl, "gold.product_ratings_summary", ["product_sku"]),
-        _unique_rows(gl, "gold.product_ratings_summary", "product_sku"),
-        _not_null_rows(gt, "gold.top_products_by_reviews", ["product_sku", "review_count"]),
+        _key_checks(bp, "bronze.product_ratings", "sku"),
+        _key_checks(sr, "silver.reviews", "review_id"),
+        _row_checks(sr, "silver.reviews",
+                    {**{f"{c}.not_null": F.col(c).isNull() for c in REVIEW_DEFAULTS},
+                     "critical_fields": critical,
+                     "future_dates": utc_date(F.col("last_updated_date")) > today},
+                    {"service_rating.accepted": _rejected("service_rating")}),
+        _key_checks(sp, "silver.product_ratings", "product_sku"),
+        _row_checks(sp, "silver.product_ratings",
+                    {"merchant_id.not_null": F.col("merchant_id").isNull(),
+                     "rating_range": rating.isNotNull() & (F.isnan(rating) | (rating < 1.0) | (rating > 5.0))},
+                    {}),
+        _row_checks(gs, "gold.product_summary", {"merchant_id.not_null": F.col("merchant_id").isNull()}, {}),
+        _key_checks(gs, "gold.product_summary", "product_sku"),
+        _key_checks(gl, "gold.product_ratings_summary", "product_sku"),
+        _row_checks(gt, "gold.top_products_by_reviews",
+                    {"product_sku.not_null": F.col("product_sku").isNull(),
+                     "review_count.not_null": F.col("review_count").isNull()}, {}),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -59,3 +59,28 @@ def test_query_matches_sql(spark, name, folder):
     expected = rel.fetchall()
     got = getattr(jobs, name)(spark, path)
     assert_same_rows(got, expected, cols)
+
+
+def test_check_report_matches_single_checks(spark):
+    """The consolidated report against the single-purpose checks on the same tables."""
+    path = sf_dir("sf0.01")
+    report = {(r["table_name"], r["check_name"]): r["failures"] for r in jobs.check_report(spark, path).collect()}
+    assert len(report) == 32
+    con = duckdb_views(path)
+    nulls = dict(((t, c), n) for t, c, n in con.execute(quality.CHECK_NOT_NULL_SQL).fetchall())
+    assert report[("bronze.reviews", "url.not_null")] == nulls[("bronze_reviews", "url")]
+    assert report[("bronze.reviews__products", "_parent_id.not_null")] == nulls[("bronze_review_lines", "_parent_id")]
+    dup = con.execute("SELECT count(*) FROM (SELECT url FROM bronze_reviews WHERE url IS NOT NULL "
+                      "GROUP BY url HAVING count(*) > 1)").fetchone()[0]
+    assert report[("bronze.reviews", "url.unique")] == dup
+    orphan_rows = con.execute("SELECT coalesce(sum(rows), 0) FROM (" + quality.CHECK_RELATIONSHIPS_SQL +
+                              ") WHERE relationship = 'line_parent'").fetchone()[0]
+    assert report[("bronze.reviews__products", "_parent_id.relationship")] == orphan_rows
+    accepted = con.execute("SELECT count(*) FROM (" + quality.CHECK_ACCEPTED_VALUES_SQL +
+                           ") WHERE table_name = 'bronze_review_lines'").fetchone()[0]
+    assert report[("bronze.reviews__products", "rating__rating.accepted")] == accepted
+    future = len(con.execute(quality.CHECK_FUTURE_DATES_SQL).fetchall())
+    assert report[("silver.reviews", "future_dates")] == future
+    in_range = len(con.execute(quality.CHECK_RANGE_SQL).fetchall())
+    assert report[("silver.product_ratings", "rating_range")] == in_range
+    assert report[("silver.reviews", "critical_fields")] == 0
