@@ -17,7 +17,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewhouse.operators import drift, labels, learned, quality, reports, runs, skus, summary, versions
+from reviewhouse.operators import drift, labels, learned, quality, reports, runs, skus, summary, trends, versions
 from reviewhouse.operators.lineage import lineage_ids as _lineage_ids
 from reviewhouse.operators.loads import review_table
 from reviewhouse.operators.staging import merchant_of
@@ -237,6 +237,15 @@ def rating_delta_outliers(spark: SparkSession, data_dir: str, merchant_id: str |
     return reports.rating_delta_outliers(product_summary(spark, data_dir, merchant_id), threshold)
 
 
+def shop_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.shop_health(Tables(spark, data_dir).bronze_reviews)
+
+
+def rating_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return trends.rating_trend_by_month(t.bronze_review_lines, t.bronze_reviews)
+
+
 def sku_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sku_title_variants(Tables(spark, data_dir).bronze_review_lines)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from reviewhouse import jobs
-from reviewhouse.operators import labels, quality, reports, runs, skus, staging, summary, versions
+from reviewhouse.operators import labels, quality, reports, runs, skus, staging, summary, trends, versions
 from reviewhouse.sources import lookups, pages
 from tests.conftest import assert_same_rows, duckdb_views, sf_dir
 
@@ -44,6 +44,8 @@ CASES = {
     "load_row_counts": runs.LOAD_ROW_COUNTS_SQL,
     "missing_pages": runs.MISSING_PAGES_SQL,
     "incoming_change_set": versions.INCOMING_CHANGE_SET_SQL,
+    "shop_health": trends.SHOP_HEALTH_SQL,
+    "rating_trend_by_month": trends.RATING_TREND_BY_MONTH_SQL,
 }
 
 FOLDERS = ("sf0.01", "odd")
