@@ -42,3 +42,29 @@ def accepted_pages_filter(quarantine: DataFrame) -> DataFrame:
     """(fetch_id, position) keys of accepted reviews."""
     return quarantine.where(F.col("reason").isNull()).select("fetch_id", "position")
 
+
+
+def _line_elements_cte() -> str:
+    from reviewhouse.sources.pages import LINE_ELEMENTS_CTE
+
+    return LINE_ELEMENTS_CTE
+
+
+# Reference SQL (DuckDB).
+QUARANTINE_REVIEWS_SQL = f"""
+WITH {_line_elements_cte()},
+line_flags AS (
+    SELECT fetch_id, position,
+           bool_or(p->>'$.product.sku' IS NULL) AS null_sku,
+           bool_or(TRY_CAST(p->>'$.rating.rating' AS BIGINT) NOT IN (1, 2, 3, 4, 5)) AS bad_rating
+    FROM line_elements GROUP BY fetch_id, position
+)
+SELECT e.fetch_id, e.position, e.e->>'$.url' AS url,
+    CASE
+        WHEN e.e->>'$.url' IS NULL THEN 'null_url'
+        WHEN TRY_CAST(e.e->>'$.service.rating.rating' AS BIGINT) NOT IN (1, 2, 3, 4, 5) THEN 'bad_service_rating'
+        WHEN coalesce(f.null_sku, false) THEN 'null_line_sku'
+        WHEN coalesce(f.bad_rating, false) THEN 'bad_line_rating'
+    END AS reason
+FROM elements AS e LEFT JOIN line_flags AS f USING (fetch_id, position)
+"""

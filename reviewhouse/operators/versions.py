@@ -115,3 +115,42 @@ SELECT i.url,
        s.stored_updated, i.incoming_updated
 FROM incoming AS i LEFT JOIN stored AS s USING (url)
 """
+
+
+def _good_elements_cte() -> str:
+    from reviewhouse.sources.pages import GOOD_ELEMENTS_CTE, _ts_sql
+
+    return GOOD_ELEMENTS_CTE + f""",
+copies AS (
+    SELECT fetch_id, position, fetched_at, e->>'$.url' AS url,
+           {_ts_sql("e->>'$.last_updated_date'")} AS last_updated_date
+    FROM elements WHERE e->>'$.url' IS NOT NULL
+)"""
+
+
+LATEST_REVIEW_VERSIONS_SQL = f"""
+WITH {_good_elements_cte()}
+SELECT url, last_updated_date, copies, fetch_id, position FROM (
+    SELECT url, last_updated_date, fetch_id, position,
+           count(*) OVER (PARTITION BY url) AS copies,
+           row_number() OVER (
+               PARTITION BY url
+               ORDER BY last_updated_date DESC NULLS LAST, fetched_at DESC, fetch_id DESC, position ASC) AS rn
+    FROM copies
+) WHERE rn = 1
+"""
+
+COMPACT_REVIEWS_SQL = """
+WITH picked AS (
+    SELECT url, last_updated_date, _row_id, versions FROM (
+        SELECT url, last_updated_date, _row_id, count(*) OVER (PARTITION BY url) AS versions,
+               row_number() OVER (PARTITION BY url ORDER BY last_updated_date DESC NULLS LAST, _row_id DESC) AS rn
+        FROM bronze_reviews WHERE url IS NOT NULL
+    ) WHERE rn = 1
+),
+line_counts AS (
+    SELECT _parent_id, count(DISTINCT _row_id) AS n FROM bronze_review_lines GROUP BY _parent_id
+)
+SELECT p.url, p.last_updated_date, p.versions, coalesce(c.n, 0) AS line_count, p._row_id
+FROM picked AS p LEFT JOIN line_counts AS c ON c._parent_id = p._row_id
+"""

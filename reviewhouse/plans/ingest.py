@@ -229,3 +229,88 @@ def lookup_rejects(spark: SparkSession, tables: Tables) -> DataFrame:
         "lookup_id", "load_id", "requested_sku", "http_status", "reason")
     store.commit({"lookup_rejects": failed}, {"step": "rejects"})
     return store.read("lookup_rejects").select("lookup_id", "requested_sku", "reason")
+
+
+# Reference SQL (DuckDB) for the load results over the landed and stored
+# tables.  Among copies of a url the newest is the latest update time, then
+# the latest fetch time, the higher fetch id and the lower position; among
+# answers for a SKU the latest fetch time, then the higher lookup id and
+# position.
+def _landed_batch_cte() -> str:
+    from reviewhouse.sources.pages import GOOD_ELEMENTS_CTE, _ts_sql
+
+    return f"""{GOOD_ELEMENTS_CTE},
+batch AS (
+    SELECT fetch_id, position, fetched_at, load_id,
+           e->>'$.url' AS url,
+           {_ts_sql("e->>'$.last_updated_date'")} AS last_updated_date,
+           e->>'$.service.id' AS service__id,
+           TRY_CAST(e->>'$.service.rating.rating' AS BIGINT) AS service__rating__rating,
+           CASE WHEN json_type(e, '$.products') = 'ARRAY' THEN json_array_length(e, '$.products') ELSE 0 END
+               AS n_lines
+    FROM elements
+),
+newest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY url
+            ORDER BY last_updated_date DESC NULLS LAST, fetched_at DESC, fetch_id DESC, position ASC) AS rn
+        FROM batch WHERE url IS NOT NULL
+    ) WHERE rn = 1
+),
+stored_line_counts AS (
+    SELECT _parent_id, count(*) AS n FROM bronze_review_lines GROUP BY _parent_id
+),
+stored AS (
+    SELECT r.url, r.last_updated_date, r.service__id, r.service__rating__rating,
+           coalesce(c.n, 0) AS line_count, r._load_id
+    FROM bronze_reviews AS r LEFT JOIN stored_line_counts AS c ON c._parent_id = r._row_id
+)"""
+
+
+INGEST_BRONZE_SQL = f"""
+WITH {_landed_batch_cte()}
+SELECT * FROM stored WHERE url IS NULL OR url NOT IN (SELECT url FROM newest)
+UNION ALL
+SELECT url, last_updated_date, service__id, service__rating__rating, n_lines AS line_count,
+       load_id AS _load_id
+FROM newest
+"""
+
+LOAD_REPLACE_SQL = f"""
+WITH {_landed_batch_cte()}
+SELECT url, last_updated_date, n_lines AS line_count, load_id AS _load_id
+FROM batch WHERE url IS NOT NULL
+"""
+
+LOAD_APPEND_SQL = f"""
+WITH {_landed_batch_cte()}
+SELECT url, last_updated_date, line_count, _load_id FROM stored
+UNION ALL
+SELECT url, last_updated_date, n_lines, load_id FROM batch
+"""
+
+
+def _answers_cte() -> str:
+    from reviewhouse.sources.lookups import ANSWER_ELEMENTS_CTE
+
+    return ANSWER_ELEMENTS_CTE
+
+
+LOAD_MERGE_SQL = f"""
+WITH {_answers_cte()},
+latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY sku ORDER BY fetched_at DESC, lookup_id DESC, position DESC) AS rn
+        FROM records WHERE sku IS NOT NULL
+    ) WHERE rn = 1
+)
+SELECT sku, title, rating, average_rating, review_text, _load_id, false AS from_batch
+FROM bronze_product_ratings
+WHERE sku IS NULL OR sku NOT IN (SELECT sku FROM latest)
+UNION ALL
+SELECT sku, title, rating, average_rating, review_text, load_id, true FROM latest
+"""
+
+INGEST_REVIEWS_ONLY_SQL = "SELECT sku, rating, _row_id FROM bronze_product_ratings"

@@ -159,3 +159,28 @@ def full_refresh(
     if outcome == "fail":
         top = top.limit(0)
     return RefreshResult(outcome, report, top, layers)
+
+
+def _summary_sql() -> str:
+    from reviewhouse.operators.summary import PRODUCT_SUMMARY_SQL
+
+    return PRODUCT_SUMMARY_SQL
+
+
+def _staged_sql() -> str:
+    from reviewhouse.operators.staging import LARGEST_SHOP_CTE, STAGED_REVIEWS_CTE
+
+    return f"WITH {LARGEST_SHOP_CTE}, {STAGED_REVIEWS_CTE} SELECT count(*) FROM staged_reviews"
+
+
+# Reference SQL (DuckDB): what each published name holds.
+PUBLISH_LAYERS_SQL = f"""
+SELECT 'bronze' AS layer, 'reviews' AS name, 'table' AS kind, (SELECT count(*) FROM bronze_reviews) AS row_count
+UNION ALL SELECT 'bronze', 'reviews__products', 'table', (SELECT count(*) FROM bronze_review_lines)
+UNION ALL SELECT 'bronze', 'product_ratings', 'table', (SELECT count(*) FROM bronze_product_ratings)
+UNION ALL SELECT 'silver', 'reviews', 'view', ({_staged_sql()})
+UNION ALL SELECT 'silver', 'product_ratings', 'view', (SELECT count(*) FROM bronze_product_ratings)
+UNION ALL SELECT 'gold', 'product_summary', 'table', (SELECT count(*) FROM ({_summary_sql()}))
+UNION ALL SELECT 'gold', 'product_ratings_summary', 'view', (SELECT count(*) FROM ({_summary_sql()}))
+UNION ALL SELECT 'gold', 'top_products_by_reviews', 'view', (SELECT least(5, count(*)) FROM ({_summary_sql()}))
+"""

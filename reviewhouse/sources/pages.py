@@ -327,3 +327,26 @@ SELECT fetch_id, position, url, created_at FROM (
     FROM elements
 ) WHERE created_at IS NOT NULL
 """
+
+# The paged scan of the latest run that landed pages, at that run's own cap.
+PAGED_SCAN_SQL = f"""
+WITH {GOOD_ELEMENTS_CTE},
+run AS (
+    SELECT load_id, max_pages FROM load_runs
+    WHERE load_id IN (SELECT load_id FROM review_pages)
+    ORDER BY started_at DESC, load_id DESC LIMIT 1
+),
+run_good AS (SELECT * FROM good WHERE load_id = (SELECT load_id FROM run)),
+total AS (SELECT max(TRY_CAST(json_extract(j, '$.summary.meta.pages') AS BIGINT)) AS pages FROM run_good),
+picked AS (
+    SELECT fetch_id FROM (
+        SELECT fetch_id, page,
+               row_number() OVER (PARTITION BY page ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+        FROM run_good
+        WHERE page >= 1 AND page <= (SELECT max_pages FROM run)
+          AND ((SELECT pages FROM total) IS NULL OR page <= (SELECT pages FROM total))
+    ) WHERE rn = 1
+)
+SELECT page, position, e->>'$.url' AS url, e->>'$.merchant.identifier' AS merchant_identifier
+FROM elements WHERE fetch_id IN (SELECT fetch_id FROM picked)
+"""

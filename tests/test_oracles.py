@@ -6,6 +6,8 @@ import pytest
 
 from reviewhouse import jobs
 from reviewhouse.operators import labels, quality, reports, runs, skus, staging, summary, trends, versions
+from reviewhouse.operators import intake
+from reviewhouse.plans import ingest, transform
 from reviewhouse.sources import lookups, pages
 from tests.conftest import assert_same_rows, duckdb_views, sf_dir
 
@@ -46,6 +48,17 @@ CASES = {
     "incoming_change_set": versions.INCOMING_CHANGE_SET_SQL,
     "shop_health": trends.SHOP_HEALTH_SQL,
     "rating_trend_by_month": trends.RATING_TREND_BY_MONTH_SQL,
+    "ingest_bronze": ingest.INGEST_BRONZE_SQL,
+    "load_replace": ingest.LOAD_REPLACE_SQL,
+    "load_append": ingest.LOAD_APPEND_SQL,
+    "load_merge": ingest.LOAD_MERGE_SQL,
+    "ingest_reviews_only": ingest.INGEST_REVIEWS_ONLY_SQL,
+    "latest_review_versions": versions.LATEST_REVIEW_VERSIONS_SQL,
+    "compact_reviews": versions.COMPACT_REVIEWS_SQL,
+    "quarantine_reviews": intake.QUARANTINE_REVIEWS_SQL,
+    "paged_scan": pages.PAGED_SCAN_SQL,
+    "publish_layers": transform.PUBLISH_LAYERS_SQL,
+    "transform_models": summary.PRODUCT_SUMMARY_SQL,
 }
 
 FOLDERS = ("sf0.01", "odd")
