@@ -293,3 +293,78 @@ SELECT review_id, last_updated_date, CAST(timezone('UTC', now()) AS DATE) AS tod
 FROM staged_reviews
 WHERE CAST(timezone('UTC', last_updated_date) AS DATE) > CAST(timezone('UTC', now()) AS DATE)
 """)
+
+
+def _report_sql() -> str:
+    from reviewhouse.operators.staging import LARGEST_SHOP_CTE, STAGED_RATINGS_CTE, STAGED_REVIEWS_CTE
+    from reviewhouse.operators.summary import PRODUCT_SUMMARY_SQL
+
+    def nulls(table, source, column):
+        return (f"SELECT '{table}', '{column}.not_null', 'error', "
+                f"count(*) FILTER (WHERE {column} IS NULL) FROM {source}")
+
+    def unique(table, source, column):
+        return (f"SELECT '{table}', '{column}.unique', 'error', count(*) FROM "
+                f"(SELECT {column} FROM {source} WHERE {column} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)")
+
+    def accepted(table, source, column):
+        return (f"SELECT '{table}', '{column}.accepted', 'error', count(DISTINCT {column}) "
+                f"FILTER (WHERE {column} NOT IN (1, 2, 3, 4, 5)) FROM {source}")
+
+    defaulted = ["merchant_id", "rating_min", "rating_max", "moderation_status", "verification_state",
+                 "helpful_votes", "review_locale"]
+    lines = "bronze.reviews__products"
+    parts = [
+        nulls("bronze.reviews", "bronze_reviews", "url"),
+        unique("bronze.reviews", "bronze_reviews", "url"),
+        nulls(lines, "bronze_review_lines", "product__sku"),
+        f"SELECT '{lines}', 'product__sku.relationship', 'warn', count(*) FROM bronze_review_lines "
+        "WHERE product__sku IS NOT NULL AND product__sku NOT IN "
+        "(SELECT product_sku FROM staged_ratings WHERE product_sku IS NOT NULL)",
+        accepted(lines, "bronze_review_lines", "rating__rating"),
+        nulls(lines, "bronze_review_lines", "_parent_id"),
+        f"SELECT '{lines}', '_parent_id.relationship', 'error', count(*) FROM bronze_review_lines "
+        "WHERE _parent_id IS NOT NULL AND _parent_id NOT IN "
+        "(SELECT _row_id FROM bronze_reviews WHERE _row_id IS NOT NULL)",
+        nulls("bronze.product_ratings", "bronze_product_ratings", "sku"),
+        unique("bronze.product_ratings", "bronze_product_ratings", "sku"),
+        nulls("silver.reviews", "staged_reviews", "review_id"),
+        unique("silver.reviews", "staged_reviews", "review_id"),
+        accepted("silver.reviews", "staged_reviews", "service_rating"),
+        *[nulls("silver.reviews", "staged_reviews", c) for c in defaulted],
+        "SELECT 'silver.reviews', 'critical_fields', 'error', count(*) FROM staged_reviews WHERE "
+        + " OR ".join(f"{c} IS NULL" for c in defaulted),
+        "SELECT 'silver.reviews', 'future_dates', 'error', count(*) FROM staged_reviews "
+        "WHERE CAST(timezone('UTC', last_updated_date) AS DATE) > CAST(timezone('UTC', now()) AS DATE)",
+        nulls("silver.product_ratings", "staged_ratings", "product_sku"),
+        unique("silver.product_ratings", "staged_ratings", "product_sku"),
+        nulls("silver.product_ratings", "staged_ratings", "merchant_id"),
+        "SELECT 'silver.product_ratings', 'rating_range', 'error', count(*) FROM staged_ratings "
+        "WHERE product_rating IS NOT NULL AND (isnan(product_rating) OR product_rating < 1.0 OR product_rating > 5.0)",
+        nulls("gold.product_summary", "summary", "merchant_id"),
+        nulls("gold.product_summary", "summary", "product_sku"),
+        unique("gold.product_summary", "summary", "product_sku"),
+        nulls("gold.product_ratings_summary", "summary", "product_sku"),
+        unique("gold.product_ratings_summary", "summary", "product_sku"),
+        nulls("gold.top_products_by_reviews", "top_products", "product_sku"),
+        nulls("gold.top_products_by_reviews", "top_products", "review_count"),
+    ]
+    body = "\nUNION ALL\n".join(parts)
+    return f"""
+WITH {LARGEST_SHOP_CTE}, {STAGED_REVIEWS_CTE}, {STAGED_RATINGS_CTE},
+summary AS ({PRODUCT_SUMMARY_SQL}),
+top_products AS (
+    SELECT * FROM summary ORDER BY review_count DESC NULLS LAST, product_sku ASC NULLS LAST LIMIT 5
+),
+checks (table_name, check_name, severity, failures) AS (
+{body}
+)
+SELECT table_name, check_name, severity, failures,
+       CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END AS status
+FROM checks
+"""
+
+
+# Reference SQL (DuckDB) for the whole 32-check report.
+CHECK_REPORT_SQL = _report_sql()
+RUN_CHECKS_SQL = f"SELECT check_name, table_name, severity, failures, status FROM ({CHECK_REPORT_SQL})"

@@ -59,6 +59,8 @@ CASES = {
     "paged_scan": pages.PAGED_SCAN_SQL,
     "publish_layers": transform.PUBLISH_LAYERS_SQL,
     "transform_models": summary.PRODUCT_SUMMARY_SQL,
+    "check_report": quality.CHECK_REPORT_SQL,
+    "run_checks": quality.RUN_CHECKS_SQL,
 }
 
 FOLDERS = ("sf0.01", "odd")
