@@ -127,7 +127,11 @@ def line_aggregates(facts: DataFrame, approx: bool = False) -> DataFrame:
     ]
     if approx:
         measures.append(F.approx_count_distinct("service_id", 0.01).alias("approx_review_count"))
-    numbers = facts.groupBy(*KEYS).agg(*measures)
+    return with_greatest_title(facts.groupBy(*KEYS).agg(*measures), facts)
+
+
+def with_greatest_title(numbers: DataFrame, facts: DataFrame) -> DataFrame:
+    """Attach :func:`greatest_titles` of ``facts`` to per-key ``numbers`` (NULL SKU matches NULL)."""
     titles = greatest_titles(facts).withColumnsRenamed({k: f"_t_{k}" for k in KEYS})
     cond = (numbers["merchant_id"] == titles["_t_merchant_id"]) & numbers["product_sku"].eqNullSafe(
         titles["_t_product_sku"])

@@ -26,7 +26,7 @@ from reviewhouse.operators.loads import (
     review_table,
     ANSWER_RECORD_COLUMNS,
 )
-from reviewhouse.operators.summary import finish_summary, product_reviews
+from reviewhouse.operators.summary import finish_summary, product_reviews, with_greatest_title
 from reviewhouse.plans.ingest import open_store
 from reviewhouse.schemas import SUMMARY_COLUMNS
 from reviewhouse.sinks.store import TableStore, new_run_dir
@@ -153,15 +153,14 @@ KEYS = ("merchant_id", "product_sku")
 
 def _partials(facts: DataFrame) -> DataFrame:
     rating = F.col("product_review_rating")
-    return facts.groupBy(*KEYS).agg(
-        F.max("product_title").alias("product_title"),
+    return with_greatest_title(facts.groupBy(*KEYS).agg(
         F.sum(rating).alias("_sum_product"), F.count(rating).alias("_n_product"),
         F.sum("service_rating").alias("_sum_service"), F.count("service_rating").alias("_n_service"),
         F.max("review_created_at").alias("latest_review_date"),
         F.min("review_created_at").alias("first_review_date"),
         F.count("product_review_text").alias("_with_text"),
         F.count_if(rating <= 2).alias("_negative"), F.count_if(rating >= 4).alias("_positive"),
-    )
+    ), facts)
 
 
 def _combine(parts: DataFrame) -> DataFrame:
