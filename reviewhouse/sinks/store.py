@@ -127,7 +127,9 @@ class TableStore:
         rows.append((seq, None, None, json.dumps(meta or {}, sort_keys=True)))
         log = self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
         log.write.mode("append").json(self._log_path())
-        self.refresh()
+        _, current, metas = self._state()
+        current.update(written)
+        self._cache = (seq, current, metas + [dict(meta or {})])
         return seq
 
     def commit(self, frames: dict[str, DataFrame], meta: dict | None = None) -> int:
