@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from reviewhouse.functions.times import parse_iso_timestamp
-from reviewhouse.schemas import CORRUPT_COLUMN, PAGE_JSON
+from reviewhouse.operators.nested import leaf_paths
+from reviewhouse.schemas import CORRUPT_COLUMN, LINE_JSON, PAGE_JSON, REVIEW_JSON
 
 OK = "ok"
 HTTP_ERROR = "http_error"
@@ -100,36 +102,12 @@ def unwrap_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-# Flat review columns: output name -> nested path in the review struct.
-REVIEW_FIELDS = {
-    "url": "url",
-    "id": "id",
-    "merchant__identifier": "merchant.identifier",
-    "customer__display_name": "customer.display_name",
-    "customer__location": "customer.location",
-    "locale": "locale",
-    "last_updated_date": "last_updated_date",
-    "service__id": "service.id",
-    "service__created_at": "service.created_at",
-    "service__rating__rating": "service.rating.rating",
-    "service__rating__min": "service.rating.min",
-    "service__rating__max": "service.rating.max",
-    "service__moderation_status": "service.moderation_status",
-    "service__feedback_verification_state": "service.feedback_verification_state",
-    "service__helpful_votes": "service.helpful_votes",
-    "service__title": "service.title",
-}
+# Flat review and line columns: every non-array leaf of the fixed review and
+# line schemas, named by its path joined with "__".
+REVIEW_FIELDS = {"__".join(p): ".".join(p) for p, t in leaf_paths(REVIEW_JSON) if not isinstance(t, ArrayType)}
 REVIEW_TIME_FIELDS = ("last_updated_date", "service__created_at")
 
-LINE_FIELDS = {
-    "product__sku": "product.sku",
-    "product__title": "product.title",
-    "rating__rating": "rating.rating",
-    "review": "review",
-    "created_at": "created_at",
-    "attributes__colour": "attributes.colour",
-    "attributes__size": "attributes.size",
-}
+LINE_FIELDS = {"__".join(p): ".".join(p) for p, t in leaf_paths(LINE_JSON) if not isinstance(t, ArrayType)}
 LINE_TIME_FIELDS = ("created_at",)
 
 
