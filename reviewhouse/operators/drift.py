@@ -1,8 +1,8 @@
 """Schema drift of landed reviews: which field paths and value kinds appear, and since when.
 
-Each landed review is parsed as VARIANT and walked level by level inside one
-linear plan: at every level an object node becomes its members, an array node
-its elements, and a leaf passes through unchanged.  The number of levels comes
+Each landed review is parsed as VARIANT and walked level by level as an array
+of nodes: at every level an object node becomes its members, an array node its
+elements, and a leaf passes through unchanged.  The number of levels comes
 from one merged schema (``schema_of_variant_agg``), so arbitrarily deep new
 fields are found without a per-level action on the driver.
 """
@@ -78,25 +78,23 @@ def review_variants(pages: DataFrame) -> DataFrame:
 
 
 def schema_drift(pages: DataFrame) -> DataFrame:
-    """path, kind, reviews (review elements containing it), first_seen (earliest fetch time)."""
+    """path, kind, reviews (review elements containing it), first_seen (earliest fetch time).
+
+    The walk runs on an array per review (``transform`` then ``flatten`` per
+    level), so no row is multiplied until each review's distinct (path, kind)
+    leaves are known; only those are exploded and aggregated.
+    """
     el = review_variants(pages)
     merged = el.agg(F.schema_of_variant_agg("review").alias("s")).first()["s"]
     levels = _depth(merged) + 1
-    items = el.select(
-        "fetch_id", "fetched_at", "position",
-        F.struct(F.lit("").alias("path"), F.lit(None).cast("string").alias("kind"),
-                 F.col("review").alias("node")).alias("it"),
-    )
+    root = F.struct(F.lit("").alias("path"), F.lit(None).cast("string").alias("kind"), F.col("review").alias("node"))
+    items = F.array(root)
     for _ in range(levels):
-        it = F.col("it")
-        items = items.select(
-            "fetch_id", "fetched_at", "position",
-            F.explode(_expand(it["path"], it["kind"], it["node"])).alias("it"),
-        )
-    leaves = items.select(
-        "fetch_id", "fetched_at", "position", F.col("it.path").alias("path"), F.col("it.kind").alias("kind")
-    ).where(F.col("kind").isNotNull() & (F.col("kind") != "null"))
-    per_review = leaves.groupBy("path", "kind", "fetch_id", "position").agg(
-        F.min("fetched_at").alias("fetched_at"))
-    return per_review.groupBy("path", "kind").agg(
+        items = F.flatten(F.transform(items, lambda it: _expand(it["path"], it["kind"], it["node"])))
+    leaves = F.array_distinct(F.transform(
+        F.filter(items, lambda it: it["kind"].isNotNull() & (it["kind"] != "null")),
+        lambda it: F.struct(it["path"].alias("path"), it["kind"].alias("kind")),
+    ))
+    per_review = el.select("fetched_at", F.explode(leaves).alias("leaf"))
+    return per_review.groupBy(F.col("leaf.path").alias("path"), F.col("leaf.kind").alias("kind")).agg(
         F.count(F.lit(1)).alias("reviews"), F.min("fetched_at").alias("first_seen"))

@@ -65,22 +65,30 @@ def incoming_change_set(latest: DataFrame, stored_reviews: DataFrame) -> DataFra
     return j.select("url", change.alias("change"), "stored_updated", "incoming_updated")
 
 
-def compact_reviews(reviews: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def newest_stored_rows(reviews: DataFrame) -> DataFrame:
+    """url, versions, last_updated_date and _row_id of each non-NULL url's newest stored row."""
+    rows = reviews.where(F.col("url").isNotNull())
+    return rows.groupBy("url").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.max(F.struct(F.col("last_updated_date").alias("k1"), F.col("_row_id").alias("k2"))).alias("_p"),
+    ).select("url", "versions", F.col("_p.k1").alias("last_updated_date"), F.col("_p.k2").alias("_row_id"))
+
+
+def compact_reviews(reviews: DataFrame, lines: DataFrame, pick: DataFrame | None = None
+                    ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Keep each url's newest stored row and only that row's lines, each line once.
 
     Returns (kept reviews, kept lines, report) where the report has url,
     last_updated_date, versions, line_count and the kept row's _row_id.
+    ``pick`` may pass :func:`newest_stored_rows` already computed (and
+    stored).  Rows sharing a ``_row_id`` are exact copies, so ``distinct``
+    (a hash aggregate on all columns) removes them.
     """
-    rows = reviews.where(F.col("url").isNotNull())
-    pick = rows.groupBy("url").agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.max(F.struct(F.col("last_updated_date").alias("k1"), F.col("_row_id").alias("k2"))).alias("_p"),
-    ).select("url", "versions", F.col("_p.k1").alias("last_updated_date"), F.col("_p.k2").alias("_row_id"))
+    pick = pick if pick is not None else newest_stored_rows(reviews)
     kept_ids = pick.select("_row_id")
-    kept_reviews = rows.join(kept_ids, "_row_id", "left_semi").dropDuplicates(["_row_id"])
+    kept_reviews = reviews.where(F.col("url").isNotNull()).join(kept_ids, "_row_id", "left_semi").distinct()
     kept_lines = (
-        lines.join(kept_ids.withColumnRenamed("_row_id", "_parent_id"), "_parent_id", "left_semi")
-        .dropDuplicates(["_row_id"])
+        lines.join(kept_ids.withColumnRenamed("_row_id", "_parent_id"), "_parent_id", "left_semi").distinct()
     )
     counts = kept_lines.groupBy("_parent_id").agg(F.count(F.lit(1)).alias("line_count"))
     report = pick.join(counts, pick["_row_id"] == counts["_parent_id"], "left").select(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reviewhouse.operators.lineage import landed_batch
 from reviewhouse.operators.loads import as_stored_lines, as_stored_reviews, newest_copies, review_table
-from reviewhouse.operators.versions import compact_reviews
+from reviewhouse.operators.versions import compact_reviews, newest_stored_rows
 from reviewhouse.plans.ingest import open_store
 from reviewhouse.sources.tables import Tables
 
@@ -92,11 +92,22 @@ def replay_incoming_loads(spark: SparkSession, tables: Tables) -> DataFrame:
 def compact_stored(spark: SparkSession, tables: Tables) -> DataFrame:
     """Rewrite the stored tables with each url's newest row and only its lines.
 
-    Both compacted tables are written first and swapped in by one commit.
+    The newest-row choice is written first; both compacted tables are then
+    written and swapped in by one commit, with the report beside them.
     Returns url, last_updated_date, versions, line_count, _row_id per url.
     """
     store = open_store(spark, tables, None, "compact")
-    kept_reviews, kept_lines, report = compact_reviews(store.read("bronze_reviews"), store.read("bronze_review_lines"))
-    store.commit({"compact_report": report}, {"step": "report"})
-    store.commit({"bronze_reviews": kept_reviews, "bronze_review_lines": kept_lines}, {"step": "compacted"})
+    store.commit({"compact_pick": newest_stored_rows(store.read("bronze_reviews"))}, {"step": "pick"})
+    kept_reviews, kept_lines, _ = compact_reviews(
+        store.read("bronze_reviews"), store.read("bronze_review_lines"), store.read("compact_pick"))
+    staged = {"bronze_reviews": store.stage("bronze_reviews", kept_reviews),
+              "bronze_review_lines": store.stage("bronze_review_lines", kept_lines)}
+    counts = spark.read.parquet(staged["bronze_review_lines"]).groupBy("_parent_id").agg(
+        F.count(F.lit(1)).alias("line_count"))
+    pick = store.read("compact_pick")
+    report = pick.join(counts, pick["_row_id"] == counts["_parent_id"], "left").select(
+        "url", "last_updated_date", "versions",
+        F.coalesce(F.col("line_count"), F.lit(0)).cast("bigint").alias("line_count"), "_row_id")
+    staged["compact_report"] = store.stage("compact_report", report)
+    store.commit_paths(staged, {"step": "compacted"})
     return store.read("compact_report")
