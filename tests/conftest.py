@@ -11,8 +11,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from reviewhouse.session import build_session  # noqa: E402
-
 TABLES = ("review_pages", "rating_lookups", "load_runs",
           "bronze_reviews", "bronze_review_lines", "bronze_product_ratings")
 
@@ -27,6 +25,8 @@ def sf_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from reviewhouse.session import build_session
+
     session = build_session("local[4]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -15,7 +15,7 @@ from reviewhouse.plans.ingest import ingest_bronze, IngestStopped
 from reviewhouse.sinks.store import new_run_dir
 from reviewhouse.sources.tables import Tables
 from reviewhouse.streaming import jobs as stream_jobs
-from tests.conftest import assert_same_rows, normalized, sf_dir
+from tests.conftest import normalized, sf_dir
 
 FOLDER = "sf0.01"
 

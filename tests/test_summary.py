@@ -92,5 +92,8 @@ def test_salted_join_matches_plain_join(spark):
     cat = ratings.where("sku IS NOT NULL").select("sku", "rating")
     plain = pr.join(cat, pr["product_sku"] == cat["sku"], "left").drop("sku").withColumnRenamed(
         "rating", "catalog_rating")
-    key = lambda r: tuple((v is None, str(v)) for v in r)
-    assert sorted(map(tuple, salted.collect()), key=key) == sorted(map(tuple, plain.select(salted.columns).collect()), key=key)
+    def key(row):
+        return tuple((v is None, str(v)) for v in row)
+
+    got = sorted(map(tuple, salted.collect()), key=key)
+    assert got == sorted(map(tuple, plain.select(salted.columns).collect()), key=key)
