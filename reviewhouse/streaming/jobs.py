@@ -35,14 +35,19 @@ from reviewhouse.sources.tables import Tables
 
 
 def stream_of(spark: SparkSession, tables: Tables, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A file stream over one landed table of the data folder."""
-    schema = spark.read.parquet(tables.path(name)).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(tables.folder)
-    )
+    """A file stream over one landed table of the data folder.
+
+    A table written by Spark is a folder of part files, and the stream watches
+    that folder for new files.  A table that is a single file is watched
+    through its parent folder with a name filter.
+    """
+    path = tables.path(name)
+    batch = spark.read.parquet(path)
+    files = batch.inputFiles()
+    reader = spark.readStream.schema(batch.schema).option("maxFilesPerTrigger", files_per_batch)
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(path.rsplit("/", 1)[0])
+    return reader.parquet(path)
 
 
 def _last_batch(store: TableStore) -> int:

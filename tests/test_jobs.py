@@ -209,3 +209,39 @@ def test_learned_sentiment_on_stored_lines_is_no_worse_than_majority(spark, path
     data = training_rows(distinct_lines(Tables(spark, path).bronze_review_lines))
     accuracy, majority = _held_out(spark, data)
     assert accuracy >= majority - 0.02
+
+
+def test_stream_over_a_folder_table_in_several_batches(spark, path, merged):
+    """Landed pages written by Spark as a folder of part files, streamed a file at a time."""
+    import os
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    t = Tables(spark, path)
+    t.review_pages.repartition(3, "fetch_id").write.parquet(f"{folder}/review_pages.parquet")
+    for name in ("bronze_reviews", "bronze_review_lines", "bronze_product_ratings", "load_runs"):
+        getattr(t, name).write.parquet(f"{folder}/{name}.parquet")
+    assert len([f for f in os.listdir(f"{folder}/review_pages.parquet") if f.endswith(".parquet")]) == 3
+    assert rows(stream_jobs.incremental_ingest_stream(spark, folder)) == merged
+
+
+def _split_copy(spark, path, name, parts, key):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    t = Tables(spark, path)
+    for other in ("bronze_reviews", "bronze_review_lines", "bronze_product_ratings", "rating_lookups",
+                  "review_pages", "load_runs"):
+        df = getattr(t, other)
+        (df.repartition(parts, key) if other == name else df).write.parquet(f"{folder}/{other}.parquet")
+    return folder
+
+
+def test_summary_stream_in_several_batches_equals_batch(spark, path):
+    folder = _split_copy(spark, path, "bronze_review_lines", 4, "_parent_id")
+    assert rows(stream_jobs.streaming_product_summary(spark, folder)) == rows(jobs.product_summary(spark, path))
+
+
+def test_catalog_stream_in_several_batches_equals_batch(spark, path):
+    folder = _split_copy(spark, path, "rating_lookups", 3, "requested_sku")
+    assert rows(stream_jobs.stream_catalog_ratings(spark, folder)) == rows(jobs.load_merge(spark, path))
