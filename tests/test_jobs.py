@@ -245,3 +245,25 @@ def test_summary_stream_in_several_batches_equals_batch(spark, path):
 def test_catalog_stream_in_several_batches_equals_batch(spark, path):
     folder = _split_copy(spark, path, "rating_lookups", 3, "requested_sku")
     assert rows(stream_jobs.stream_catalog_ratings(spark, folder)) == rows(jobs.load_merge(spark, path))
+
+
+def test_summary_stream_restart_after_crash_counts_each_batch_once(spark, path):
+    from reviewhouse.sinks.store import TableStore
+
+    folder = _split_copy(spark, path, "bronze_review_lines", 4, "_parent_id")
+    tables = Tables(spark, folder)
+    shop = jobs.largest_shop(spark, folder)
+    run_dir = new_run_dir(spark, "summary-stream")
+    updater = stream_jobs.SummaryUpdater(
+        TableStore(spark, run_dir), tables.path("bronze_reviews"), tables.path("bronze_product_ratings"), shop)
+
+    def crash_after_second_batch(batch, batch_id):
+        updater(batch, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("simulated crash after the batch's commit")
+
+    with pytest.raises(Exception):
+        stream_jobs.run_stream(stream_jobs.stream_of(spark, tables, "bronze_review_lines"),
+                               crash_after_second_batch, f"{run_dir}/_stream")
+    resumed = stream_jobs.streaming_product_summary(spark, folder, shop, run_dir=run_dir)
+    assert rows(resumed) == rows(jobs.product_summary(spark, path))
