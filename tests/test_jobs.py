@@ -267,3 +267,12 @@ def test_summary_stream_restart_after_crash_counts_each_batch_once(spark, path):
                                crash_after_second_batch, f"{run_dir}/_stream")
     resumed = stream_jobs.streaming_product_summary(spark, folder, shop, run_dir=run_dir)
     assert rows(resumed) == rows(jobs.product_summary(spark, path))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_resume_stream_and_replay_on_other_folders(spark, folder):
+    other = sf_dir(folder)
+    one_run = rows(jobs.ingest_bronze(spark, other))
+    assert rows(jobs.restart_after_stop(spark, other)) == one_run
+    assert rows(stream_jobs.incremental_ingest_stream(spark, other)) == one_run
+    assert rows(stream_jobs.streaming_product_summary(spark, other)) == rows(jobs.product_summary(spark, other))
