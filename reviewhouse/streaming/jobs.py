@@ -71,17 +71,21 @@ def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
 class ReviewMerger:
     """Merges landed page batches into the stored review and line tables.
 
-    Keeps the newest copy per url seen so far (with its lines) and publishes
-    the starting tables merged with it, so the end state equals one merge of
-    all pages whatever the batching.
+    Each batch only updates the state of the newest copy per url seen so far
+    (with its lines), so a batch costs in proportion to the incoming data, not
+    to the stored tables.  :meth:`fold` merges the starting tables with that
+    state and publishes the result; it runs every ``fold_every`` batches and
+    when the stream stops.  The end state equals one merge of all pages,
+    whatever the batching.
     """
 
-    def __init__(self, store: TableStore, base: dict[str, str]):
+    def __init__(self, store: TableStore, base: dict[str, str], fold_every: int = 10):
         self.store = store
         self.base = base
+        self.fold_every = max(1, fold_every)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        store, spark = self.store, batch.sparkSession
+        store = self.store
         store.refresh()
         if batch_id <= _last_batch(store):
             return
@@ -95,58 +99,91 @@ class ReviewMerger:
             lines.join(ids.withColumnRenamed("_row_id", "_parent_id"), "_parent_id", "left_semi")
             .dropDuplicates(["_row_id"])
         )
-        staged = {"incoming_reviews": store.stage("incoming_reviews", newest),
-                  "incoming_lines": store.stage("incoming_lines", newest_lines)}
+        store.commit_paths({"incoming_reviews": store.stage("incoming_reviews", newest),
+                            "incoming_lines": store.stage("incoming_lines", newest_lines)},
+                           {"batch_id": batch_id})
+        if (batch_id + 1) % self.fold_every == 0:
+            self.fold()
+
+    def fold(self) -> None:
+        """Publish the starting tables merged with the incoming state, if anything is new."""
+        store = self.store
+        store.refresh()
+        last = _last_batch(store)
+        folded = [m["folded_through"] for m in store.metas() if "folded_through" in m]
+        if last < 0 or (folded and max(folded) >= last):
+            return
+        spark = store.spark
         merged, merged_lines = merge_reviews(
             spark.read.parquet(self.base["bronze_reviews"]), spark.read.parquet(self.base["bronze_review_lines"]),
-            spark.read.parquet(staged["incoming_reviews"]), spark.read.parquet(staged["incoming_lines"]),
+            store.read("incoming_reviews"), store.read("incoming_lines"),
         )
-        staged["bronze_reviews"] = store.stage("bronze_reviews", merged)
-        staged["bronze_review_lines"] = store.stage("bronze_review_lines", merged_lines)
-        store.commit_paths(staged, {"batch_id": batch_id})
+        store.commit_paths({"bronze_reviews": store.stage("bronze_reviews", merged),
+                            "bronze_review_lines": store.stage("bronze_review_lines", merged_lines)},
+                           {"folded_through": last})
 
 
-def incremental_ingest_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def incremental_ingest_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                              fold_every: int = 10) -> DataFrame:
     """Stream landed pages into the stored review and line tables; returns the review table."""
     tables = Tables(spark, data_dir)
     store = open_store(spark, tables, run_dir or new_run_dir(spark, "ingest-stream"), "ingest-stream")
     base = {n: tables.path(n) for n in ("bronze_reviews", "bronze_review_lines")}
-    run_stream(stream_of(spark, tables, "review_pages"), ReviewMerger(store, base), f"{store.root}/_stream")
-    store.refresh()
+    merger = ReviewMerger(store, base, fold_every)
+    run_stream(stream_of(spark, tables, "review_pages"), merger, f"{store.root}/_stream")
+    merger.fold()
     return review_table(store.read("bronze_reviews"), store.read("bronze_review_lines"))
 
 
 # -- catalog ------------------------------------------------------------------------
 
 class CatalogMerger:
-    """Merges rating-answer batches into the stored catalog (latest answer per SKU wins)."""
+    """Merges rating-answer batches into the stored catalog (latest answer per SKU wins).
+
+    Each batch only updates the newest answer per SKU; :meth:`fold` publishes
+    the starting catalog merged with it every ``fold_every`` batches and when
+    the stream stops.
+    """
 
-    def __init__(self, store: TableStore, base_catalog: str | None):
+    def __init__(self, store: TableStore, base_catalog: str, fold_every: int = 10):
         self.store = store
         self.base_catalog = base_catalog
+        self.fold_every = max(1, fold_every)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        store, spark = self.store, batch.sparkSession
+        store = self.store
         store.refresh()
         if batch_id <= _last_batch(store):
             return
         records = catalog_records(batch).select(*ANSWER_RECORD_COLUMNS)
         if store.has("newest_answers"):
             records = store.read("newest_answers").unionByName(records)
-        staged = {"newest_answers": store.stage("newest_answers", newest_answer_records(records))}
-        base = spark.read.parquet(self.base_catalog)
-        merged = merge_catalog(base, answers_as_catalog(spark.read.parquet(staged["newest_answers"])))
-        staged["bronze_product_ratings"] = store.stage("bronze_product_ratings", merged)
-        store.commit_paths(staged, {"batch_id": batch_id})
+        store.commit_paths({"newest_answers": store.stage("newest_answers", newest_answer_records(records))},
+                           {"batch_id": batch_id})
+        if (batch_id + 1) % self.fold_every == 0:
+            self.fold()
+
+    def fold(self) -> None:
+        store = self.store
+        store.refresh()
+        last = _last_batch(store)
+        folded = [m["folded_through"] for m in store.metas() if "folded_through" in m]
+        if last < 0 or (folded and max(folded) >= last):
+            return
+        base = store.spark.read.parquet(self.base_catalog)
+        merged = merge_catalog(base, answers_as_catalog(store.read("newest_answers")))
+        store.commit_paths({"bronze_product_ratings": store.stage("bronze_product_ratings", merged)},
+                           {"folded_through": last})
 
 
-def stream_catalog_ratings(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_catalog_ratings(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                           fold_every: int = 10) -> DataFrame:
     """Stream rating answers into the stored catalog; returns it as a batch merge would."""
     tables = Tables(spark, data_dir)
     store = open_store(spark, tables, run_dir or new_run_dir(spark, "catalog-stream"), "catalog-stream")
-    base = store.paths()["bronze_product_ratings"]
-    run_stream(stream_of(spark, tables, "rating_lookups"), CatalogMerger(store, base), f"{store.root}/_stream")
-    store.refresh()
+    merger = CatalogMerger(store, store.paths()["bronze_product_ratings"], fold_every)
+    run_stream(stream_of(spark, tables, "rating_lookups"), merger, f"{store.root}/_stream")
+    merger.fold()
     return store.read("bronze_product_ratings").select(
         "sku", "title", "rating", "average_rating", "review_text", "_load_id", "from_batch")
 

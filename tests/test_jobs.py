@@ -222,7 +222,7 @@ def test_stream_over_a_folder_table_in_several_batches(spark, path, merged):
     for name in ("bronze_reviews", "bronze_review_lines", "bronze_product_ratings", "load_runs"):
         getattr(t, name).write.parquet(f"{folder}/{name}.parquet")
     assert len([f for f in os.listdir(f"{folder}/review_pages.parquet") if f.endswith(".parquet")]) == 3
-    assert rows(stream_jobs.incremental_ingest_stream(spark, folder)) == merged
+    assert rows(stream_jobs.incremental_ingest_stream(spark, folder, fold_every=2)) == merged
 
 
 def _split_copy(spark, path, name, parts, key):
@@ -244,7 +244,7 @@ def test_summary_stream_in_several_batches_equals_batch(spark, path):
 
 def test_catalog_stream_in_several_batches_equals_batch(spark, path):
     folder = _split_copy(spark, path, "rating_lookups", 3, "requested_sku")
-    assert rows(stream_jobs.stream_catalog_ratings(spark, folder)) == rows(jobs.load_merge(spark, path))
+    assert rows(stream_jobs.stream_catalog_ratings(spark, folder, fold_every=2)) == rows(jobs.load_merge(spark, path))
 
 
 def test_summary_stream_restart_after_crash_counts_each_batch_once(spark, path):
