@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Sentiment keywords of the review loader, as given there.
+# Sentiment keywords: the first token equal to one of these decides a text's label.
 POSITIVE_KEYWORDS = ("excellent", "amazing", "love", "perfect", "beautiful", "great", "fantastic")
 NEGATIVE_KEYWORDS = ("disappointed", "poor", "terrible", "awful", "broken", "bad", "worst")
 

@@ -157,7 +157,7 @@ def full_refresh(
     report, outcome = run_checks(layers, as_of)
     top = top_products_report(layers["gold.product_summary"])
     if outcome == "fail":
-        top = top.limit(0)
+        top = top.where(F.lit(False))
     return RefreshResult(outcome, report, top, layers)
 
 

@@ -280,7 +280,8 @@ def streaming_product_summary(
     store.refresh()
     if not store.has("product_summary"):
         return finish_summary(
-            _publishable(_partials(product_reviews(tables.bronze_review_lines.limit(0), tables.bronze_reviews, m)),
+            _publishable(_partials(product_reviews(tables.bronze_review_lines.where(F.lit(False)),
+                                                   tables.bronze_reviews, m)),
                          spark.createDataFrame([], "merchant_id string, product_sku string, service_id string")),
             tables.bronze_product_ratings,
         ).select(*SUMMARY_COLUMNS)
