@@ -183,13 +183,8 @@ def quarantine_pages(spark: SparkSession, tables: Tables) -> tuple[TableStore, D
     from reviewhouse.sources.pages import validate_pages
 
     store = open_store(spark, tables, None, "validate")
-    pages = tables.review_pages
-    verdicts = validate_pages(pages).join(
-        pages.select("fetch_id", "load_id", "page", "http_status", "body"), "fetch_id")
-    kept = verdicts.select(
-        "fetch_id", "verdict", "review_count", "load_id", "page", "http_status",
-        F.when(F.col("verdict") != "ok", F.col("body")).alias("body"))
-    store.commit({"page_verdicts": kept}, {"step": "quarantine"})
+    verdicts = validate_pages(tables.review_pages, keep=("load_id", "page", "http_status", "body"))
+    store.commit({"page_verdicts": verdicts}, {"step": "quarantine"})
     return store, store.read("page_verdicts").select("fetch_id", "verdict", "review_count")
 
 

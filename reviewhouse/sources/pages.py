@@ -52,8 +52,12 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return parsed.withColumn("verdict", _verdict(F.col("http_status"), F.col("body"), F.col("env")))
 
 
-def validate_pages(pages: DataFrame) -> DataFrame:
-    """fetch_id, verdict, review_count (length of reviews for ok fetches)."""
+def validate_pages(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """fetch_id, verdict, review_count (length of reviews for ok fetches).
+
+    ``keep`` names fetch columns to carry along; ``body`` is kept for rejected
+    fetches only.
+    """
     parsed = parse_pages(pages)
     count = F.when(
         F.col("verdict") == OK,
@@ -62,7 +66,9 @@ def validate_pages(pages: DataFrame) -> DataFrame:
             F.array_size(F.try_variant_get(F.try_parse_json("body"), "$.reviews", "array<variant>")),
         ),
     )
-    return parsed.select("fetch_id", "verdict", count.cast("int").alias("review_count"))
+    carried = [F.when(F.col("verdict") != OK, F.col("body")).alias("body") if c == "body" else F.col(c)
+               for c in keep]
+    return parsed.select("fetch_id", "verdict", count.cast("int").alias("review_count"), *carried)
 
 
 def good_pages(pages: DataFrame) -> DataFrame:
