@@ -9,8 +9,13 @@ fields are found without a per-level action on the driver.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from reviewhouse.operators.nested import flat_columns
 
 
 def _leaf_kind(type_name: Column) -> Column:
@@ -98,3 +103,31 @@ def schema_drift(pages: DataFrame) -> DataFrame:
     per_review = el.select("fetched_at", F.explode(leaves).alias("leaf"))
     return per_review.groupBy(F.col("leaf.path").alias("path"), F.col("leaf.kind").alias("kind")).agg(
         F.count(F.lit(1)).alias("reviews"), F.min("fetched_at").alias("first_seen"))
+
+
+def variant_schema_ddl(schema_text: str) -> str:
+    """A Spark type from a merged VARIANT schema: objects become structs, JSON null
+    becomes string and JSON decimals become double."""
+    ddl = re.sub(r"\bOBJECT<", "STRUCT<", schema_text)
+    ddl = re.sub(r"\bVOID\b", "STRING", ddl)
+    return re.sub(r"\bDECIMAL\(\d+,\s*\d+\)", "DOUBLE", ddl)
+
+
+def infer_review_schema(pages: DataFrame) -> T.StructType:
+    """The union of every landed review's fields and types, as a ``StructType``.
+
+    Opt-in alternative to the fixed review schema: fields that appear in later
+    loads show up as new columns instead of being ignored.
+    """
+    merged = review_variants(pages).agg(F.schema_of_variant_agg("review").alias("s")).first()["s"]
+    if not merged or not merged.startswith("OBJECT"):
+        return T.StructType([])
+    return T.DataType.fromDDL(variant_schema_ddl(merged))
+
+
+def flatten_inferred_reviews(pages: DataFrame, schema: T.StructType | None = None) -> DataFrame:
+    """fetch_id, position and one column per non-array leaf of the inferred schema, named by path."""
+    schema = schema if schema is not None else infer_review_schema(pages)
+    typed = review_variants(pages).select(
+        "fetch_id", "position", F.try_variant_get("review", "$", schema.simpleString()).alias("r"))
+    return typed.select("fetch_id", "position", *flat_columns(schema, "r", skip_arrays=True))
