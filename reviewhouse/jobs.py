@@ -56,22 +56,27 @@ def validate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unwrap_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per review each usable page carries, with the page's paging metadata."""
     return pages.unwrap_pages(Tables(spark, data_dir).review_pages)
 
 
 def flatten_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed review as one flat row, nested fields joined by double underscores."""
     return pages.flatten_reviews(Tables(spark, data_dir).review_pages)
 
 
 def review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed review's products as a child table, one flat row per element."""
     return pages.review_lines(Tables(spark, data_dir).review_pages)
 
 
 def lineage_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load id, stable row id and parent row id for every landed review and line."""
     return _lineage_ids(Tables(spark, data_dir).review_pages)
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field paths and value kinds in landed reviews, with first appearance, to expose schema changes."""
     return drift.schema_drift(Tables(spark, data_dir).review_pages)
 
 
@@ -91,25 +96,30 @@ def paged_scan(spark: SparkSession, data_dir: str, load_id: str | None = None, m
 
 
 def filtered_scan(spark: SparkSession, data_dir: str, since=None, until=None) -> DataFrame:
+    """Landed reviews whose service creation date (UTC) lies in an inclusive since/until range."""
     return pages.filtered_scan(Tables(spark, data_dir).review_pages, since, until)
 
 
 def latest_review_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest landed copy of each review (the one a merge keeps) and how many copies landed."""
     flat = pages.flatten_reviews(Tables(spark, data_dir).review_pages, keep=("fetched_at",))
     return versions.latest_review_versions(flat)
 
 
 def incoming_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each incoming review classified as insert, update or unchanged against the stored table."""
     t = Tables(spark, data_dir)
     latest = versions.latest_review_versions(pages.flatten_reviews(t.review_pages, keep=("fetched_at",)))
     return versions.incoming_change_set(latest, t.bronze_reviews)
 
 
 def reviewed_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct SKUs each run's landed reviews mention: one catalog lookup each per run."""
     return skus.reviewed_skus(Tables(spark, data_dir).review_pages)
 
 
 def approx_distinct_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, the exact and a HyperLogLog estimate of distinct reviewed SKUs."""
     return skus.approx_distinct_skus(Tables(spark, data_dir).review_pages)
 
 
@@ -120,11 +130,13 @@ def quarantine_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loader run: fetches, usable pages, reviews, lines, lookups and catalog records landed."""
     t = Tables(spark, data_dir)
     return runs.load_row_counts(t.review_pages, t.rating_lookups, t.load_runs)
 
 
 def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, expected feed pages with no usable landed copy, so a restart fetches only those."""
     t = Tables(spark, data_dir)
     return runs.missing_pages(t.review_pages, t.load_runs)
 
@@ -132,10 +144,12 @@ def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- rating answers -------------------------------------------------------------
 
 def rating_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rating answers as catalog records keyed by the answered SKU, with a sentiment category."""
     return lookups.rating_lookup(Tables(spark, data_dir).rating_lookups)
 
 
 def rating_lookup_period(spark: SparkSession, data_dir: str, period_days=None) -> DataFrame:
+    """Current rating per SKU from lookups of one trailing window (default: all time)."""
     return lookups.rating_lookup_period(Tables(spark, data_dir).rating_lookups, period_days)
 
 
@@ -145,10 +159,12 @@ def lookup_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_sku_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating answers naming a SKU other than the one asked for."""
     return lookups.lookup_sku_mismatch(Tables(spark, data_dir).rating_lookups)
 
 
 def pending_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewed SKUs with no stored or landed catalog record: the next enrichment work list."""
     t = Tables(spark, data_dir)
     return skus.pending_lookups(t.bronze_review_lines, t.bronze_product_ratings,
                                 lookups.catalog_records(t.rating_lookups))
@@ -157,102 +173,123 @@ def pending_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- sentiment -------------------------------------------------------------------
 
 def rating_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored line labelled by its rating, or by its text's first keyword when unrated."""
     return labels.rating_sentiment(Tables(spark, data_dir).bronze_review_lines)
 
 
 def keyword_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored line labelled by its text's first sentiment keyword alone."""
     return labels.keyword_sentiment(Tables(spark, data_dir).bronze_review_lines)
 
 
 def catalog_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored catalog record's sentiment category from its average rating and text."""
     return labels.catalog_categories(Tables(spark, data_dir).bronze_product_ratings)
 
 
 def sentiment_mix_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per SKU, the number of stored lines labelled positive, neutral and negative."""
     return labels.sentiment_mix_by_product(Tables(spark, data_dir).bronze_review_lines)
 
 
 def learned_line_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels for unrated lines from a text model trained on rated lines."""
     return learned.learned_line_sentiment(Tables(spark, data_dir).bronze_review_lines)
 
 
 # -- cleaned layer and summaries ----------------------------------------------------
 
 def stage_reviews(spark: SparkSession, data_dir: str, merchant_id: str | None = None) -> DataFrame:
+    """Cleaned reviews of one shop: renamed columns and seven defaults for missing values."""
     m = _shop(spark, data_dir, merchant_id)
     return _stage_reviews(Tables(spark, data_dir).bronze_reviews, m)
 
 
 def stage_ratings(spark: SparkSession, data_dir: str, merchant_id: str | None = None) -> DataFrame:
+    """Cleaned catalog ratings stamped with the shop under study."""
     m = _shop(spark, data_dir, merchant_id)
     return _stage_ratings(Tables(spark, data_dir).bronze_product_ratings, m)
 
 
 def product_reviews(spark: SparkSession, data_dir: str, merchant_id: str | None = None) -> DataFrame:
+    """Every stored line of one shop with its review's shop, service id and service rating."""
     t = Tables(spark, data_dir)
     return summary.product_reviews(t.bronze_review_lines, t.bronze_reviews, _shop(spark, data_dir, merchant_id))
 
 
 def rated_product_reviews(spark: SparkSession, data_dir: str, merchant_id: str | None = None) -> DataFrame:
+    """One shop's line-level product reviews with their SKU's catalog rating."""
     t = Tables(spark, data_dir)
     return summary.rated_product_reviews(
         t.bronze_review_lines, t.bronze_reviews, t.bronze_product_ratings, _shop(spark, data_dir, merchant_id))
 
 
 def product_summary(spark: SparkSession, data_dir: str, merchant_id: str | None = None) -> DataFrame:
+    """One shop's per-product summary: counts, mean ratings, catalog gap, time span, sentiment."""
     t = Tables(spark, data_dir)
     return summary.product_summary(
         t.bronze_review_lines, t.bronze_reviews, t.bronze_product_ratings, _shop(spark, data_dir, merchant_id))
 
 
 def all_merchant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-product summary of every shop in one pass."""
     t = Tables(spark, data_dir)
     return summary.all_merchant_summary(t.bronze_review_lines, t.bronze_reviews, t.bronze_product_ratings)
 
 
 def approx_review_counts(spark: SparkSession, data_dir: str, merchant_id: str | None = None) -> DataFrame:
+    """Per product of one shop, the exact and an approximate distinct review count."""
     t = Tables(spark, data_dir)
     return summary.approx_review_counts(
         t.bronze_review_lines, t.bronze_reviews, t.bronze_product_ratings, _shop(spark, data_dir, merchant_id))
 
 
 def rating_leaderboard(spark: SparkSession, data_dir: str, merchant_id: str | None = None) -> DataFrame:
+    """One shop's products ranked by mean product rating, then review count."""
     return reports.rating_leaderboard(product_summary(spark, data_dir, merchant_id))
 
 
 def top_products(spark: SparkSession, data_dir: str, merchant_id: str | None = None) -> DataFrame:
+    """One shop's five most reviewed products."""
     return reports.top_products(product_summary(spark, data_dir, merchant_id))
 
 
 def top_products_report(spark: SparkSession, data_dir: str, merchant_id: str | None = None) -> DataFrame:
+    """End-of-run report: the five most reviewed products with title, count and mean rating."""
     return reports.top_products_report(product_summary(spark, data_dir, merchant_id))
 
 
 def top_products_per_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most reviewed products of every shop."""
     return reports.top_products_per_merchant(all_merchant_summary(spark, data_dir))
 
 
 def rating_delta_outliers(spark: SparkSession, data_dir: str, merchant_id: str | None = None,
                           threshold: float = 1.0) -> DataFrame:
+    """Products whose customers rate them at least ``threshold`` away from the catalog rating."""
     return reports.rating_delta_outliers(product_summary(spark, data_dir, merchant_id), threshold)
 
 
 def shop_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shop: stored, distinct, rated, published and verified reviews, mean rating, helpful votes."""
     return trends.shop_health(Tables(spark, data_dir).bronze_reviews)
 
 
 def rating_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shop, SKU and month: lines, rated lines and mean product rating."""
     t = Tables(spark, data_dir)
     return trends.rating_trend_by_month(t.bronze_review_lines, t.bronze_reviews)
 
 
 def sku_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SKUs whose lines carry more than one title, with the title the summary shows."""
     return reports.sku_title_variants(Tables(spark, data_dir).bronze_review_lines)
 
 
 # -- checks ----------------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts for the columns the stored tables require."""
     t = Tables(spark, data_dir)
     return (
         quality.not_null_failures(t.bronze_reviews, "bronze_reviews", ["url"])
@@ -263,32 +300,38 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key values stored more than once in the review and catalog tables."""
     t = Tables(spark, data_dir)
     return quality.duplicate_values(t.bronze_reviews, "bronze_reviews", "url").unionByName(
         quality.duplicate_values(t.bronze_product_ratings, "bronze_product_ratings", "sku"))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating values outside one to five in stored reviews and lines."""
     t = Tables(spark, data_dir)
     return quality.rejected_values(t.bronze_reviews, "bronze_reviews", "service__rating__rating").unionByName(
         quality.rejected_values(t.bronze_review_lines, "bronze_review_lines", "rating__rating"))
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose parent review is not stored, and reviewed SKUs with no catalog row."""
     t = Tables(spark, data_dir)
     return quality.check_relationships(t.bronze_review_lines, t.bronze_reviews, t.bronze_product_ratings)
 
 
 def check_critical_fields(spark: SparkSession, data_dir: str, merchant_id: str | None = None) -> DataFrame:
+    """Cleaned reviews still NULL in a defaulted field (empty when staging is right)."""
     return quality.critical_field_nulls(stage_reviews(spark, data_dir, merchant_id))
 
 
 def check_range(spark: SparkSession, data_dir: str, merchant_id: str | None = None) -> DataFrame:
+    """Cleaned catalog ratings outside 1.0 to 5.0."""
     return quality.out_of_range(stage_ratings(spark, data_dir, merchant_id))
 
 
 def check_future_dates(spark: SparkSession, data_dir: str, merchant_id: str | None = None,
                        as_of: _dt.date | None = None) -> DataFrame:
+    """Cleaned reviews last updated on a day after ``as_of`` (default today, UTC)."""
     return quality.future_dates(stage_reviews(spark, data_dir, merchant_id), as_of)
 
 
@@ -304,12 +347,14 @@ def _layers(spark, data_dir, merchant_id):
 
 def check_report(spark: SparkSession, data_dir: str, merchant_id: str | None = None,
                  as_of: _dt.date | None = None) -> DataFrame:
+    """All 32 checks over the published layers, with severity and status."""
     report, _ = transform_plan.run_checks(_layers(spark, data_dir, merchant_id), as_of)
     return report
 
 
 def run_checks(spark: SparkSession, data_dir: str, merchant_id: str | None = None,
                as_of: _dt.date | None = None) -> DataFrame:
+    """The check suite after building the layers; the same rows as the check report."""
     report, _ = transform_plan.run_checks(_layers(spark, data_dir, merchant_id), as_of)
     return report.select("check_name", "table_name", "severity", "failures", "status")
 
@@ -317,50 +362,61 @@ def run_checks(spark: SparkSession, data_dir: str, merchant_id: str | None = Non
 # -- layers and loads -----------------------------------------------------------------
 
 def transform_models(spark: SparkSession, data_dir: str, merchant_id: str | None = None) -> DataFrame:
+    """Builds and publishes the cleaned and summary layers; returns the stored summary."""
     layers = _layers(spark, data_dir, merchant_id)
     return layers["gold.product_summary"]
 
 
 def publish_layers(spark: SparkSession, data_dir: str, merchant_id: str | None = None) -> DataFrame:
+    """Publishes the three layers as tables and views and reports each one's row count."""
     return transform_plan.publish_report(_layers(spark, data_dir, merchant_id))
 
 
 def ingest_bronze(spark: SparkSession, data_dir: str, mode: str = "merge") -> DataFrame:
+    """Loads landed pages and answers into the stored tables by ``mode`` (merge by default)."""
     return ingest_plan.ingest_bronze(spark, Tables(spark, data_dir), mode=mode).review_table()
 
 
 def ingest_reviews_only(spark: SparkSession, data_dir: str, mode: str = "merge") -> DataFrame:
+    """Ingest with ratings off; returns the catalog, which is left unchanged."""
     result = ingest_plan.ingest_bronze(spark, Tables(spark, data_dir), mode=mode, include_ratings=False)
     return result.catalog().select("sku", "rating", "_row_id")
 
 
 def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An ingest stopped after each step and resumed; ends as one uninterrupted run."""
     return ingest_plan.resume_after_stop(spark, Tables(spark, data_dir)).review_table()
 
 
 def full_refresh(spark: SparkSession, data_dir: str, merchant_id: str | None = None, mode: str = "merge",
                  as_of: _dt.date | None = None) -> DataFrame:
+    """Ingest, build layers, check, then the top-5 report unless an error check failed."""
     m = _shop(spark, data_dir, merchant_id)
     return transform_plan.full_refresh(spark, Tables(spark, data_dir), m, mode, as_of).top
 
 
 def load_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upserts the newest landed answer per SKU into the stored catalog."""
     return ingest_plan.load_catalog_merge(spark, Tables(spark, data_dir))
 
 
 def load_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replaces the stored review and line tables with the landed batch."""
     return ingest_plan.load_reviews(spark, Tables(spark, data_dir), "replace")
 
 
 def load_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appends every landed review and its lines to the stored tables."""
     return ingest_plan.load_reviews(spark, Tables(spark, data_dir), "append", keep_null_url=True)
 
 
 def compact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keeps each review's newest stored version and only its lines, undoing append fan-out."""
     return replay_plan.compact_stored(spark, Tables(spark, data_dir))
 
 
 def replay_incoming_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applies every landed run to the stored tables in run order with its own mode."""
     return replay_plan.replay_incoming_loads(spark, Tables(spark, data_dir))
 
 
