@@ -276,3 +276,27 @@ def test_resume_stream_and_replay_on_other_folders(spark, folder):
     assert rows(jobs.restart_after_stop(spark, other)) == one_run
     assert rows(stream_jobs.incremental_ingest_stream(spark, other)) == one_run
     assert rows(stream_jobs.streaming_product_summary(spark, other)) == rows(jobs.product_summary(spark, other))
+
+
+def test_top_report_and_per_shop_keep_the_highest(spark, path):
+    summary = jobs.product_summary(spark, path).collect()
+
+    def key(r):
+        return (r["review_count"], -1e9 if r["avg_product_review_rating"] is None else r["avg_product_review_rating"])
+
+    report = jobs.top_products_report(spark, path).collect()
+    assert len(report) == min(5, len(summary))
+    kept = {r["product_sku"] for r in report}
+    worst_kept = min(key(r) for r in report)
+    assert all(key(r) <= worst_kept for r in summary if r["product_sku"] not in kept)
+    assert [key(r) for r in report] == sorted((key(r) for r in report), reverse=True)
+
+    everything = jobs.all_merchant_summary(spark, path).collect()
+    per_shop = jobs.top_products_per_merchant(spark, path).collect()
+    for shop in {r["merchant_id"] for r in everything}:
+        rows_of = [r for r in everything if r["merchant_id"] == shop]
+        chosen = [r for r in per_shop if r["merchant_id"] == shop]
+        assert len(chosen) == min(5, len(rows_of))
+        cut = min(r["review_count"] for r in chosen)
+        chosen_skus = {r["product_sku"] for r in chosen}
+        assert all(r["review_count"] <= cut for r in rows_of if r["product_sku"] not in chosen_skus)
