@@ -13,6 +13,8 @@ Packages:
 * ``sinks``      versioned table store with atomic multi-table commits
 * ``plans``      end-to-end jobs (ingest, transform, checks, refresh)
 * ``streaming``  Structured Streaming variants of the incremental jobs
+* ``jobs``       ready-to-run jobs over a data folder, ``cli`` runs them by name
+* ``session``    the session settings the jobs are tuned for
 """
 
 __version__ = "0.1.0"

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from reviewhouse.functions.times import parse_iso_timestamp
+from reviewhouse.functions.times import parse_iso_timestamp, utc_date
 from reviewhouse.operators.nested import leaf_paths
 from reviewhouse.schemas import CORRUPT_COLUMN, LINE_JSON, PAGE_JSON, REVIEW_JSON
 
@@ -191,8 +191,6 @@ def paged_scan(pages: DataFrame, load_id: str, max_pages: int) -> DataFrame:
 
 def filtered_scan(pages: DataFrame, since=None, until=None) -> DataFrame:
     """Landed reviews whose service creation date (UTC) lies in [since, until]."""
-    from reviewhouse.functions.times import utc_date
-
     flat = flatten_reviews(pages)
     day = utc_date(F.col("service__created_at"))
     cond = day.isNotNull()
