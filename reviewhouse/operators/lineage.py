@@ -30,14 +30,17 @@ def line_row_id(load_id: Column, fetch_id: Column, position: Column, list_idx: C
     return row_id("line", load_id, fetch_id, position, list_idx)
 
 
-def landed_batch(pages: DataFrame, require_url: bool = True) -> tuple[DataFrame, DataFrame]:
+def landed_batch(pages: DataFrame | None, require_url: bool = True,
+                 elements: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Flat landed reviews and lines, stamped with ``_load_id``, ``_row_id`` and ``_parent_id``.
 
     Reviews keep ``fetch_id``, ``position``, ``fetched_at`` and ``load_id`` for
     version ordering; lines keep ``fetch_id`` and ``position``.  With
     ``require_url`` reviews without a url (and their lines) are left out.
+    ``elements`` may pass :func:`review_elements` output already parsed (for
+    example a staged table), so the pages are not parsed again.
     """
-    el = review_elements(pages)
+    el = elements if elements is not None else review_elements(pages)
     if require_url:
         el = el.where(F.col("r.url").isNotNull())
     load, fetch, pos = F.col("load_id"), F.col("fetch_id"), F.col("position")

@@ -34,6 +34,7 @@ from reviewhouse.operators.loads import (
 from reviewhouse.schemas import STORED_SCHEMAS
 from reviewhouse.sinks.store import TableStore, new_run_dir
 from reviewhouse.sources.lookups import catalog_records, parse_lookups
+from reviewhouse.sources.pages import review_elements
 from reviewhouse.sources.tables import Tables
 
 STORED_NAMES = ("bronze_reviews", "bronze_review_lines", "bronze_product_ratings")
@@ -84,6 +85,22 @@ def open_store(spark: SparkSession, tables: Tables, run_dir: str | None, job: st
     return store
 
 
+def stage_landed(store: TableStore, pages: DataFrame, meta: dict, require_url: bool = True,
+                 keys: DataFrame | None = None, extra: dict[str, DataFrame] | None = None) -> None:
+    """Parse landed pages once into a staged element table, then stage flat reviews and lines.
+
+    The element table cuts the lineage: reviews and lines are both read from it
+    (Parquet prunes the nested fields each side needs), so a lost executor
+    never re-parses pages.  ``keys`` (fetch_id, position) restricts the batch.
+    """
+    store.commit({"staged_elements": review_elements(pages)}, {"step": "parsed"})
+    reviews, lines = landed_batch(None, require_url, elements=store.read("staged_elements"))
+    if keys is not None:
+        reviews = reviews.join(keys, ["fetch_id", "position"], "left_semi")
+        lines = lines.join(keys, ["fetch_id", "position"], "left_semi")
+    store.commit({"staged_reviews": reviews, "staged_lines": lines, **(extra or {})}, meta)
+
+
 def _done(store: TableStore, step: str) -> bool:
     return any(m.get("step") == step for m in store.metas())
 
@@ -105,11 +122,9 @@ def ingest_bronze(
     check_mode(mode)
     store = open_store(spark, tables, run_dir, "ingest")
     if not _done(store, "staged"):
-        batch_reviews, batch_lines = landed_batch(tables.review_pages if pages is None else pages)
-        frames = {"staged_reviews": batch_reviews, "staged_lines": batch_lines}
-        if include_ratings:
-            frames["staged_catalog"] = latest_answers(catalog_records(tables.rating_lookups))
-        store.commit(frames, {"step": "staged", "mode": mode, "include_ratings": include_ratings})
+        extra = {"staged_catalog": latest_answers(catalog_records(tables.rating_lookups))} if include_ratings else {}
+        stage_landed(store, tables.review_pages if pages is None else pages,
+                     {"step": "staged", "mode": mode, "include_ratings": include_ratings}, extra=extra)
     if stop_after == "staged":
         raise IngestStopped("stopped after staging the batch")
     if not _done(store, "loaded"):
@@ -150,8 +165,7 @@ def load_reviews(spark: SparkSession, tables: Tables, mode: str, keep_null_url:
     """
     check_mode(mode)
     store = open_store(spark, tables, None, f"load-{mode}")
-    batch_reviews, batch_lines = landed_batch(tables.review_pages, require_url=not keep_null_url)
-    store.commit({"staged_reviews": batch_reviews, "staged_lines": batch_lines}, {"step": "staged"})
+    stage_landed(store, tables.review_pages, {"step": "staged"}, require_url=not keep_null_url)
     reviews, lines = apply_mode(
         mode, store.read("bronze_reviews"), store.read("bronze_review_lines"),
         store.read("staged_reviews"), store.read("staged_lines"),
@@ -204,11 +218,7 @@ def quarantine_and_load(spark: SparkSession, tables: Tables, mode: str = "merge"
     store = open_store(spark, tables, None, "quarantine")
     store.commit({"review_verdicts": quarantine_reviews(tables.review_pages)}, {"step": "quarantine"})
     keys = accepted_pages_filter(store.read("review_verdicts"))
-    batch_reviews, batch_lines = landed_batch(tables.review_pages)
-    store.commit({
-        "staged_reviews": batch_reviews.join(keys, ["fetch_id", "position"], "left_semi"),
-        "staged_lines": batch_lines.join(keys, ["fetch_id", "position"], "left_semi"),
-    }, {"step": "staged", "mode": mode})
+    stage_landed(store, tables.review_pages, {"step": "staged", "mode": mode}, keys=keys)
     reviews, lines = apply_mode(
         mode, store.read("bronze_reviews"), store.read("bronze_review_lines"),
         store.read("staged_reviews"), store.read("staged_lines"),

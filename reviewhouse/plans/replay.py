@@ -19,10 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewhouse.operators.lineage import landed_batch
 from reviewhouse.operators.loads import as_stored_lines, as_stored_reviews, newest_copies, review_table
 from reviewhouse.operators.versions import compact_reviews, newest_stored_rows
-from reviewhouse.plans.ingest import open_store
+from reviewhouse.plans.ingest import open_store, stage_landed
 from reviewhouse.sources.tables import Tables
 
 
@@ -79,8 +78,7 @@ def replay_runs(
 def replay_incoming_loads(spark: SparkSession, tables: Tables) -> DataFrame:
     """Apply every landed run to the stored tables in run order; return the review table."""
     store = open_store(spark, tables, None, "replay")
-    batch_reviews, batch_lines = landed_batch(tables.review_pages)
-    store.commit({"staged_reviews": batch_reviews, "staged_lines": batch_lines}, {"step": "staged"})
+    stage_landed(store, tables.review_pages, {"step": "staged"})
     reviews, lines = replay_runs(
         store.read("bronze_reviews"), store.read("bronze_review_lines"), tables.load_runs,
         store.read("staged_reviews"), store.read("staged_lines"),
