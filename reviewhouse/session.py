@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -35,6 +37,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     """A session with UTC time, AQE (coalescing and skew-join splitting) and no UI."""
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULTS)
+    if master.startswith("local"):
+        # A local session keeps its catalog folder out of the working directory.
+        conf["spark.sql.warehouse.dir"] = tempfile.mkdtemp(prefix="reviewhouse-warehouse-")
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for k, v in conf.items():
