@@ -79,7 +79,7 @@ class ReviewMerger:
     whatever the batching.
     """
 
-    def __init__(self, store: TableStore, base: dict[str, str], fold_every: int = 10):
+    def __init__(self, store: TableStore, base: dict[str, str], fold_every: int = 1):
         self.store = store
         self.base = base
         self.fold_every = max(1, fold_every)
@@ -124,8 +124,13 @@ class ReviewMerger:
 
 
 def incremental_ingest_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                              fold_every: int = 10) -> DataFrame:
-    """Stream landed pages into the stored review and line tables; returns the review table."""
+                              fold_every: int = 1) -> DataFrame:
+    """Stream landed pages into the stored review and line tables; returns the review table.
+
+    By default every batch is merged into the published tables.  A larger
+    ``fold_every`` publishes less often: each batch then costs only its own
+    data, and readers see the stored tables as of the last fold.
+    """
     tables = Tables(spark, data_dir)
     store = open_store(spark, tables, run_dir or new_run_dir(spark, "ingest-stream"), "ingest-stream")
     base = {n: tables.path(n) for n in ("bronze_reviews", "bronze_review_lines")}
