@@ -113,6 +113,12 @@ def incoming_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.incoming_change_set(latest, t.bronze_reviews)
 
 
+def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored review rows a merge would replace by a copy carrying another service id."""
+    t = Tables(spark, data_dir)
+    return versions.merge_conflicts(pages.flatten_reviews(t.review_pages, keep=("fetched_at",)), t.bronze_reviews)
+
+
 def reviewed_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct SKUs each run's landed reviews mention: one catalog lookup each per run."""
     return skus.reviewed_skus(Tables(spark, data_dir).review_pages)

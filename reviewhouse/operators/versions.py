@@ -74,6 +74,29 @@ def newest_stored_rows(reviews: DataFrame) -> DataFrame:
     ).select("url", "versions", F.col("_p.k1").alias("last_updated_date"), F.col("_p.k2").alias("_row_id"))
 
 
+def merge_conflicts(flat: DataFrame, stored_reviews: DataFrame) -> DataFrame:
+    """Stored rows that a merge would replace by a copy with another service id.
+
+    ``flat`` holds flattened landed reviews with ``fetched_at``.  For each
+    incoming url the newest copy (as a merge picks it) is compared with every
+    stored row of that url; rows whose ``service__id`` differs (NULL-safe) are
+    reported: url, stored _row_id, both service ids and both update times.
+    """
+    newest = (
+        flat.where(F.col("url").isNotNull())
+        .groupBy("url")
+        .agg(F.max(newest_key("service__id")).alias("_pick"))
+        .select("url", F.col("_pick.service__id").alias("incoming_service_id"),
+                F.col("_pick.k1").alias("incoming_updated"))
+    )
+    stored = stored_reviews.select(
+        "url", F.col("_row_id").alias("stored_row_id"), F.col("service__id").alias("stored_service_id"),
+        F.col("last_updated_date").alias("stored_updated"))
+    joined = stored.join(newest, "url")
+    return joined.where(~F.col("stored_service_id").eqNullSafe(F.col("incoming_service_id"))).select(
+        "url", "stored_row_id", "stored_service_id", "incoming_service_id", "stored_updated", "incoming_updated")
+
+
 def compact_reviews(reviews: DataFrame, lines: DataFrame, pick: DataFrame | None = None
                     ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Keep each url's newest stored row and only that row's lines, each line once.
@@ -105,6 +128,34 @@ def _flatten_sql() -> str:
     return FLATTEN_REVIEWS_SQL
 
 
+def _newest_incoming_cte() -> str:
+    from reviewhouse.sources.pages import GOOD_ELEMENTS_CTE, _ts_sql
+
+    return GOOD_ELEMENTS_CTE + f""",
+copies AS (
+    SELECT fetch_id, position, fetched_at, e->>'$.url' AS url, e->>'$.service.id' AS service__id,
+           {_ts_sql("e->>'$.last_updated_date'")} AS last_updated_date
+    FROM elements WHERE e->>'$.url' IS NOT NULL
+),
+newest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY url
+            ORDER BY last_updated_date DESC NULLS LAST, fetched_at DESC, fetch_id DESC, position ASC) AS rn
+        FROM copies
+    ) WHERE rn = 1
+)"""
+
+
+MERGE_CONFLICTS_SQL = f"""
+WITH {_newest_incoming_cte()}
+SELECT r.url, r._row_id AS stored_row_id, r.service__id AS stored_service_id,
+       n.service__id AS incoming_service_id, r.last_updated_date AS stored_updated,
+       n.last_updated_date AS incoming_updated
+FROM bronze_reviews AS r JOIN newest AS n ON r.url = n.url
+WHERE r.service__id IS DISTINCT FROM n.service__id
+"""
+
 # Reference SQL (DuckDB).
 INCOMING_CHANGE_SET_SQL = f"""
 WITH flat AS ({_flatten_sql()}),

@@ -61,6 +61,7 @@ CASES = {
     "transform_models": summary.PRODUCT_SUMMARY_SQL,
     "check_report": quality.CHECK_REPORT_SQL,
     "run_checks": quality.RUN_CHECKS_SQL,
+    "merge_conflicts": versions.MERGE_CONFLICTS_SQL,
 }
 
 FOLDERS = ("sf0.01", "odd")
