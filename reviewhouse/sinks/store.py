@@ -8,9 +8,12 @@ through the newest commit, so they never see a review table without its
 matching line table, and a job stopped between writing and committing leaves
 only unreferenced directories behind.
 
-The commit log is itself a small JSON dataset appended by Spark (one file per
-commit); it holds one row per table per commit and is the only thing read on
-the driver.
+The commit log is a folder of small JSON datasets written by Spark, one per
+commit and named by its sequence number.  Writing a commit fails if that
+number is taken, so two writers cannot both commit the same step.  Every
+``SNAPSHOT_EVERY`` commits a snapshot of the whole state is written; a reader
+lists the folder names, reads the newest snapshot and only the commits after
+it.  The log is the only thing read on the driver.
 """
 
 from __future__ import annotations
@@ -19,7 +22,6 @@ import json
 import tempfile
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -69,24 +71,59 @@ class TableStore:
         self._cache: tuple[int, dict[str, str], list[dict]] | None = None
 
     # -- log ---------------------------------------------------------------
+    SNAPSHOT_EVERY = 50
+
     def _log_path(self) -> str:
         return f"{self.root}/_commits"
 
+    def _snapshot_path(self) -> str:
+        return f"{self.root}/_snapshots"
+
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return jvm, hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _sequence_folders(self, path: str) -> dict[int, str]:
+        """seq -> folder for every numbered folder under ``path``, committed or not."""
+        _, hpath, fs = self._fs(path)
+        if not fs.exists(hpath):
+            return {}
+        return {int(st.getPath().getName()): st.getPath().toString()
+                for st in fs.listStatus(hpath) if st.isDirectory() and st.getPath().getName().isdigit()}
+
+    def _committed(self, folder: str) -> bool:
+        jvm, hpath, fs = self._fs(folder)
+        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")))
+
+    def _read_rows(self, paths: list[str]) -> list:
+        if not paths:
+            return []
+        return self.spark.read.schema(LOG_SCHEMA).json(paths).collect()
+
     def _read_log(self) -> tuple[int, dict[str, str], list[dict]]:
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).json(self._log_path()).collect()
-        except AnalysisException:
-            rows = []
-        seq = 0
+        snapshots = self._sequence_folders(self._snapshot_path())
+        base = next((n for n in sorted(snapshots, reverse=True) if self._committed(snapshots[n])), 0)
+        commits = {n: p for n, p in self._sequence_folders(self._log_path()).items()
+                   if n > base and self._committed(p)}
+        rows = self._read_rows(([snapshots[base]] if base else []) + [p for _, p in sorted(commits.items())])
+        seq = max([base] + list(commits))
         current = dict(self.initial)
-        metas: dict[int, dict] = {}
+        metas: list[tuple[int, dict]] = []
         for r in sorted(rows, key=lambda r: r["seq"]):
-            seq = max(seq, r["seq"])
             if r["table"]:
                 current[r["table"]] = r["path"]
             if r["meta"]:
-                metas[r["seq"]] = json.loads(r["meta"])
-        return seq, current, [metas[k] for k in sorted(metas)]
+                metas.append((r["seq"], json.loads(r["meta"])))
+        return seq, current, [m for _, m in sorted(metas, key=lambda x: x[0])]
+
+    def _write_snapshot(self, seq: int) -> None:
+        _, current, metas = self._state()
+        rows = [(seq, name, path, None) for name, path in current.items() if name not in self.initial
+                or current[name] != self.initial[name]]
+        rows += [(i, None, None, json.dumps(m, sort_keys=True)) for i, m in enumerate(metas, start=1)]
+        frame = self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
+        frame.write.mode("errorifexists").json(f"{self._snapshot_path()}/{seq:012d}")
 
     def refresh(self) -> None:
         self._cache = self._read_log()
@@ -121,15 +158,21 @@ class TableStore:
         return path
 
     def commit_paths(self, written: dict[str, str], meta: dict | None = None) -> int:
-        """Make staged versions current together, in one commit record."""
-        seq = self.seq + 1
+        """Make staged versions current together, in one commit record.
+
+        The number after every existing commit folder is used, so a commit
+        whose write failed half-way is skipped, never overwritten.
+        """
+        seq = max([self.seq] + list(self._sequence_folders(self._log_path()))) + 1
         rows = [(seq, name, path, None) for name, path in written.items()]
         rows.append((seq, None, None, json.dumps(meta or {}, sort_keys=True)))
         log = self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
-        log.write.mode("append").json(self._log_path())
+        log.write.mode("errorifexists").json(f"{self._log_path()}/{seq:012d}")
         _, current, metas = self._state()
         current.update(written)
         self._cache = (seq, current, metas + [dict(meta or {})])
+        if seq % self.SNAPSHOT_EVERY == 0:
+            self._write_snapshot(seq)
         return seq
 
     def commit(self, frames: dict[str, DataFrame], meta: dict | None = None) -> int:

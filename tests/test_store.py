@@ -50,3 +50,27 @@ def test_initial_paths_are_used_until_replaced(spark, tmp_path):
 
 def test_work_root_comes_from_the_session(spark):
     assert work_root(spark) == (spark.conf.get("spark.checkpoint.dir") or "").rstrip("/")
+
+
+def test_snapshots_keep_state_and_step_history(spark):
+    root = new_run_dir(spark, "store-test")
+    store = TableStore(spark, root)
+    store.SNAPSHOT_EVERY = 4
+    for i in range(1, 11):
+        store.commit({"t": spark.range(i)}, {"batch_id": i})
+    again = TableStore(spark, root)
+    assert again.seq == 10
+    assert again.read("t").count() == 10
+    assert [m["batch_id"] for m in again.metas()] == list(range(1, 11))
+
+
+def test_a_half_written_commit_is_skipped(spark, tmp_path):
+    import os
+
+    root = str(tmp_path / "store")
+    store = TableStore(spark, root)
+    store.commit({"t": spark.range(3)})
+    os.makedirs(f"{root}/_commits/{2:012d}")  # a commit folder whose write never finished
+    store.commit({"t": spark.range(5)}, {"step": "after"})
+    again = TableStore(spark, root)
+    assert again.read("t").count() == 5 and again.seq == 3
