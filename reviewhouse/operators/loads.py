@@ -65,9 +65,7 @@ def merge_reviews(
     kept = batch_reviews.join(kept_ids, "_row_id", "left_semi")
     kept_lines = batch_lines.join(kept_ids.withColumnRenamed("_row_id", "_parent_id"), "_parent_id", "left_semi")
     batch_urls = picks.select("url")
-    removed_ids = (
-        stored_reviews.join(batch_urls, "url", "left_semi").select(F.col("_row_id").alias("_parent_id")).distinct()
-    )
+    removed_ids = stored_reviews.join(batch_urls, "url", "left_semi").select(F.col("_row_id").alias("_parent_id"))
     reviews = stored_reviews.join(batch_urls, "url", "left_anti").unionByName(
         as_stored_reviews(kept), allowMissingColumns=True)
     lines = stored_lines.join(removed_ids, "_parent_id", "left_anti").unionByName(

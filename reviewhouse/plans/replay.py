@@ -63,8 +63,7 @@ def replay_runs(
     new_rows = later.join(merge_ids, "_row_id", "left_semi").unionByName(
         appends.drop("_last_merge"))
     removed_base_ids = (
-        base_reviews.join(last_merge.select("url"), "url", "left_semi")
-        .select(F.col("_row_id").alias("_parent_id")).distinct()
+        base_reviews.join(last_merge.select("url"), "url", "left_semi").select(F.col("_row_id").alias("_parent_id"))
     )
     reviews = base_reviews.join(last_merge.select("url"), "url", "left_anti").unionByName(
         as_stored_reviews(new_rows.drop("mode", "run_key")), allowMissingColumns=True)
