@@ -34,7 +34,6 @@ from reviewhouse.operators.loads import (
 from reviewhouse.schemas import STORED_SCHEMAS
 from reviewhouse.sinks.store import TableStore, new_run_dir
 from reviewhouse.sources.lookups import catalog_records, parse_lookups
-from reviewhouse.sources.pages import review_elements
 from reviewhouse.sources.tables import Tables
 
 STORED_NAMES = ("bronze_reviews", "bronze_review_lines", "bronze_product_ratings")
@@ -87,14 +86,14 @@ def open_store(spark: SparkSession, tables: Tables, run_dir: str | None, job: st
 
 def stage_landed(store: TableStore, pages: DataFrame, meta: dict, require_url: bool = True,
                  keys: DataFrame | None = None, extra: dict[str, DataFrame] | None = None) -> None:
-    """Parse landed pages once into a staged element table, then stage flat reviews and lines.
+    """Stage flat landed reviews and lines (with ids) in one commit.
 
-    The element table cuts the lineage: reviews and lines are both read from it
-    (Parquet prunes the nested fields each side needs), so a lost executor
-    never re-parses pages.  ``keys`` (fetch_id, position) restricts the batch.
+    Reviews and lines each parse the pages with the fixed schema.  A second
+    streaming parse costs less than writing and re-reading the parsed nested
+    pages, and the staged tables cut the lineage for everything after.
+    ``keys`` (fetch_id, position) restricts the batch.
     """
-    store.commit({"staged_elements": review_elements(pages)}, {"step": "parsed"})
-    reviews, lines = landed_batch(None, require_url, elements=store.read("staged_elements"))
+    reviews, lines = landed_batch(pages, require_url)
     if keys is not None:
         reviews = reviews.join(keys, ["fetch_id", "position"], "left_semi")
         lines = lines.join(keys, ["fetch_id", "position"], "left_semi")
