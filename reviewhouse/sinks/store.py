@@ -10,10 +10,11 @@ only unreferenced directories behind.
 
 The commit log is a folder of small JSON datasets written by Spark, one per
 commit and named by its sequence number.  Writing a commit fails if that
-number is taken, so two writers cannot both commit the same step.  Every
-``SNAPSHOT_EVERY`` commits a snapshot of the whole state is written; a reader
-lists the folder names, reads the newest snapshot and only the commits after
-it.  The log is the only thing read on the driver.
+number is taken, and the next number is tried instead, so two writers never
+overwrite each other's commit.  Every ``SNAPSHOT_EVERY`` commits a snapshot of
+the whole state is written; a reader lists the commit files, reads the newest
+snapshot and only the commits after it.  The log is the only thing read on
+the driver.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import json
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -79,22 +81,25 @@ class TableStore:
     def _snapshot_path(self) -> str:
         return f"{self.root}/_snapshots"
 
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return jvm, hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
     def _sequence_folders(self, path: str) -> dict[int, str]:
-        """seq -> folder for every numbered folder under ``path``, committed or not."""
-        _, hpath, fs = self._fs(path)
-        if not fs.exists(hpath):
-            return {}
-        return {int(st.getPath().getName()): st.getPath().toString()
-                for st in fs.listStatus(hpath) if st.isDirectory() and st.getPath().getName().isdigit()}
+        """seq -> folder for every numbered folder under ``path`` holding a written file.
 
-    def _committed(self, folder: str) -> bool:
-        jvm, hpath, fs = self._fs(folder)
-        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")))
+        Files are listed with Spark's ``binaryFile`` source, selecting only their
+        paths.  A write that failed half-way leaves only hidden temporary files,
+        so its folder is not listed.
+        """
+        try:
+            found = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                     .load(path).select("path").collect())
+        except AnalysisException:
+            return {}
+        out = {}
+        for row in found:
+            folder, _ = row["path"].rsplit("/", 1)
+            name = folder.rsplit("/", 1)[-1]
+            if name.isdigit():
+                out[int(name)] = folder
+        return out
 
     def _read_rows(self, paths: list[str]) -> list:
         if not paths:
@@ -103,9 +108,8 @@ class TableStore:
 
     def _read_log(self) -> tuple[int, dict[str, str], list[dict]]:
         snapshots = self._sequence_folders(self._snapshot_path())
-        base = next((n for n in sorted(snapshots, reverse=True) if self._committed(snapshots[n])), 0)
-        commits = {n: p for n, p in self._sequence_folders(self._log_path()).items()
-                   if n > base and self._committed(p)}
+        base = max(snapshots) if snapshots else 0
+        commits = {n: p for n, p in self._sequence_folders(self._log_path()).items() if n > base}
         rows = self._read_rows(([snapshots[base]] if base else []) + [p for _, p in sorted(commits.items())])
         seq = max([base] + list(commits))
         current = dict(self.initial)
@@ -160,14 +164,24 @@ class TableStore:
     def commit_paths(self, written: dict[str, str], meta: dict | None = None) -> int:
         """Make staged versions current together, in one commit record.
 
-        The number after every existing commit folder is used, so a commit
-        whose write failed half-way is skipped, never overwritten.
+        A commit folder is never overwritten: when the next number is taken
+        (by another writer, or by a write that failed half-way) the following
+        number is tried.
         """
-        seq = max([self.seq] + list(self._sequence_folders(self._log_path()))) + 1
-        rows = [(seq, name, path, None) for name, path in written.items()]
-        rows.append((seq, None, None, json.dumps(meta or {}, sort_keys=True)))
-        log = self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
-        log.write.mode("errorifexists").json(f"{self._log_path()}/{seq:012d}")
+        seq = max([self.seq] + list(self._sequence_folders(self._log_path())))
+        for _ in range(100):
+            seq += 1
+            rows = [(seq, name, path, None) for name, path in written.items()]
+            rows.append((seq, None, None, json.dumps(meta or {}, sort_keys=True)))
+            log = self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
+            try:
+                log.write.mode("errorifexists").json(f"{self._log_path()}/{seq:012d}")
+                break
+            except AnalysisException as e:
+                if "PATH_ALREADY_EXISTS" not in str(e) and "already exists" not in str(e):
+                    raise
+        else:
+            raise RuntimeError(f"no free commit number after {seq} under {self._log_path()}")
         _, current, metas = self._state()
         current.update(written)
         self._cache = (seq, current, metas + [dict(meta or {})])
