@@ -76,30 +76,30 @@ class TableStore:
     SNAPSHOT_EVERY = 50
 
     def _log_path(self) -> str:
-        return f"{self.root}/_commits"
+        return f"{self.root}/_log/commits"
 
     def _snapshot_path(self) -> str:
-        return f"{self.root}/_snapshots"
+        return f"{self.root}/_log/snapshots"
 
-    def _sequence_folders(self, path: str) -> dict[int, str]:
-        """seq -> folder for every numbered folder under ``path`` holding a written file.
+    def _log_folders(self) -> tuple[dict[int, str], dict[int, str]]:
+        """(commits, snapshots): seq -> folder for numbered log folders holding a written file.
 
-        Files are listed with Spark's ``binaryFile`` source, selecting only their
-        paths.  A write that failed half-way leaves only hidden temporary files,
-        so its folder is not listed.
+        One listing of the log with Spark's ``binaryFile`` source (paths only,
+        no contents).  A write that failed half-way leaves only hidden
+        temporary files, so its folder is not listed.
         """
         try:
             found = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                     .load(path).select("path").collect())
+                     .load(f"{self.root}/_log").select("path").collect())
         except AnalysisException:
-            return {}
-        out = {}
+            return {}, {}
+        commits, snapshots = {}, {}
         for row in found:
             folder, _ = row["path"].rsplit("/", 1)
-            name = folder.rsplit("/", 1)[-1]
+            kind, name = folder.rsplit("/", 2)[-2:]
             if name.isdigit():
-                out[int(name)] = folder
-        return out
+                (commits if kind == "commits" else snapshots)[int(name)] = folder
+        return commits, snapshots
 
     def _read_rows(self, paths: list[str]) -> list:
         if not paths:
@@ -107,9 +107,9 @@ class TableStore:
         return self.spark.read.schema(LOG_SCHEMA).json(paths).collect()
 
     def _read_log(self) -> tuple[int, dict[str, str], list[dict]]:
-        snapshots = self._sequence_folders(self._snapshot_path())
+        all_commits, snapshots = self._log_folders()
         base = max(snapshots) if snapshots else 0
-        commits = {n: p for n, p in self._sequence_folders(self._log_path()).items() if n > base}
+        commits = {n: p for n, p in all_commits.items() if n > base}
         rows = self._read_rows(([snapshots[base]] if base else []) + [p for _, p in sorted(commits.items())])
         seq = max([base] + list(commits))
         current = dict(self.initial)
@@ -168,7 +168,7 @@ class TableStore:
         (by another writer, or by a write that failed half-way) the following
         number is tried.
         """
-        seq = max([self.seq] + list(self._sequence_folders(self._log_path())))
+        seq = self.seq
         for _ in range(100):
             seq += 1
             rows = [(seq, name, path, None) for name, path in written.items()]

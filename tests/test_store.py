@@ -70,7 +70,7 @@ def test_a_half_written_commit_is_skipped(spark, tmp_path):
     root = str(tmp_path / "store")
     store = TableStore(spark, root)
     store.commit({"t": spark.range(3)})
-    os.makedirs(f"{root}/_commits/{2:012d}")  # a commit folder whose write never finished
+    os.makedirs(f"{root}/_log/commits/{2:012d}")  # a commit folder whose write never finished
     store.commit({"t": spark.range(5)}, {"step": "after"})
     again = TableStore(spark, root)
     assert again.read("t").count() == 5 and again.seq == 3
