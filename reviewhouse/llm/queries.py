@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewhouse.llm import byte_bpe, chat_format, exact_dedup, simhash_dedup, source_mix
+from reviewhouse.llm import byte_bpe, chat_format, exact_dedup, simhash_dedup, source_mix, toxicity
 from reviewhouse.llm.shared import text_slices
 from reviewhouse.sources.tables import read_table
 
@@ -77,3 +77,15 @@ def chat_digests(turns: DataFrame) -> DataFrame:
                        F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
                        F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
                        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def _fold(divisor: int, rest: int):
+    """Whether the checksum of a document's id leaves ``rest``: documents never learnt from."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor == rest
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learnt from four fifths of the labelled ones."""
+    learnt_from = read_table(spark, data_dir, "labels").where(~_fold(5, 0))
+    scores = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), learnt_from)
+    return scores.select("doc_id", _fold(5, 0).alias("held_out"), "score", "predicted")
