@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewhouse.llm import byte_bpe, chat_format, exact_dedup, simhash_dedup, source_mix, toxicity
+from reviewhouse.llm import (byte_bpe, chat_format, exact_dedup, passage_attention, rule_forest, simhash_dedup, source_mix,
+                            toxicity)
 from reviewhouse.llm.shared import text_slices
 from reviewhouse.sources.tables import read_table
 
@@ -89,3 +90,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     learnt_from = read_table(spark, data_dir, "labels").where(~_fold(5, 0))
     scores = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), learnt_from)
     return scores.select("doc_id", _fold(5, 0).alias("held_out"), "score", "predicted")
+
+
+def passage_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality by attention over its passages, learnt from two thirds of the labelled ones."""
+    learnt_from = read_table(spark, data_dir, "labels").where(~_fold(3, 1))
+    scores = passage_attention.score_quality(read_table(spark, data_dir, "documents"), learnt_from)
+    return scores.select("doc_id", _fold(3, 1).alias("held_out"), "score", "predicted")
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule statistics of every document and whether it stays."""
+    return rule_forest.judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
