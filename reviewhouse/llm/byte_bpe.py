@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -18,6 +18,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reviewhouse.llm.shared import text_slices
 
 # The split pattern published with the vocabulary, with white space as Unicode defines it.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -157,3 +161,22 @@ def join_each(strings: pa.Array, ids: pa.ListArray) -> pa.Array:
     _, offsets, data = taken.buffers()
     at = np.frombuffer(offsets, np.int32)[taken.offset:taken.offset + len(taken) + 1] if len(taken) else np.zeros(1, np.int32)
     return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(at[ends].astype(np.int32)), data])
+
+
+def encode_texts(docs: DataFrame, bpe: ByteBpe, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id``, ``ids``, ``n_tokens`` and ``exact`` for every row of ``docs``.
+
+    ``exact`` says that the ids decode to the text's bytes again.  NULL counts
+    as an empty text, which has no tokens.  Other columns are not read.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(bpe)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            ids = shared.value.encode(batch.column("text"))
+            exact = pc.equal(shared.value.decode(ids), pc.fill_null(batch.column("text"), "").cast(pa.binary()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, ids.value_lengths().cast(pa.int64()), exact],
+                                             ["doc_id", "ids", "n_tokens", "exact"])
+
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    return texts.mapInArrow(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>, n_tokens long, exact boolean")

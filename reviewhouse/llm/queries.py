@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewhouse.llm import (byte_bpe, chat_format, exact_dedup, passage_attention, rule_forest, simhash_dedup, source_mix,
-                            toxicity)
+from reviewhouse.llm import (bloom_lm, byte_bpe, chat_format, exact_dedup, line_dedup, passage_attention, rule_forest, simhash_dedup,
+                            source_mix, toxicity)
 from reviewhouse.llm.shared import text_slices
 from reviewhouse.sources.tables import read_table
 
@@ -102,3 +102,15 @@ def passage_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule statistics of every document and whether it stays."""
     return rule_forest.judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def corpus_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability by a bigram model of nine tenths of the documents."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = bloom_lm.score_texts(docs, docs.where(~_fold(10, 0)))
+    return scores.select("doc_id", _fold(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without lines that repeat another line of the corpus."""
+    return line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
