@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from reviewhouse.llm.shared import mix64, saved, split_words, text_slices
 
-BITS_A_LEVEL = 16
-PROBES = 6
+BITS_A_LEVEL = 12
+PROBES = 5
 # The low bits of a key come from the last word alone, so that shards can be cut by word.
 WORD_BITS = np.uint64((1 << 12) - 1)
 START, END = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -98,7 +98,7 @@ def count_corpus(texts: DataFrame, segment_bytes: int = 16 << 20) -> DataFrame:
     shift = np.uint64(64 - bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, max_bytes=16 << 20):
+        for batch in text_slices(batches, max_bytes=8 << 20):
             _, before, word = tokens(batch.column("text"))
             grams = [_summed(word), _summed(pair_keys(before, word))]
             cuts = [np.searchsorted(k >> shift, np.arange((1 << bits) + 1)) for k, _ in grams]
@@ -186,20 +186,22 @@ class Shard:
 
 def load_shard(counts: DataFrame, number: int, shards: int, totals: tuple[int, int], n_texts: int, strength: float) -> Shard:
     """Gather one shard of the model on the driver; its size is bounded by the number of shards."""
+    kind_of_count = np.uint32 if totals[0] < 1 << 32 else np.uint64
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 one = pa.Table.from_batches([batch.slice(i, 1)])
                 (words, seen), (pairs, paired) = (_summed(*_unpacked(*(one[c] for c in columns))) for columns in (PACKED[:3], PACKED[3:]))
                 own, own_pairs = ((k & WORD_BITS) % np.uint64(shards) == number for k in (words, pairs))
-                row = [one["segment"][0].as_py(), words[own].tobytes(), seen[own].tobytes(), build_filter(pairs[own_pairs], paired[own_pairs])]
+                row = [one["segment"][0].as_py(), words[own].tobytes(), seen[own].astype(kind_of_count).tobytes(), build_filter(pairs[own_pairs], paired[own_pairs])]
                 yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], ["segment", "words", "counts", "filter"])
 
     built = counts.select("segment", *PACKED).mapInArrow(build, "segment long, words binary, counts binary, filter binary").toArrow()
     built = built.sort_by("segment")
     sizes = pc.binary_length(built["filter"]).to_numpy()
     words, seen, filters = (np.frombuffer(b"".join(built[c].to_pylist()), kind)
-                            for c, kind in (("words", np.uint64), ("counts", np.int64), ("filter", np.uint8)))
+                            for c, kind in (("words", np.uint64), ("counts", kind_of_count), ("filter", np.uint8)))
     return Shard(number, shards, words, seen, filters, np.append(0, np.cumsum(sizes)), *totals, n_texts, strength)
 
 
@@ -228,7 +230,7 @@ def score_texts(docs: DataFrame, corpus: DataFrame, id_col: str = "doc_id", text
             load_shard(counts, number, shards, (train_tokens, kinds), n_texts, strength))
 
         def run(batches: Iterator[pa.RecordBatch], shard=shard) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches):
+            for batch in text_slices(batches, max_bytes=2 << 20):
                 scores = shard.value.score(batch.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), batch.column("text_hash"), *(pa.array(scores[c], pa.float64()) for c in numbers)],

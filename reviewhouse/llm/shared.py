@@ -35,6 +35,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
         cuts = np.flatnonzero(np.diff(part)) + 1
         for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
             yield batch.slice(a, b - a)
+            pa.default_memory_pool().release_unused()
 
 
 @dataclass
