@@ -148,6 +148,8 @@ class Shard:
     strength: float
 
     def _pair_counts(self, keys: np.ndarray) -> np.ndarray:
+        if not len(keys):
+            return np.zeros(0)
         segment = (keys >> np.uint64(64 - int(np.log2(len(self.starts) - 1)))).astype(np.int64)
         start = self.starts[segment]
         size = ((self.starts[segment + 1] - start) * 8).astype(np.uint64)

@@ -80,6 +80,7 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remembered: int = 500_000):
         self.table = PerfectHash(ranks)
+        self.ranks = ranks
         self.pattern = pattern
         self.remembered = remembered
         tokens = [b""] * (max(ranks.values()) + 1)
@@ -104,7 +105,8 @@ class ByteBpe:
         return (whole,) if whole is not None else self._merge(piece)
 
     def _merge(self, piece: bytes) -> tuple[int, ...]:
-        n, rank = len(piece), self.table.rank
+        n, rank = len(piece), self.ranks.get
+        ids = [rank(piece[i:i + 1]) for i in range(n)]
         after, before = list(range(1, n + 2)), list(range(-1, n))
         heap: list[tuple[int, int, int, int]] = []
 
@@ -116,20 +118,16 @@ class ByteBpe:
         for i in range(n - 1):
             offer(i, i + 1)
         while heap:
-            _, left, middle, end = heapq.heappop(heap)
+            merged, left, middle, end = heapq.heappop(heap)
             if after[left] != middle or after[middle] != end:
                 continue  # one of the two parts has been merged meanwhile
-            after[left], after[middle] = end, -1
+            after[left], after[middle], ids[left] = end, -1, merged
             if end < n:
                 before[end] = left
                 offer(left, end)
             if left > 0:
                 offer(before[left], left)
-        ids, i = [], 0
-        while i < n:
-            ids.append(rank(piece[i:after[i]]))
-            i = after[i]
-        return tuple(ids)
+        return tuple(ids[i] for i in range(n) if after[i] > 0)
 
     def _ids(self, text: str) -> list[tuple[int, ...]]:
         known = self._known
