@@ -85,13 +85,15 @@ def paged_scan(spark: SparkSession, data_dir: str, load_id: str | None = None, m
     t = Tables(spark, data_dir)
     if load_id is None or max_pages is None:
         landed = t.review_pages.select("load_id").distinct()
+        runs = t.load_runs.join(landed, "load_id", "left_semi") if load_id is None else t.load_runs.where(F.col("load_id") == load_id)
         run = (
-            t.load_runs.join(landed, "load_id", "left_semi")
-            .orderBy(F.col("started_at").desc(), F.col("load_id").desc())
+            runs.orderBy(F.col("started_at").desc(), F.col("load_id").desc())
             .select("load_id", "max_pages").first()
         )
-        load_id = load_id or run["load_id"]
-        max_pages = max_pages or run["max_pages"]
+        if run is None:
+            raise ValueError(f"no such run: {load_id}")
+        load_id = run["load_id"]
+        max_pages = run["max_pages"] if max_pages is None else max_pages
     return pages.paged_scan(t.review_pages, load_id, max_pages)
 
 

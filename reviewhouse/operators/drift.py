@@ -60,17 +60,6 @@ def _expand(path: Column, kind: Column, node: Column) -> Column:
     )
 
 
-def _depth(schema_text: str | None) -> int:
-    depth = best = 0
-    for ch in schema_text or "":
-        if ch == "<":
-            depth += 1
-            best = max(best, depth)
-        elif ch == ">":
-            depth -= 1
-    return best
-
-
 def review_variants(pages: DataFrame) -> DataFrame:
     """fetch_id, fetched_at, position, review (VARIANT) for every usable landed review.
 
@@ -90,12 +79,15 @@ def schema_drift(pages: DataFrame) -> DataFrame:
     leaves are known; only those are exploded and aggregated.
     """
     el = review_variants(pages)
-    merged = el.agg(F.schema_of_variant_agg("review").alias("s")).first()["s"]
-    levels = _depth(merged) + 1
     root = F.struct(F.lit("").alias("path"), F.lit(None).cast("string").alias("kind"), F.col("review").alias("node"))
-    items = F.array(root)
-    for _ in range(levels):
-        items = F.flatten(F.transform(items, lambda it: _expand(it["path"], it["kind"], it["node"])))
+    items, levels = F.array(root), 8
+    while True:
+        for _ in range(levels):
+            items = F.flatten(F.transform(items, lambda it: _expand(it["path"], it["kind"], it["node"])))
+        # A merged schema would hide what lies below a type conflict, so the values themselves say if the walk is over.
+        if not el.agg(F.max(F.exists(items, lambda it: it["kind"].isNull()))).first()[0]:
+            break
+        levels = 4
     leaves = F.array_distinct(F.transform(
         F.filter(items, lambda it: it["kind"].isNotNull() & (it["kind"] != "null")),
         lambda it: F.struct(it["path"].alias("path"), it["kind"].alias("kind")),

@@ -80,7 +80,12 @@ class ReviewFeedReader(DataSourceReader):
     def partitions(self):
         first = self._fetch(1)
         total = page_total(first[1]) if first[0] == 200 else None
-        last = min(self.max_pages, total) if total is not None else 1
+        asked = 1
+        while total is None and asked < self.max_pages:  # any page may lack the total
+            asked += 1
+            status, body, _ = self._fetch(asked)
+            total = page_total(body) if status == 200 else None
+        last = self.max_pages if total is None else min(self.max_pages, total)
         last = max(last, 1)
         ranges = []
         for start in range(1, last + 1, self.per_partition):

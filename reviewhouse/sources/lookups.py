@@ -9,7 +9,7 @@ once as VARIANT, which reads both shapes of ``rating`` without a schema guess.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewhouse.functions.sentiment import rating_first_label
@@ -24,9 +24,21 @@ LOOKUP_COLUMNS = (
 )
 
 
+def _only_value(body: Column) -> Column:
+    """The JSON value that is all of ``body``; NULL if other text follows it."""
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+
+
+def _number(value: Column, path: str) -> Column:
+    """The number at ``path``; NULL for text, truth values and objects."""
+    kind = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+    return F.when(kind.rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"), F.try_variant_get(value, path, "double"))
+
+
 def parse_lookups(lookups: DataFrame) -> DataFrame:
     """Every lookup with ``products`` (array of VARIANT or NULL) and ``reason`` (NULL when usable)."""
-    v = F.try_parse_json(F.col("body"))
+    v = _only_value(F.col("body"))
     parsed = lookups.select(
         *LOOKUP_COLUMNS, "http_status", "body",
         F.try_variant_get(v, "$.products", "array<variant>").alias("products"),
@@ -52,10 +64,7 @@ def catalog_records(lookups: DataFrame) -> DataFrame:
     ok = parse_lookups(lookups).where(F.col("reason").isNull())
     el = ok.select(*LOOKUP_COLUMNS, F.posexplode("products").alias("position", "e"))
     e = F.col("e")
-    rating = F.coalesce(
-        F.try_variant_get(e, "$.rating", "double"),
-        F.try_variant_get(e, "$.rating.rating", "double"),
-    )
+    rating = F.coalesce(_number(e, "$.rating"), _number(e, "$.rating.rating"))
     rec = el.select(
         *LOOKUP_COLUMNS, "position",
         F.try_variant_get(e, "$.sku", "string").alias("sku"),

@@ -35,7 +35,7 @@ def _verdict(http_status: Column, body: Column, env: Column) -> Column:
     return (
         F.when(http_status.isNull() | (http_status != 200), F.lit(HTTP_ERROR))
         .when(body.isNull(), F.lit(NO_BODY))
-        .when(env.isNull(), F.lit(BAD_JSON))
+        .when(env.isNull() | ~F.endswith(F.rtrim(F.translate(body, "\t\r\n", "   ")), F.lit("}")), F.lit(BAD_JSON))
         .when(env["reviews"].isNotNull(), F.lit(OK))
         .when(env[CORRUPT_COLUMN].isNull(), F.lit(NO_REVIEWS))
         .when(variant.isNull(), F.lit(BAD_JSON))
@@ -80,6 +80,20 @@ def good_pages(pages: DataFrame) -> DataFrame:
     return parse_pages(pages).where(F.col("verdict") == OK).drop("body", "verdict")
 
 
+def _reviews_one_by_one(body: Column) -> Column:
+    """The reviews of a page that the fixed schema can't read as a whole.
+
+    One element that is no object would void all others of its array, so each
+    review and each product is parsed by itself; a bad one has only NULLs.
+    """
+    def read(review: Column) -> Column:
+        lines = F.transform(F.try_variant_get(review, "$.products", "array<variant>"),
+                            lambda line: F.from_json(F.to_json(line), LINE_JSON))
+        return F.from_json(F.to_json(review), REVIEW_JSON).withField("products", lines)
+
+    return F.transform(F.try_variant_get(F.try_parse_json(body), "$.reviews", "array<variant>"), read)
+
+
 def review_elements(pages: DataFrame) -> DataFrame:
     """One row per element of ``reviews`` in every usable fetch, every copy kept.
 
@@ -92,7 +106,8 @@ def review_elements(pages: DataFrame) -> DataFrame:
     return parsed.select(
         *FETCH_COLUMNS,
         F.col("env.summary.meta.pages").alias("meta_pages"),
-        F.posexplode(F.when(usable, F.col("env.reviews"))).alias("position", "r"),
+        F.posexplode(F.when(usable & F.col(f"env.{CORRUPT_COLUMN}").isNull(), F.col("env.reviews"))
+                     .when(usable, _reviews_one_by_one(F.col("body")))).alias("position", "r"),
     )
 
 

@@ -64,7 +64,10 @@ class Tables:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in STORED:
-            return read_optional(self.spark, self.stored_folder, name)
+            # Only a catalog, or a store that no load has written yet, may be missing.
+            new_store = self.stored_folder != self.folder
+            read = read_optional if new_store or name == "bronze_product_ratings" else read_table
+            return read(self.spark, self.stored_folder, name)
         if name in LANDED:
             df = read_table(self.spark, self.folder, name)
             return spread(df, SPREAD_KEYS[name]) if name in SPREAD_KEYS else df
