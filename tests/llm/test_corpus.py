@@ -171,3 +171,12 @@ def test_lines_with_few_changed_words_go(spark, nothing, limit):
     assert out[99]["text"] is None and out[None]["n_dropped"] == 0
     assert sum(out[i]["n_dropped"] for i in range(5, 11)) >= 3  # fingerprints of some variants lie further apart
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
+
+
+@pytest.mark.parametrize("n", [1, 2, 100, 127, 128, 300, 32_767, 32_768])
+def test_line_fingerprints_of_every_length(spark, n):
+    """One word repeated gives the word's own hash; beyond the widest counters it's the whole line's."""
+    data = spark.createDataFrame([(1, " ".join(["Telling"] * n))], "doc_id long, text string")
+    word = spark.range(1).select(F.xxhash64(F.lit("telling"))).first()[0]
+    row = line_dedup.fingerprint_lines(data).first()
+    assert row["bits"] == (word if n < 32_768 else row["h1"])
