@@ -173,10 +173,12 @@ def test_lines_with_few_changed_words_go(spark, nothing, limit):
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
 
 
-@pytest.mark.parametrize("n", [1, 2, 100, 127, 128, 300, 32_767, 32_768])
-def test_line_fingerprints_of_every_length(spark, n):
-    """One word repeated gives the word's own hash; beyond the widest counters it's the whole line's."""
-    data = spark.createDataFrame([(1, " ".join(["Telling"] * n))], "doc_id long, text string")
-    word = spark.range(1).select(F.xxhash64(F.lit("telling"))).first()[0]
-    row = line_dedup.fingerprint_lines(data).first()
-    assert row["bits"] == (word if n < 32_768 else row["h1"])
+@pytest.mark.parametrize("n", [1, 2, 7, 62, 63, 64, 301, 16_383, 16_384])
+def test_line_fingerprints_are_majorities(spark, n):
+    """Each bit is the words' majority, the line's own hash at a tie and beyond the widest counters."""
+    words = [rng.choice(WORDS) for _ in range(n)]
+    row = line_dedup.fingerprint_lines(spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string")).first()
+    hashes = [r[0] for r in spark.createDataFrame([(w,) for w in words if len(w) > line_dedup.SHORT], "w string").select(F.xxhash64("w")).collect()]
+    votes = [2 * sum(h >> i & 1 for h in hashes) for i in range(64)]
+    expected = sum(1 << i for i, v in enumerate(votes) if v > n or v == n and row["h1"] >> i & 1)
+    assert row["bits"] % (1 << 64) == (expected if n < 16_384 else row["h1"] % (1 << 64))
