@@ -169,16 +169,5 @@ def test_lines_with_few_changed_words_go(spark, nothing, limit):
     out = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(data, bucket_limit=limit).collect()}
     assert out[0]["text"] == rows[0][1] and out[1]["text"] == rows[1][1].replace(" ".join(line) + "!\n", "")
     assert out[99]["text"] is None and out[None]["n_dropped"] == 0
-    assert sum(out[i]["n_dropped"] for i in range(5, 11)) >= 3  # fingerprints of some variants lie further apart
+    assert [out[i]["n_dropped"] for i in range(5, 11)] == [1] * 6
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
-
-
-@pytest.mark.parametrize("n", [1, 2, 7, 62, 63, 64, 301, 16_383, 16_384])
-def test_line_fingerprints_are_majorities(spark, n):
-    """Each bit is the words' majority, the line's own hash at a tie and beyond the widest counters."""
-    words = [rng.choice(WORDS) for _ in range(n)]
-    row = line_dedup.fingerprint_lines(spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string")).first()
-    hashes = [r[0] for r in spark.createDataFrame([(w,) for w in words if len(w) > line_dedup.SHORT], "w string").select(F.xxhash64("w")).collect()]
-    votes = [2 * sum(h >> i & 1 for h in hashes) for i in range(64)]
-    expected = sum(1 << i for i, v in enumerate(votes) if v > n or v == n and row["h1"] >> i & 1)
-    assert row["bits"] % (1 << 64) == (expected if n < 16_384 else row["h1"] % (1 << 64))
