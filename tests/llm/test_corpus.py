@@ -171,3 +171,12 @@ def test_lines_with_few_changed_words_go(spark, nothing, limit):
     assert out[99]["text"] is None and out[None]["n_dropped"] == 0
     assert [out[i]["n_dropped"] for i in range(5, 11)] == [1] * 6
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
+
+
+def kept_lines(spark, lines: list[str], **options) -> set[int]:
+    out = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"), **options)
+    return {r["doc_id"] for r in out.where("n_dropped = 0").collect()}
+
+
+def test_lines_that_differ_in_a_short_word_go(spark):
+    assert kept_lines(spark, ["we go up to the top of it at 9 am", "we go up to the top of it at 8 am", "he is as big as an ox"]) == {0, 2}
