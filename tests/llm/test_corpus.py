@@ -180,3 +180,30 @@ def kept_lines(spark, lines: list[str], **options) -> set[int]:
 
 def test_lines_that_differ_in_a_short_word_go(spark):
     assert kept_lines(spark, ["we go up to the top of it at 9 am", "we go up to the top of it at 8 am", "he is as big as an ox"]) == {0, 2}
+
+
+def edits(x: str, y: str) -> int:
+    row = list(range(len(y) + 1))
+    for i, a in enumerate(x, 1):
+        last, row[0] = row[0], i
+        for j, b in enumerate(y, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (a != b))
+    return row[-1]
+
+
+@pytest.mark.parametrize("limit", [2, 50])
+def test_similar_lines_are_found_as_by_brute_force(spark, limit):
+    """Chains of variants, up to a fifth of their words changed, in groups that share their longest words."""
+    lines = []
+    for _ in range(4):
+        line = ["extraordinarily", "straightforward", "misunderstanding", *rng.sample(WORDS, 17)]
+        for _ in range(15):
+            line = [rng.choice(WORDS) if i > 2 and rng.random() < 0.12 else w for i, w in enumerate(line)]
+            lines.append(" ".join(line))
+    group = list(range(len(lines)))
+    for i, x in enumerate(lines):
+        for j in range(i):
+            if edits(x, lines[j]) <= int(0.2 * max(len(x), len(lines[j])) + 1e-6):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert kept_lines(spark, lines, bucket_limit=limit) == set(group)
