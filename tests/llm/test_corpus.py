@@ -207,3 +207,8 @@ def test_similar_lines_are_found_as_by_brute_force(spark, limit):
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
     assert kept_lines(spark, lines, bucket_limit=limit) == set(group)
+
+
+def test_short_lines_with_a_changed_character_go(spark):
+    lines = ["all rights reserved 2021", "all rights reserved 2022", "copyright 2021", "copyright 2022", "impressum", "impressum", "home", "hose"]
+    assert kept_lines(spark, lines) == {0, 2, 4, 6, 7}
