@@ -212,3 +212,8 @@ def test_similar_lines_are_found_as_by_brute_force(spark, limit):
 def test_short_lines_with_a_changed_character_go(spark):
     lines = ["all rights reserved 2021", "all rights reserved 2022", "copyright 2021", "copyright 2022", "impressum", "impressum", "home", "hose"]
     assert kept_lines(spark, lines) == {0, 2, 4, 6, 7}
+
+
+def test_very_long_lines_with_a_changed_word_go(spark):
+    words = rng.choices(WORDS, k=17_000)
+    assert kept_lines(spark, [" ".join(words), " ".join([*words[:9000], "changed", *words[9001:]])]) == {0}
