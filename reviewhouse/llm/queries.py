@@ -11,12 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewhouse.llm import (bloom_lm, byte_bpe, chat_format, exact_dedup, line_dedup, passage_attention, rule_forest, simhash_dedup,
-                            source_mix, toxicity)
+from reviewhouse.llm import (bloom_lm, byte_bpe, chat_format, exact_dedup, line_dedup, packing, passage_attention, ranked_search,
+                            rule_forest, simhash_dedup, source_mix, toxicity, word_runs)
 from reviewhouse.llm.shared import text_slices
 from reviewhouse.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +115,32 @@ def corpus_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without lines that repeat another line of the corpus."""
     return line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item's terms best."""
+    return ranked_search.search_texts(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=50)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens in sequences of at most 4,096, with a checksum of each piece's ids."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)) as file:
+        packed = packing.pack_documents(read_table(spark, data_dir, "documents"), file.read(), end_id=2, longest=4096)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each text's number of periodic runs, the one with most periods, and digests of all runs and of the text without repeats."""
+    found = word_runs.collapse_runs(docs)
+
+    def more_periods(a, b):
+        more = a["length"] * b["period"] - b["length"] * a["period"]
+        return (F.when(more != 0, -F.signum(more)).when(a["start"] != b["start"], F.signum(a["start"] - b["start"]))
+                .otherwise(F.signum(a["period"] - b["period"])).cast("int"))
+
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = F.get(F.array_sort("runs", more_periods), F.lit(0))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
