@@ -15,6 +15,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,34 +24,51 @@ from reviewhouse.llm.shared import split_words, text_slices
 from reviewhouse.sinks.store import new_run_dir
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    made = Tokenizer.from_str(definition)
-    made.encode_special_tokens = True  # their strings in a text are ordinary text
-    return made
-
+class WordCoder:
+    """Encodes words one by one and remembers their ids, for a tokenizer that drops white space and lower-cases."""
+
+    def __init__(self, definition: str, remembered: int = 1 << 20):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.remembered = remembered
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.ids, self.ends = pa.array([], pa.string()), np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def encode_words(self, words: pa.Array) -> np.ndarray:
+        """The number of each word, whose ids end at ``ends[number + 1]``."""
+        if len(self.words) > self.remembered:
+            self.forget()
+        known = pc.index_in(words, value_set=self.words)
+        new = words.filter(known.is_null())
+        coded = [e.ids for e in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
+        numbers = known.fill_null(-1).to_numpy().astype(np.int64)
+        numbers[numbers < 0] = len(self.words) + np.arange(len(new))
+        self.words = pa.concat_arrays([self.words, new])
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in coded], dtype=np.int64))
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(coded), np.uint32))
+        return numbers
+
+    def encode_texts(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all texts in a row, number of ids of each text), each text closed by ``end_id``."""
+        words = split_words(texts)
+        numbers = self.encode_words(words.vocabulary)[words.code]
+        n_ids = np.diff(self.ends)[numbers]
+        # The end of a text is one more id after those of its words.
+        n_tokens = np.bincount(words.row, weights=n_ids, minlength=words.n_rows).astype(np.int64) + 1
+        ids = np.full(int(n_tokens.sum()), end_id, np.uint32)
+        first = np.cumsum(n_ids) - n_ids
+        within = np.arange(int(n_ids.sum()))
+        ids[within + np.repeat(words.row, n_ids)] = self.ids[within + np.repeat(self.ends[numbers] - first, n_ids)]
+        return ids, n_tokens
 
-def encode_texts(texts: pa.Array, tokenizer: Tokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """(ids of all texts in a row, number of ids of each text), each text closed by ``end_id``.
 
-    The tokenizer must drop white space and lower-case letters, so that words can
-    be encoded one by one; each distinct word of the texts is encoded once.
-    """
-    words = split_words(texts)
-    coded = [e.ids for e in tokenizer.encode_batch_fast(words.vocabulary.to_pylist(), add_special_tokens=False)]
-    size = np.fromiter(map(len, coded), np.int64, len(coded))
-    flat = np.fromiter(chain.from_iterable(coded), np.uint32, int(size.sum()))
-    # The end of a text is one more word, after all others.
-    size, first = np.append(size, 1), np.append(np.cumsum(size) - size, len(flat))
-    flat = np.append(flat, np.uint32(end_id))
-    n_words = words.per_row()
-    code = np.full(len(words.code) + words.n_rows, len(coded))
-    code[np.arange(len(words.code)) + words.row] = words.code
-    n = size[code]
-    within = np.arange(int(n.sum())) - np.repeat(np.cumsum(n) - n, n)
-    row = np.repeat(np.arange(words.n_rows), n_words + 1)
-    return flat[np.repeat(first[code], n) + within], np.bincount(row, weights=n, minlength=words.n_rows).astype(np.int64)
+@lru_cache(maxsize=1)
+def _coder(definition: str) -> WordCoder:
+    """One for each Python worker, which keeps its words from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    return WordCoder(definition)
 
 
 def cut_lengths(n_tokens: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,8 +88,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, longest: int = 4
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document's tokens as pieces of power-of-two length.
 
-    ``tokenizer`` is the content of a tokenizer's JSON file, and ``longest`` a
-    power of two.  Returns ``doc_id``, ``start`` (the document's tokens before
+    ``tokenizer`` is the content of a tokenizer's JSON file (see :class:`WordCoder`),
+    and ``longest`` a power of two.  Returns ``doc_id``, ``start`` (the document's tokens before
     the piece), ``length``, ``doc_tokens`` and ``ids`` (unsigned 32-bit integers,
     little-endian, as training loaders map them).  An empty or NULL text has the
     end token alone.  Rows that share an id are cut one by one; other columns
@@ -82,9 +100,9 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, longest: int = 4
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _tokenizer(shared.value)
+        coder = _coder(shared.value)
         for batch in text_slices(batches):
-            ids, n_tokens = encode_texts(batch.column("text"), coder, end_id)
+            ids, n_tokens = coder.encode_texts(batch.column("text"), end_id)
             row, start, length = cut_lengths(n_tokens, longest)
             # Pieces follow each other as their tokens do, so their bytes need no copy.
             at = np.append(0, np.cumsum(4 * length)).astype(np.int32)

@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -73,7 +74,7 @@ def test_search_finds_what_scoring_every_document_finds(spark, docs, nothing, te
 def test_treap_opens_promising_ranges_only():
     column, impact = np.arange(4096), np.ones(4096, np.int64)
     impact[1234] = 1000
-    treap = ranked_search.Treap.build(np.zeros(4096, np.int64), column, impact)
+    treap = ranked_search.Treap(*ranked_search.Treap.nodes(np.zeros(4096, np.int64), column, impact))
     columns, scores = treap.search(np.array([0]), np.array([3]), k=1)
     assert (columns.tolist(), scores.tolist()) == ([1234], [3000])
     assert treap.search(np.array([0]), np.array([3]), k=1, least=3001)[0].size == 0
@@ -100,6 +101,13 @@ def test_pieces_hold_every_token_once(docs, nothing, texts, tokenizer):
         packing.cut_documents(docs, tokenizer, end_id=2, longest=1000)
 
 
+def test_forgotten_words_are_encoded_again(texts, tokenizer):
+    batch = pa.array(texts)
+    coder = packing.WordCoder(tokenizer, remembered=10)
+    (ids, n), (again, _) = coder.encode_texts(batch, 2), coder.encode_texts(batch[50:], 2)
+    assert again.tolist() == ids[n[:50].sum():].tolist()
+
+
 def runs_by_trying_every_period(words: list, min_words: int, repeats: int) -> list[tuple[int, int, int]]:
     found: dict[tuple[int, int], int] = {}
     for period in range(1, len(words) // repeats + 1):
