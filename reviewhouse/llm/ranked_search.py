@@ -57,9 +57,9 @@ class Treap:
     masks: list[np.ndarray]
     greatest: list[np.ndarray]
 
-    @classmethod
-    def build(cls, row: np.ndarray, column: np.ndarray, impact: np.ndarray) -> Treap:
-        """From the cells of a non-empty grid, each given once."""
+    @staticmethod
+    def nodes(row: np.ndarray, column: np.ndarray, impact: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Masks and greatest impacts for the cells of a non-empty grid, each given once."""
         depth = int(max(row.max(), column.max(), 1)).bit_length()
         code = np.zeros(len(row), np.int64)
         for bit in range(depth):
@@ -71,20 +71,20 @@ class Treap:
             masks.append(np.bitwise_or.reduceat(1 << (code & 3), first).astype(np.uint8))
             greatest.append(np.maximum.reduceat(greatest[-1], first))
             code = code[first] >> 2
-        return cls(masks[::-1], greatest[::-1])
+        return masks[::-1], greatest[::-1]
 
     def __post_init__(self):
         # One more node at each depth stands for an empty quarter.
-        self.first = [np.cumsum(QUARTER[m].max(1) + 1) - QUARTER[m].max(1) - 1 for m in self.masks]
-        self._masks = [np.append(m, np.uint8(0)) for m in self.masks]
-        self._first = [np.append(f, 0) for f in self.first]
-        self._greatest = [np.append(g, 0).astype(np.int64) for g in self.greatest]
+        quarters = [QUARTER.max(1)[m] + 1 for m in self.masks]
+        self.first = [np.append(np.cumsum(n, dtype=np.int32) - n, 0).astype(np.int32) for n in quarters]
+        self.masks = [np.append(m, np.uint8(0)) for m in self.masks]
+        self.greatest = [np.append(g, np.int32(0)) for g in self.greatest]
 
     def search(self, rows: np.ndarray, weights: np.ndarray, k: int, least: int = 1) -> tuple[np.ndarray, np.ndarray]:
         """(columns, scores) of all documents that may be among the best ``k`` of at least ``least``, ties included."""
         height = len(self.masks)
         waiting: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {
-            0: (np.zeros(1, np.int64), np.zeros((1, len(rows)), np.int64), np.array([self._greatest[0][0] * weights.sum()]))}
+            0: (np.zeros(1, np.int64), np.zeros((1, len(rows)), np.int64), self.greatest[0][:1] * weights.sum())}
         columns, scores, width = np.empty(0, np.int64), np.empty(0, np.int64), 32
         while waiting:
             depth = max(waiting, key=lambda d: waiting[d][2].max())
@@ -99,8 +99,8 @@ class Treap:
                 open_ranges = open_ranges[:width]
                 width *= 2
             nodes, column = nodes[open_ranges], column[open_ranges]
-            masks, first = self._masks[depth][nodes], self._first[depth][nodes]
-            below = self._greatest[depth + 1]
+            masks, first = self.masks[depth][nodes], self.first[depth][nodes]
+            below = self.greatest[depth + 1]
             halves = []
             for half in (0, 1):
                 place = QUARTER[masks, (rows >> height - 1 - depth & 1) * 2 + half]
@@ -125,7 +125,7 @@ class Treap:
 BLOCK = "ids array<{id}>, terms array<string>, documents array<int>, masks array<binary>, greatest array<binary>"
 
 
-def build_index(docs: DataFrame, n_docs: int, n_terms: int, block_bytes: int = 12 << 20) -> DataFrame:
+def build_index(docs: DataFrame, n_docs: int, n_terms: int, block_bytes: int = 6 << 20) -> DataFrame:
     """One row for each block of about ``block_bytes`` of text; ``docs`` has ``doc_id`` and ``text``.
 
     A block lists its documents by length, so that ranges hold documents alike,
@@ -145,9 +145,9 @@ def build_index(docs: DataFrame, n_docs: int, n_terms: int, block_bytes: int = 1
             by_length, by_df = by_length[n[by_length] > 0], np.argsort(-df, kind="stable")
             column, grid_row = np.zeros(len(n), np.int64), np.empty(kinds, np.int64)
             column[by_length], grid_row[by_df] = np.arange(len(by_length)), np.arange(kinds)
-            treap = Treap.build(grid_row[code], column[row], impact)
+            node_masks, node_greatest = Treap.nodes(grid_row[code], column[row], impact)
             arrays = [batch.column("doc_id").take(pa.array(by_length)), words.vocabulary.take(pa.array(by_df)), pa.array(df[by_df], pa.int32()),
-                      pa.array([m.tobytes() for m in treap.masks]), pa.array([g.tobytes() for g in treap.greatest])]
+                      pa.array([m.tobytes() for m in node_masks]), pa.array([g.tobytes() for g in node_greatest])]
             yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(a)], a) for a in arrays],
                                              ["ids", "terms", "documents", "masks", "greatest"])
 
