@@ -2,9 +2,9 @@
 
 Each landed review is parsed as VARIANT and walked level by level as an array
 of nodes: at every level an object node becomes its members, an array node its
-elements, and a leaf passes through unchanged.  The number of levels comes
-from one merged schema (``schema_of_variant_agg``), so arbitrarily deep new
-fields are found without a per-level action on the driver.
+elements, and a leaf passes through unchanged.  After eight levels, and then
+after every four, the driver asks whether any node is left to open, so
+arbitrarily deep new fields are found.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewhouse.functions.json_values import only_value
 from reviewhouse.operators.nested import flat_columns
 
 
@@ -63,10 +64,10 @@ def _expand(path: Column, kind: Column, node: Column) -> Column:
 def review_variants(pages: DataFrame) -> DataFrame:
     """fetch_id, fetched_at, position, review (VARIANT) for every usable landed review.
 
-    A fetch is usable when it answered 200 with a JSON object holding a
+    A fetch is usable when it answered 200 with one JSON object that holds a
     ``reviews`` array; the body is parsed once, as VARIANT.
     """
-    reviews = F.try_variant_get(F.try_parse_json(F.col("body")), "$.reviews", "array<variant>")
+    reviews = F.try_variant_get(only_value(F.col("body")), "$.reviews", "array<variant>")
     usable = F.when(F.col("http_status") == 200, reviews)
     return pages.select("fetch_id", "fetched_at", F.posexplode(usable).alias("position", "review"))
 

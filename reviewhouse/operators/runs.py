@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewhouse.sources.lookups import catalog_records
-from reviewhouse.sources.pages import parse_pages
+from reviewhouse.sources.pages import parse_pages, reviews_of_parsed
 
 
 def load_row_counts(pages: DataFrame, lookups: DataFrame, runs: DataFrame) -> DataFrame:
@@ -16,16 +16,9 @@ def load_row_counts(pages: DataFrame, lookups: DataFrame, runs: DataFrame) -> Da
     """
     parsed = parse_pages(pages)
     ok = F.col("verdict") == "ok"
-    reviews = F.col("env.reviews")
-    n_reviews = F.when(ok, F.size(reviews)).otherwise(F.lit(0))
-    n_lines = F.when(
-        ok,
-        F.aggregate(
-            reviews, F.lit(0),
-            lambda acc, r: acc + F.when(r["products"].isNotNull(), F.size(r["products"])).otherwise(F.lit(0)),
-        ),
-    ).otherwise(F.lit(0))
-    page_counts = parsed.groupBy("load_id").agg(
+    n_reviews = F.coalesce(F.array_size("reviews"), F.lit(0))
+    n_lines = F.coalesce(F.aggregate("reviews", F.lit(0), lambda n, r: n + F.coalesce(F.array_size(r["products"]), F.lit(0))), F.lit(0))
+    page_counts = parsed.select("load_id", "verdict", reviews_of_parsed().alias("reviews")).groupBy("load_id").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count_if(ok).alias("good_pages"),
         F.sum(n_reviews).alias("reviews"),

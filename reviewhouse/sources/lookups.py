@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewhouse.functions.json_values import only_value
 from reviewhouse.functions.sentiment import rating_first_label
 
 TIMEOUT = "timeout"
@@ -24,12 +25,6 @@ LOOKUP_COLUMNS = (
 )
 
 
-def _only_value(body: Column) -> Column:
-    """The JSON value that is all of ``body``; NULL if other text follows it."""
-    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
-    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
-
-
 def _number(value: Column, path: str) -> Column:
     """The number at ``path``; NULL for text, truth values and objects."""
     kind = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
@@ -38,7 +33,7 @@ def _number(value: Column, path: str) -> Column:
 
 def parse_lookups(lookups: DataFrame) -> DataFrame:
     """Every lookup with ``products`` (array of VARIANT or NULL) and ``reason`` (NULL when usable)."""
-    v = _only_value(F.col("body"))
+    v = only_value(F.col("body"))
     parsed = lookups.select(
         *LOOKUP_COLUMNS, "http_status", "body",
         F.try_variant_get(v, "$.products", "array<variant>").alias("products"),

@@ -1,7 +1,7 @@
 """Landed review-feed pages: validation, unwrapping and flattening.
 
 Each ``review_pages`` row is one HTTP fetch of one page of a shop's feed.  A
-fetch is usable ("ok") when it answered 200 with a body that is a JSON object
+fetch is usable ("ok") when it answered 200 with a body that is one JSON object
 holding a ``reviews`` array.  Bodies are parsed once with the fixed page schema
 (:data:`reviewhouse.schemas.PAGE_JSON`); only bodies that the fixed schema
 flags as corrupt are re-parsed as VARIANT to tell malformed JSON from a
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from reviewhouse.functions.json_values import only_value
 from reviewhouse.functions.times import parse_iso_timestamp, utc_date
 from reviewhouse.operators.nested import leaf_paths
 from reviewhouse.schemas import CORRUPT_COLUMN, LINE_JSON, PAGE_JSON, REVIEW_JSON
@@ -29,13 +30,16 @@ FETCH_COLUMNS = ("fetch_id", "load_id", "merchant_identifier", "page", "fetched_
 
 def _verdict(http_status: Column, body: Column, env: Column) -> Column:
     # Only rows the fixed schema could not read cleanly pay for a VARIANT parse.
-    variant = F.try_parse_json(body)
+    variant = only_value(body)
+    # The fixed schema ignores what follows the first object; counting the values of the whole text doesn't.
+    is_one_value = F.endswith(F.rtrim(F.translate(body, "\t\r\n", "   ")), F.lit("}")) & (
+        F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))), F.lit(0)) == 1)
     reviews_array = F.try_variant_get(variant, "$.reviews", "array<variant>")
     is_object = F.startswith(F.schema_of_variant(variant), F.lit("OBJECT"))
     return (
         F.when(http_status.isNull() | (http_status != 200), F.lit(HTTP_ERROR))
         .when(body.isNull(), F.lit(NO_BODY))
-        .when(env.isNull() | ~F.endswith(F.rtrim(F.translate(body, "\t\r\n", "   ")), F.lit("}")), F.lit(BAD_JSON))
+        .when(env.isNull() | ~is_one_value, F.lit(BAD_JSON))
         .when(env["reviews"].isNotNull(), F.lit(OK))
         .when(env[CORRUPT_COLUMN].isNull(), F.lit(NO_REVIEWS))
         .when(variant.isNull(), F.lit(BAD_JSON))
@@ -94,6 +98,13 @@ def _reviews_one_by_one(body: Column) -> Column:
     return F.transform(F.try_variant_get(F.try_parse_json(body), "$.reviews", "array<variant>"), read)
 
 
+def reviews_of_parsed() -> Column:
+    """The reviews of each :func:`parse_pages` row, as many as its array has; NULL for an unusable fetch."""
+    usable = F.col("verdict") == OK
+    return (F.when(usable & F.col(f"env.{CORRUPT_COLUMN}").isNull(), F.col("env.reviews"))
+            .when(usable, _reviews_one_by_one(F.col("body"))))
+
+
 def review_elements(pages: DataFrame) -> DataFrame:
     """One row per element of ``reviews`` in every usable fetch, every copy kept.
 
@@ -101,13 +112,10 @@ def review_elements(pages: DataFrame) -> DataFrame:
     (the review struct).  Unusable fetches explode to nothing instead of being
     filtered, so each body is parsed exactly once, after any spreading shuffle.
     """
-    parsed = parse_pages(pages)
-    usable = F.col("verdict") == OK
-    return parsed.select(
+    return parse_pages(pages).select(
         *FETCH_COLUMNS,
         F.col("env.summary.meta.pages").alias("meta_pages"),
-        F.posexplode(F.when(usable & F.col(f"env.{CORRUPT_COLUMN}").isNull(), F.col("env.reviews"))
-                     .when(usable, _reviews_one_by_one(F.col("body")))).alias("position", "r"),
+        F.posexplode(reviews_of_parsed()).alias("position", "r"),
     )
 
 
@@ -182,9 +190,7 @@ def paged_scan(pages: DataFrame, load_id: str, max_pages: int) -> DataFrame:
         raise ValueError(f"max_pages must be an integer of at least 1, got {max_pages!r}")
     run = pages.where(F.col("load_id") == F.lit(load_id))
     good = good_pages(run).select(
-        "fetch_id", "load_id", "page", "fetched_at",
-        F.col("env.summary.meta.pages").alias("meta_pages"), F.col("env.reviews").alias("reviews"),
-    )
+        "fetch_id", "load_id", "page", "fetched_at", F.col("env.summary.meta.pages").alias("meta_pages"))
     total = good.groupBy("load_id").agg(F.max("meta_pages").alias("total"))
     latest = (
         good.where(F.col("page").between(1, int(max_pages)))
@@ -196,9 +202,7 @@ def paged_scan(pages: DataFrame, load_id: str, max_pages: int) -> DataFrame:
         .where(F.col("total").isNull() | (F.col("page") <= F.col("total")))
         .select(F.col("pick.fetch_id").alias("fetch_id"))
     )
-    picked = good.join(chosen, "fetch_id", "left_semi")
-    el = picked.select("page", F.posexplode("reviews").alias("position", "r"))
-    return el.select(
+    return review_elements(run).join(chosen, "fetch_id", "left_semi").select(
         "page", "position", F.col("r.url").alias("url"),
         F.col("r.merchant.identifier").alias("merchant_identifier"),
     )
