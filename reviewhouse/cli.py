@@ -31,6 +31,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--data", required=True, help="folder holding the landed and stored tables")
     parser.add_argument("--merchant", help="shop under study (default: the shop with most stored reviews)")
     parser.add_argument("--mode", choices=["merge", "replace", "append"], help="write mode for loading jobs")
+    parser.add_argument("--store", help="folder of a lasting store, for jobs that go on from the last run")
     parser.add_argument("--out", help="write the result here as Parquet instead of printing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
     return parser.parse_args(argv)
@@ -43,6 +44,8 @@ def job_kwargs(fn, args: argparse.Namespace) -> dict:
         kwargs["merchant_id"] = args.merchant
     if args.mode is not None and "mode" in params:
         kwargs["mode"] = args.mode
+    if args.store is not None and "store_dir" in params:
+        kwargs["store_dir"] = args.store
     return kwargs
 
 

@@ -24,7 +24,9 @@ from reviewhouse.operators.staging import merchant_of
 from reviewhouse.operators.staging import stage_ratings as _stage_ratings
 from reviewhouse.operators.staging import stage_reviews as _stage_reviews
 from reviewhouse.plans import ingest as ingest_plan
+from reviewhouse.plans import refetch as refetch_plan
 from reviewhouse.plans import replay as replay_plan
+from reviewhouse.plans import schedule as schedule_plan
 from reviewhouse.plans import transform as transform_plan
 from reviewhouse.sinks.store import new_run_dir
 from reviewhouse.sources import lookups, pages
@@ -423,6 +425,17 @@ def compact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_plan.compact_stored(spark, Tables(spark, data_dir))
 
 
+def scheduled_loads(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Applies each landed run on top of the last in one lasting store; returns every run's outcome and the table sizes after it."""
+    return schedule_plan.apply_scheduled_loads(spark, Tables(spark, data_dir), store_dir)[1]
+
+
+def refetch_missing_pages(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Asks the feed's recorded answers for missing pages until none is left to ask, and merges what comes back."""
+    tables = Tables(spark, data_dir)
+    return refetch_plan.refetch_missing_pages(spark, tables, refetch_plan.answers_in(tables.feed_answers), store_dir)[1]
+
+
 def replay_incoming_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applies every landed run to the stored tables in run order with its own mode."""
     return replay_plan.replay_incoming_loads(spark, Tables(spark, data_dir))

@@ -36,20 +36,22 @@ def load_row_counts(pages: DataFrame, lookups: DataFrame, runs: DataFrame) -> Da
     return out.select("load_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 
 
-def missing_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
-    """load_id, merchant_identifier, page for expected pages with no usable landed copy.
+def page_states(pages: DataFrame) -> DataFrame:
+    """load_id, page, good (some fetch is usable) and meta_pages (the greatest page total its usable fetches report)."""
+    good = F.col("verdict") == "ok"
+    return parse_pages(pages).groupBy("load_id", "page").agg(
+        F.max(good).alias("good"), F.max(F.when(good, F.col("env.summary.meta.pages"))).alias("meta_pages"))
+
+
+def due_pages(states: DataFrame, runs: DataFrame) -> DataFrame:
+    """load_id, merchant_identifier, page for expected pages that have no good one among ``states``.
 
     A run's expected pages are 1 to min(max_pages, total), where total is the
     largest page total its usable pages report, else its largest usable page
     number, else 1.  Runs count when they landed pages or stopped early.
     """
-    parsed = parse_pages(pages).select(
-        "load_id", "page", (F.col("verdict") == "ok").alias("good"),
-        F.col("env.summary.meta.pages").alias("meta_pages"),
-    )
-    good = parsed.groupBy("load_id", "page").agg(F.max("good").alias("good")).where("good")
-    per_run = parsed.groupBy("load_id").agg(
-        F.max(F.when(F.col("good"), F.col("meta_pages"))).alias("meta_total"),
+    per_run = states.groupBy("load_id").agg(
+        F.max("meta_pages").alias("meta_total"),
         F.max(F.when(F.col("good"), F.col("page"))).alias("max_good_page"),
         F.lit(True).alias("landed"),
     )
@@ -60,10 +62,15 @@ def missing_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
     last = F.least(F.col("max_pages"), total)
     pages_due = F.when(last >= 1, F.sequence(F.lit(1).cast("bigint"), last.cast("bigint")))
     expected = r.select("load_id", "merchant_identifier", F.explode(pages_due).alias("page"))
-    return expected.join(good.select("load_id", "page"), ["load_id", "page"], "left_anti").select(
+    return expected.join(states.where("good"), ["load_id", "page"], "left_anti").select(
         "load_id", "merchant_identifier", "page")
 
 
+def missing_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """load_id, merchant_identifier, page for expected pages with no usable landed copy (see :func:`due_pages`)."""
+    return due_pages(page_states(pages), runs)
+
+
 def _good_elements_cte() -> str:
     from reviewhouse.sources.pages import GOOD_ELEMENTS_CTE
 

@@ -34,11 +34,15 @@ def replay_runs(
     stored_reviews: DataFrame, stored_lines: DataFrame, runs: DataFrame,
     batch_reviews: DataFrame, batch_lines: DataFrame,
 ) -> tuple[DataFrame, DataFrame]:
-    """Final review and line tables after applying each landed run with its own mode."""
+    """Final review and line tables after applying each of ``runs`` with its own mode.
+
+    ``runs`` are those that landed pages; a replace run without a usable one
+    empties the tables.
+    """
     run_info = runs.select("load_id", "mode", F.struct("started_at", "load_id").alias("run_key"))
     landed = batch_reviews.join(run_info, "load_id")
     last_replace = (
-        landed.where(F.col("mode") == "replace").agg(F.max("run_key").alias("k")).first()["k"]
+        run_info.where(F.col("mode") == "replace").agg(F.max("run_key").alias("k")).first()["k"]
     )
     if last_replace is None:
         base_reviews, base_lines, later = stored_reviews, stored_lines, landed
@@ -78,8 +82,9 @@ def replay_incoming_loads(spark: SparkSession, tables: Tables) -> DataFrame:
     """Apply every landed run to the stored tables in run order; return the review table."""
     store = open_store(spark, tables, None, "replay")
     stage_landed(store, tables.review_pages, {"step": "staged"})
+    runs = tables.load_runs.join(tables.review_pages.select("load_id"), "load_id", "left_semi")
     reviews, lines = replay_runs(
-        store.read("bronze_reviews"), store.read("bronze_review_lines"), tables.load_runs,
+        store.read("bronze_reviews"), store.read("bronze_review_lines"), runs,
         store.read("staged_reviews"), store.read("staged_lines"),
     )
     store.commit({"bronze_reviews": reviews, "bronze_review_lines": lines}, {"step": "loaded"})

@@ -9,9 +9,10 @@ matching line table, and a job stopped between writing and committing leaves
 only unreferenced directories behind.
 
 The commit log is a folder of small JSON datasets written by Spark, one per
-commit and named by its sequence number.  Writing a commit fails if that
-number is taken, and the next number is tried instead, so two writers never
-overwrite each other's commit.  Every ``SNAPSHOT_EVERY`` commits a snapshot of
+commit and named by its sequence number.  A commit takes the number after the
+state it was built on.  If another writer has taken it, the commit is refused
+with :class:`StoreMoved`, as it would undo that writer's changes; the caller opens
+the store again and repeats its work.  Every ``SNAPSHOT_EVERY`` commits a snapshot of
 the whole state is written; a reader lists the commit files, reads the newest
 snapshot and only the commits after it.  The log is the only thing read on
 the driver.
@@ -59,6 +60,10 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/reviewhouse/{job}-{uuid.uuid4().hex[:12]}"
 
 
+class StoreMoved(RuntimeError):
+    """Another writer has changed the store since this one read it."""
+
+
 class TableStore:
     """Named tables whose current versions are given by the newest commit.
 
@@ -155,18 +160,18 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._state()[1][name])
 
-    def stage(self, name: str, df: DataFrame) -> str:
+    def stage(self, name: str, df: DataFrame, partition_by: str | None = None) -> str:
         """Write a frame to a new, not yet committed version folder and return its path."""
         path = f"{self.root}/{name}/v{self.seq + 1:06d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
         return path
 
     def commit_paths(self, written: dict[str, str], meta: dict | None = None) -> int:
         """Make staged versions current together, in one commit record.
 
-        A commit folder is never overwritten: when the next number is taken
-        (by another writer, or by a write that failed half-way) the following
-        number is tried.
+        A commit folder is never overwritten: the number of a write that failed
+        half-way is passed over, and that of another writer's commit raises
+        :class:`StoreMoved`.
         """
         seq = self.seq
         for _ in range(100):
@@ -180,6 +185,8 @@ class TableStore:
             except AnalysisException as e:
                 if "PATH_ALREADY_EXISTS" not in str(e) and "already exists" not in str(e):
                     raise
+                if seq in self._log_folders()[0]:
+                    raise StoreMoved(f"commit {seq} under {self._log_path()} belongs to another writer") from e
         else:
             raise RuntimeError(f"no free commit number after {seq} under {self._log_path()}")
         _, current, metas = self._state()

@@ -1,7 +1,7 @@
 """The review feed as a Spark Python Data Source (format ``review_feed``).
 
-The driver fetches page 1 to learn the feed's page total
-(``summary.meta.pages``) and plans pages 1 to ``min(max_pages, total)``;
+The driver fetches pages until one tells the feed's page total
+(``summary.meta.pages``), usually page 1, and plans pages 1 to ``min(max_pages, total)``;
 executors fetch the remaining pages, ``pages_per_partition`` at a time, so
 the partition count bounds the concurrency against the service.  Every fetch
 becomes one row in the landed-page form (fetch_id, load_id,
@@ -45,11 +45,11 @@ def page_total(body: str | None) -> int | None:
 
 
 class PageRange(InputPartition):
-    def __init__(self, first: int, last: int, prefetched: tuple | None = None):
+    def __init__(self, first: int, last: int, answers: dict[int, tuple]):
         super().__init__((first, last))
         self.first = first
         self.last = last
-        self.prefetched = prefetched
+        self.answers = answers
 
 
 class ReviewFeedReader(DataSourceReader):
@@ -78,27 +78,22 @@ class ReviewFeedReader(DataSourceReader):
         return status, body, _dt.datetime.now(_dt.timezone.utc)
 
     def partitions(self):
-        first = self._fetch(1)
-        total = page_total(first[1]) if first[0] == 200 else None
-        asked = 1
-        while total is None and asked < self.max_pages:  # any page may lack the total
-            asked += 1
-            status, body, _ = self._fetch(asked)
-            total = page_total(body) if status == 200 else None
-        last = self.max_pages if total is None else min(self.max_pages, total)
-        last = max(last, 1)
+        answers, total = {}, None
+        while total is None and len(answers) < self.max_pages:  # any page may lack the total
+            page = len(answers) + 1
+            answers[page] = self._fetch(page)
+            total = page_total(answers[page][1]) if answers[page][0] == 200 else None
+        last = max(1, self.max_pages if total is None else min(self.max_pages, total))
         ranges = []
         for start in range(1, last + 1, self.per_partition):
             end = min(start + self.per_partition - 1, last)
-            ranges.append(PageRange(start, end, first if start == 1 else None))
+            # Pages already asked for go along, so no page is asked for twice.
+            ranges.append(PageRange(start, end, {p: a for p, a in answers.items() if start <= p <= end}))
         return ranges
 
     def read(self, partition: PageRange):
         for page in range(partition.first, partition.last + 1):
-            if page == 1 and partition.prefetched is not None:
-                status, body, fetched_at = partition.prefetched
-            else:
-                status, body, fetched_at = self._fetch(page)
+            status, body, fetched_at = partition.answers.get(page) or self._fetch(page)
             yield (fetch_id_of(self.load_id, page), self.load_id, self.merchant_id, page,
                    fetched_at, status, body)
 
