@@ -349,37 +349,40 @@ def _stored_paths(t: Tables) -> dict[str, str]:
     return {n: t.path(n) for n in ("bronze_reviews", "bronze_review_lines", "bronze_product_ratings")}
 
 
-def _layers(spark, data_dir, merchant_id):
-    t = Tables(spark, data_dir)
-    m = _shop(spark, data_dir, merchant_id)
-    return transform_plan.transform_models(spark, _stored_paths(t), m, new_run_dir(spark, "warehouse"))
+def _built_layers(spark, data_dir, merchant_id):
+    paths, m = _stored_paths(Tables(spark, data_dir)), _shop(spark, data_dir, merchant_id)
+    return transform_plan.build_layers(spark, paths, m, new_run_dir(spark, "layers"))
+
+
+def _published_layers(spark, data_dir, merchant_id, prefix):
+    return transform_plan.publish(spark, _built_layers(spark, data_dir, merchant_id), new_run_dir(spark, "warehouse"), prefix)
 
 
 def check_report(spark: SparkSession, data_dir: str, merchant_id: str | None = None,
                  as_of: _dt.date | None = None) -> DataFrame:
-    """All 32 checks over the published layers, with severity and status."""
-    report, _ = transform_plan.run_checks(_layers(spark, data_dir, merchant_id), as_of)
+    """All 32 checks over the three layers, with severity and status; the catalog is left alone."""
+    report, _ = transform_plan.run_checks(_built_layers(spark, data_dir, merchant_id), as_of)
     return report
 
 
 def run_checks(spark: SparkSession, data_dir: str, merchant_id: str | None = None,
                as_of: _dt.date | None = None) -> DataFrame:
     """The check suite after building the layers; the same rows as the check report."""
-    report, _ = transform_plan.run_checks(_layers(spark, data_dir, merchant_id), as_of)
+    report, _ = transform_plan.run_checks(_built_layers(spark, data_dir, merchant_id), as_of)
     return report.select("check_name", "table_name", "severity", "failures", "status")
 
 
 # -- layers and loads -----------------------------------------------------------------
 
-def transform_models(spark: SparkSession, data_dir: str, merchant_id: str | None = None) -> DataFrame:
+def transform_models(spark: SparkSession, data_dir: str, merchant_id: str | None = None, prefix: str = "") -> DataFrame:
     """Builds and publishes the cleaned and summary layers; returns the stored summary."""
-    layers = _layers(spark, data_dir, merchant_id)
+    layers = _published_layers(spark, data_dir, merchant_id, prefix)
     return layers["gold.product_summary"]
 
 
-def publish_layers(spark: SparkSession, data_dir: str, merchant_id: str | None = None) -> DataFrame:
+def publish_layers(spark: SparkSession, data_dir: str, merchant_id: str | None = None, prefix: str = "") -> DataFrame:
     """Publishes the three layers as tables and views and reports each one's row count."""
-    return transform_plan.publish_report(_layers(spark, data_dir, merchant_id))
+    return transform_plan.publish_report(_published_layers(spark, data_dir, merchant_id, prefix))
 
 
 def ingest_bronze(spark: SparkSession, data_dir: str, mode: str = "merge") -> DataFrame:

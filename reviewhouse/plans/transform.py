@@ -1,10 +1,15 @@
-"""Build and publish the cleaned and summary layers, run the checks, report.
-
-Layers live in three catalog namespaces.  Tables are external Parquet tables
-(``bronze.*`` over the stored files, ``gold.product_summary`` written once per
-build).  Views are session views named ``<layer>_<name>`` because a Spark view
-defined by a DataFrame can only be a temporary view; the leaderboard and top
-products views read the stored summary table, so the summary is computed once.
+"""Build the cleaned and summary layers, run the checks, publish, report.
+
+Building writes the product summary once and touches no catalog; checks run on
+what was built.  Publishing registers the layers in three catalog namespaces.
+Tables are external Parquet tables (``bronze.*`` over the stored files,
+``gold.product_summary`` over the written summary).  Views are session views named
+``<layer>_<name>`` because a Spark view defined by a DataFrame can only be a
+temporary view.
+
+A published table carries a property that names this library.  Publishing again
+replaces only tables with that property, and a ``prefix`` for the namespaces keeps
+several shops side by side.
 """
 
 from __future__ import annotations
@@ -25,6 +30,7 @@ from reviewhouse.operators.summary import product_summary
 from reviewhouse.schemas import SUMMARY_COLUMNS
 
 LAYERS = ("bronze", "silver", "gold")
+OWNER_PROPERTY = "reviewhouse.published"
 
 # Published name -> (layer, name, kind).
 PUBLISHED = (
@@ -49,58 +55,73 @@ BRONZE_SOURCES = {
 class Layers:
     frames: dict[str, DataFrame]
     kinds: dict[str, str]
+    paths: dict[str, str]
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.frames[name]
 
 
-def _register_table(spark: SparkSession, qualified: str, path: str) -> DataFrame:
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.catalog.createTable(qualified, path=path, source="parquet")
-    return spark.table(qualified)
-
-
 def view_name(layer: str, name: str) -> str:
     return f"{layer}_{name}"
 
 
-def transform_models(
-    spark: SparkSession, stored_paths: dict[str, str], merchant_id: str, warehouse: str
-) -> Layers:
-    """Publish bronze tables, silver views, the gold summary table and the gold views.
+def build_layers(spark: SparkSession, stored_paths: dict[str, str], merchant_id: str, folder: str) -> Layers:
+    """The cleaned layer and the summary layer of one shop over its stored tables.
 
     ``stored_paths`` maps ``bronze_reviews``, ``bronze_review_lines`` and
-    ``bronze_product_ratings`` to Parquet folders; ``warehouse`` is a folder
-    for the namespaces and the summary table.
+    ``bronze_product_ratings`` to Parquet folders; the summary is written to a
+    new folder below ``folder``.
     """
-    for layer in LAYERS:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{warehouse}/{layer}'")
-    frames: dict[str, DataFrame] = {}
-    for name, source in BRONZE_SOURCES.items():
-        frames[f"bronze.{name}"] = _register_table(spark, f"bronze.{name}", stored_paths[source])
-
-    silver_reviews = stage_reviews(frames["bronze.reviews"], merchant_id)
-    silver_ratings = stage_ratings(frames["bronze.product_ratings"], merchant_id)
-    silver_reviews.createOrReplaceTempView(view_name("silver", "reviews"))
-    silver_ratings.createOrReplaceTempView(view_name("silver", "product_ratings"))
-    frames["silver.reviews"] = spark.table(view_name("silver", "reviews"))
-    frames["silver.product_ratings"] = spark.table(view_name("silver", "product_ratings"))
-
+    frames = {f"bronze.{name}": spark.read.parquet(stored_paths[source]) for name, source in BRONZE_SOURCES.items()}
+    frames["silver.reviews"] = stage_reviews(frames["bronze.reviews"], merchant_id)
+    frames["silver.product_ratings"] = stage_ratings(frames["bronze.product_ratings"], merchant_id)
     summary = product_summary(
         frames["bronze.reviews__products"], frames["bronze.reviews"], frames["bronze.product_ratings"],
         merchant_id, ordered=False,
     )
-    summary_path = f"{warehouse}/gold/product_summary-{uuid.uuid4().hex[:8]}"
+    summary_path = f"{folder}/product_summary-{uuid.uuid4().hex[:8]}"
     summary.write.mode("errorifexists").parquet(summary_path)
-    stored_summary = _register_table(spark, "gold.product_summary", summary_path)
+    stored_summary = spark.read.parquet(summary_path)
     frames["gold.product_summary"] = stored_summary.select(*SUMMARY_COLUMNS)
+    frames["gold.product_ratings_summary"] = rating_leaderboard(stored_summary)
+    frames["gold.top_products_by_reviews"] = top_products(stored_summary)
+    paths = {f"bronze.{name}": stored_paths[source] for name, source in BRONZE_SOURCES.items()}
+    return Layers(frames, {f"{layer}.{name}": kind for layer, name, kind in PUBLISHED}, paths | {"gold.product_summary": summary_path})
+
+
+def _is_own(spark: SparkSession, table: str) -> bool:
+    return any(r["key"] == OWNER_PROPERTY for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
+
+
+def publish(spark: SparkSession, layers: Layers, warehouse: str, prefix: str = "") -> Layers:
+    """Register built layers as tables and views and return them as published.
+
+    Raises ``ValueError``, before anything is changed, if a table of one of the
+    names exists that wasn't published by this function.  New namespaces lie
+    below ``warehouse``.
+    """
+    foreign = [t for t in (f"{prefix}{name}" for name in layers.paths) if spark.catalog.tableExists(t) and not _is_own(spark, t)]
+    if foreign:
+        raise ValueError(f"won't replace tables of other origin: {', '.join(foreign)}; publish under another prefix")
+    for layer in LAYERS:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer} LOCATION '{warehouse}/{prefix}{layer}'")
+    frames = {}
+    for name, path in layers.paths.items():
+        # The tables are external, so dropping one leaves its files alone.
+        spark.sql(f"DROP TABLE IF EXISTS {prefix}{name}")
+        spark.sql(f"CREATE TABLE {prefix}{name} USING parquet LOCATION '{path}' TBLPROPERTIES ('{OWNER_PROPERTY}' = 'true')")
+        frames[name] = spark.table(f"{prefix}{name}")
+    for layer, name, kind in PUBLISHED:
+        if kind == "view":
+            view = view_name(f"{prefix}{layer}", name)
+            layers[f"{layer}.{name}"].createOrReplaceTempView(view)
+            frames[f"{layer}.{name}"] = spark.table(view)
+    return Layers(frames, layers.kinds, layers.paths)
+
 
-    rating_leaderboard(stored_summary).createOrReplaceTempView(view_name("gold", "product_ratings_summary"))
-    top_products(stored_summary).createOrReplaceTempView(view_name("gold", "top_products_by_reviews"))
-    frames["gold.product_ratings_summary"] = spark.table(view_name("gold", "product_ratings_summary"))
-    frames["gold.top_products_by_reviews"] = spark.table(view_name("gold", "top_products_by_reviews"))
-    kinds = {f"{layer}.{name}": kind for layer, name, kind in PUBLISHED}
-    return Layers(frames, kinds)
+def transform_models(spark: SparkSession, stored_paths: dict[str, str], merchant_id: str, warehouse: str, prefix: str = "") -> Layers:
+    """Build the layers of one shop and publish them."""
+    return publish(spark, build_layers(spark, stored_paths, merchant_id, f"{warehouse}/built"), warehouse, prefix)
 
 
 def publish_report(layers: Layers) -> DataFrame:
@@ -143,7 +164,7 @@ class RefreshResult:
 
 def full_refresh(
     spark: SparkSession, tables, merchant_id: str, mode: str = "merge",
-    as_of: _dt.date | None = None, include_ratings: bool = True,
+    as_of: _dt.date | None = None, include_ratings: bool = True, prefix: str = "",
 ) -> RefreshResult:
     """Ingest, transform, check; the top-5 report only when no error check failed.
 
@@ -153,7 +174,7 @@ def full_refresh(
 
     ingested = ingest_bronze(spark, tables, mode=mode, include_ratings=include_ratings)
     warehouse = f"{ingested.store.root}/warehouse"
-    layers = transform_models(spark, ingested.store.paths(), merchant_id, warehouse)
+    layers = transform_models(spark, ingested.store.paths(), merchant_id, warehouse, prefix)
     report, outcome = run_checks(layers, as_of)
     top = top_products_report(layers["gold.product_summary"])
     if outcome == "fail":
