@@ -23,8 +23,10 @@ from reviewhouse.operators.loads import review_table
 from reviewhouse.operators.staging import merchant_of
 from reviewhouse.operators.staging import stage_ratings as _stage_ratings
 from reviewhouse.operators.staging import stage_reviews as _stage_reviews
+from reviewhouse.plans import changes as changes_plan
 from reviewhouse.plans import ingest as ingest_plan
 from reviewhouse.plans import refetch as refetch_plan
+from reviewhouse.plans import repair as repair_plan
 from reviewhouse.plans import replay as replay_plan
 from reviewhouse.plans import schedule as schedule_plan
 from reviewhouse.plans import transform as transform_plan
@@ -439,6 +441,17 @@ def refetch_missing_pages(spark: SparkSession, data_dir: str, store_dir: str | N
     return refetch_plan.refetch_missing_pages(spark, tables, refetch_plan.answers_in(tables.feed_answers), store_dir)[1]
 
 
+def summary_changes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Loads the landed data and lists the products of all shops whose summary changed, with counts and ratings before and after."""
+    return changes_plan.load_and_list_changes(spark, Tables(spark, data_dir), store_dir)[1]
+
+
+def repair_store(spark: SparkSession, data_dir: str, merchant_id: str | None = None, as_of: _dt.date | None = None,
+                 store_dir: str | None = None) -> DataFrame:
+    """Sets aside, with a reason, every stored row that an error check would refuse, and stores the rest."""
+    return repair_plan.repair_store(spark, Tables(spark, data_dir), _shop(spark, data_dir, merchant_id), as_of, store_dir)[1]
+
+
 def replay_incoming_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applies every landed run to the stored tables in run order with its own mode."""
     return replay_plan.replay_incoming_loads(spark, Tables(spark, data_dir))
