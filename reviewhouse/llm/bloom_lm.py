@@ -5,9 +5,11 @@ holds it once for each level up to its own.  Scoring probes the levels of a pair
 in turn until one is missing, which gives its count to within a factor of two.
 Pairs are smoothed with exact counts of single tokens.
 
-The corpus is counted in segments of the keys' range.  A model that would not
-fit the size set for broadcasts is cut into shards by the predicted word: each
-shard adds up its own words' part of every text's score.
+The corpus is counted in segments of the words' hash range; a pair lies in the
+segment of its second word.  A segment has one filter, whatever else the model
+holds.  A model that would not fit the size set for broadcasts is dealt out in
+shards of whole segments, and each shard adds up its own words' part of every
+text's score.  So scores don't depend on the number of shards.
 """
 
 from __future__ import annotations
@@ -23,10 +25,11 @@ from pyspark.sql import functions as F
 
 from reviewhouse.llm.shared import mix64, saved, split_words, text_slices
 
-BITS_A_LEVEL = 12
-PROBES = 5
-# The low bits of a key come from the last word alone, so that shards can be cut by word.
-WORD_BITS = np.uint64((1 << 12) - 1)
+BITS_A_LEVEL = 16
+PROBES = 6
+# The high bits of a pair's key are those of its last word, so both lie in one segment.
+SEGMENT_BITS = 20
+WORD_BITS = np.uint64((1 << SEGMENT_BITS) - 1 << 64 - SEGMENT_BITS)
 START, END = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 BASE_WEIGHT = 0.1
 
@@ -88,13 +91,14 @@ def _unpacked(once: pa.ChunkedArray, more: pa.ChunkedArray, counts: pa.ChunkedAr
 PACKED = ("words_once", "words", "word_counts", "pairs_once", "pairs", "pair_counts")
 
 
-def count_corpus(texts: DataFrame, segment_bytes: int = 16 << 20) -> DataFrame:
-    """Counts of all tokens and pairs, packed into one row for each segment of the keys' range.
+def count_corpus(texts: DataFrame, segment_bytes: int = 16 << 20) -> tuple[DataFrame, int]:
+    """Counts of all tokens and pairs and the pairs' filter, in one row for each segment of the words' range.
 
-    There are as many segments, a power of two, as the corpus has ``segment_bytes``.
+    There are as many segments, a power of two, as the corpus has ``segment_bytes``;
+    the second result is that power.  Segments without words have no row.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = max(1, int(np.ceil(np.log2(max(size / segment_bytes, 2)))))
+    bits = min(SEGMENT_BITS, int(np.ceil(np.log2(max(size / segment_bytes, 2)))))
     shift = np.uint64(64 - bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,17 +107,19 @@ def count_corpus(texts: DataFrame, segment_bytes: int = 16 << 20) -> DataFrame:
             grams = [_summed(word), _summed(pair_keys(before, word))]
             cuts = [np.searchsorted(k >> shift, np.arange((1 << bits) + 1)) for k, _ in grams]
             rows = [[i, *(x for (k, n), c in zip(grams, cuts) for x in _packed(k[c[i]:c[i + 1]], n[c[i]:c[i + 1]]))]
-                    for i in range(1 << bits)]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["segment", *PACKED])
+                    for i in range(1 << bits) if cuts[0][i] < cuts[0][i + 1]]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["segment", *PACKED])
 
     def merge(table: pa.Table) -> pa.Table:
         words, pairs = (_summed(*_unpacked(*(table[c] for c in columns))) for columns in (PACKED[:3], PACKED[3:]))
-        levels = np.floor(np.log2(pairs[1])).astype(np.int64) + 1
-        row = [table["segment"][0].as_py(), *_packed(*words), *_packed(*pairs), len(words[0]), int(words[1].sum()), int(levels.sum())]
-        return pa.table([[x] for x in row], ["segment", *PACKED, "n_words", "n_tokens", "n_levels"])
+        row = [table["segment"][0].as_py(), words[0].tobytes(), words[1].tobytes(), build_filter(*pairs), len(words[0]), int(words[1].sum())]
+        return pa.table([[x] for x in row], ["segment", "words", "counts", "filter", "n_words", "n_tokens"])
 
     packed = "segment long, " + ", ".join(f"{c} binary" for c in PACKED)
-    return texts.mapInArrow(count, packed).groupBy("segment").applyInArrow(merge, packed + ", n_words long, n_tokens long, n_levels long")
+    segments = texts.mapInArrow(count, packed).groupBy("segment").applyInArrow(
+        merge, "segment long, words binary, counts binary, filter binary, n_words long, n_tokens long")
+    return segments, bits
 
 
 def _bit(keys: np.ndarray, level: int, probe: int, size: np.ndarray) -> np.ndarray:
@@ -138,6 +144,7 @@ class Shard:
 
     number: int
     shards: int
+    bits: int
     words: np.ndarray
     counts: np.ndarray
     filters: np.ndarray
@@ -150,7 +157,7 @@ class Shard:
     def _pair_counts(self, keys: np.ndarray) -> np.ndarray:
         if not len(keys):
             return np.zeros(0)
-        segment = (keys >> np.uint64(64 - int(np.log2(len(self.starts) - 1)))).astype(np.int64)
+        segment = (keys >> np.uint64(64 - self.bits)).astype(np.int64)
         start = self.starts[segment]
         size = ((self.starts[segment + 1] - start) * 8).astype(np.uint64)
         count, asked, level = np.zeros(len(keys)), np.arange(len(keys)), 0
@@ -166,7 +173,7 @@ class Shard:
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """This shard's part of each text's counts and log10 probabilities."""
         row, before, word = tokens(texts)
-        own = (word & WORD_BITS) % np.uint64(self.shards) == self.number
+        own = (word >> np.uint64(64 - self.bits)) % np.uint64(self.shards) == self.number
         row, before, word = row[own], before[own], word[own]
         at = np.minimum(np.searchsorted(self.words, word), max(len(self.words) - 1, 0))
         seen = np.where(self.words[at] == word, self.counts[at], 0).astype(float) if len(self.words) else np.zeros(len(word))
@@ -186,25 +193,28 @@ class Shard:
                 "score": summed(model - context) - start}
 
 
-def load_shard(counts: DataFrame, number: int, shards: int, totals: tuple[int, int], n_texts: int, strength: float) -> Shard:
-    """Gather one shard of the model on the driver; its size is bounded by the number of shards."""
-    kind_of_count = np.uint32 if totals[0] < 1 << 32 else np.uint64
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                one = pa.Table.from_batches([batch.slice(i, 1)])
-                (words, seen), (pairs, paired) = (_summed(*_unpacked(*(one[c] for c in columns))) for columns in (PACKED[:3], PACKED[3:]))
-                own, own_pairs = ((k & WORD_BITS) % np.uint64(shards) == number for k in (words, pairs))
-                row = [one["segment"][0].as_py(), words[own].tobytes(), seen[own].astype(kind_of_count).tobytes(), build_filter(pairs[own_pairs], paired[own_pairs])]
-                yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], ["segment", "words", "counts", "filter"])
-
-    built = counts.select("segment", *PACKED).mapInArrow(build, "segment long, words binary, counts binary, filter binary").toArrow()
-    built = built.sort_by("segment")
-    sizes = pc.binary_length(built["filter"]).to_numpy()
-    words, seen, filters = (np.frombuffer(b"".join(built[c].to_pylist()), kind)
-                            for c, kind in (("words", np.uint64), ("counts", kind_of_count), ("filter", np.uint8)))
-    return Shard(number, shards, words, seen, filters, np.append(0, np.cumsum(sizes)), *totals, n_texts, strength)
+def load_shard(segments: DataFrame, bits: int, number: int, shards: int, totals: tuple[int, int], n_texts: int, strength: float,
+               part_bytes: int = 32 << 20) -> Shard:
+    """Gather one shard of the model on the driver, in parts; its size is bounded by the number of shards."""
+    own = segments.where(F.col("segment") % shards == number)
+    sizes = {r[0]: r[1:] for r in own.select("segment", "n_words", F.length("filter")).orderBy("segment").collect()}
+    n_words, n_bytes = (np.zeros((1 << bits) + 1, np.int64) for _ in range(2))
+    for segment, (n, filter_bytes) in sizes.items():
+        n_words[segment + 1], n_bytes[segment + 1] = n, filter_bytes
+    first, starts = np.cumsum(n_words), np.cumsum(n_bytes)
+    # Filled part by part, so that the driver holds the model only once.
+    words, filters = np.empty(first[-1], np.uint64), np.empty(starts[-1], np.uint8)
+    counts = np.empty(first[-1], np.uint32 if totals[0] < 1 << 32 else np.uint64)
+    parts: dict[int, list[int]] = {}
+    for segment in sizes:
+        parts.setdefault(int(16 * first[segment] + starts[segment]) // part_bytes, []).append(segment)
+    for part in parts.values():
+        for batch in own.where(F.col("segment").between(part[0], part[-1])).select("segment", "words", "counts", "filter").toArrow().to_batches():
+            for segment, *held in zip(*batch.columns):
+                i = segment.as_py()
+                w, n, f = (np.frombuffer(x.as_buffer(), kind) for x, kind in zip(held, (np.uint64, np.int64, np.uint8)))
+                words[first[i]:first[i + 1]], counts[first[i]:first[i + 1]], filters[starts[i]:starts[i + 1]] = w, n, f
+    return Shard(number, shards, bits, words, counts, filters, starts, *totals, n_texts, strength)
 
 
 def score_texts(docs: DataFrame, corpus: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -220,19 +230,20 @@ def score_texts(docs: DataFrame, corpus: DataFrame, id_col: str = "doc_id", text
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
     corpus = corpus.select(F.coalesce(text_col, F.lit("")).alias("text"))
-    counts = saved(count_corpus(corpus), "gram-counts")
-    kinds, train_tokens, levels = (x or 0 for x in counts.agg(F.sum("n_words"), F.sum("n_tokens"), F.sum("n_levels")).first())
-    shards = max(1, -(-(16 * kinds + levels * BITS_A_LEVEL // 8) // max_model_bytes))
+    segments, bits = count_corpus(corpus)
+    segments = saved(segments, "gram-counts")
+    kinds, train_tokens, filter_bytes = (x or 0 for x in segments.agg(F.sum("n_words"), F.sum("n_tokens"), F.sum(F.length("filter"))).first())
+    shards = max(1, -(-(12 * kinds + filter_bytes) // max_model_bytes))
     n_texts = corpus.count()
     id_type = docs.schema["doc_id"].dataType.simpleString()
     numbers = ("n_tokens", "n_known", "base_score", "score")
     parts = []
     for number in range(shards):
         shard = docs.sparkSession.sparkContext.broadcast(
-            load_shard(counts, number, shards, (train_tokens, kinds), n_texts, strength))
+            load_shard(segments, bits, number, shards, (train_tokens, kinds), n_texts, strength))
 
         def run(batches: Iterator[pa.RecordBatch], shard=shard) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches, max_bytes=2 << 20):
+            for batch in text_slices(batches, max_bytes=1 << 20):
                 scores = shard.value.score(batch.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), batch.column("text_hash"), *(pa.array(scores[c], pa.float64()) for c in numbers)],

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
+from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -86,10 +89,33 @@ def test_language_model_prefers_seen_word_order(spark, docs, nothing):
     cut = {r["doc_id"]: r for r in bloom_lm.score_texts(docs, docs, strength=5.0, max_model_bytes=3000).collect()}
     for i, r in scores.items():
         assert cut[i]["n_known"] == r["n_known"] and cut[i]["base_score"] == pytest.approx(r["base_score"])
-        assert cut[i]["score"] == pytest.approx(r["score"], rel=0.05, abs=2)  # other filters, other false hits
+        assert cut[i]["score"] == pytest.approx(r["score"])
     assert {r["n_known"] for r in bloom_lm.score_texts(docs, nothing).collect()} == {0}
 
 
+def test_base_scores_are_those_of_plain_counts(spark, docs):
+    texts = {r["doc_id"]: [*(w.lower() for w in (r["text"] or "").split()), None] for r in docs.collect()}
+    learnt = {i: t for i, t in texts.items() if i % 3}
+    count = Counter(w for t in learnt.values() for w in t)
+    total = count.total()
+    scores = bloom_lm.score_texts(docs, docs.where("doc_id % 3 > 0")).collect()
+    assert len(scores) == len(texts)
+    for r in scores:
+        words = texts[r["doc_id"]]
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(words), sum(w in count for w in words), total)
+        assert r["base_score"] == pytest.approx(sum(math.log10((count[w] + 0.1) / (total + 0.1 * (len(count) + 1))) for w in words))
+
+
+def test_pair_counts_are_known_to_a_factor_of_two():
+    keys = np.unique(np.random.default_rng(1).integers(0, 1 << 63, 20_000).astype(np.uint64) * np.uint64(2))
+    counts = np.arange(len(keys)) % 40 + 1
+    held = np.frombuffer(bloom_lm.build_filter(keys, counts), np.uint8)
+    shard = bloom_lm.Shard(0, 1, 0, keys, counts, held, np.array([0, len(held)]), 1, 1, 1, 1.0)
+    found = shard._pair_counts(keys >> np.uint64(1) << np.uint64(1))
+    assert (np.abs(np.log2(found / counts)) < 1).mean() > 0.99
+    assert (shard._pair_counts(keys + np.uint64(1)) > 0).mean() < 0.005
+
+
 def test_toxic_stems_are_found_in_new_forms(spark):
     rows = []
     for i in range(400):  # "grumpf" and "zwack" are made up for the test and stand for insults
