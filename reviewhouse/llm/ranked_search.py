@@ -125,7 +125,7 @@ class Treap:
 BLOCK = "ids array<{id}>, terms array<string>, documents array<int>, masks array<binary>, greatest array<binary>"
 
 
-def build_index(docs: DataFrame, n_docs: int, n_terms: int, block_bytes: int = 6 << 20) -> DataFrame:
+def build_index(docs: DataFrame, n_docs: int, n_terms: int, block_bytes: int = 4 << 20) -> DataFrame:
     """One row for each block of about ``block_bytes`` of text; ``docs`` has ``doc_id`` and ``text``.
 
     A block lists its documents by length, so that ranges hold documents alike,
