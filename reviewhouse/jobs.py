@@ -17,7 +17,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewhouse.operators import drift, labels, learned, quality, reports, runs, skus, summary, trends, versions
+from reviewhouse.operators import baskets, drift, labels, learned, quality, reports, runs, skus, summary, trends, versions
 from reviewhouse.operators.lineage import lineage_ids as _lineage_ids
 from reviewhouse.operators.loads import review_table
 from reviewhouse.operators.staging import merchant_of
@@ -119,6 +119,18 @@ def incoming_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.incoming_change_set(latest, t.bronze_reviews)
 
 
+def review_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each review, stored or landed, with the period it was current and its rating change."""
+    t = Tables(spark, data_dir)
+    return versions.review_history(pages.flatten_reviews(t.review_pages, keep=("load_id",)), t.bronze_reviews)
+
+
+def co_reviewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that customers review together, and how much more often than chance."""
+    t = Tables(spark, data_dir)
+    return baskets.reviewed_together(t.bronze_reviews, t.bronze_review_lines)
+
+
 def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored review rows a merge would replace by a copy carrying another service id."""
     t = Tables(spark, data_dir)
@@ -441,6 +453,12 @@ def refetch_missing_pages(spark: SparkSession, data_dir: str, store_dir: str | N
     return refetch_plan.refetch_missing_pages(spark, tables, refetch_plan.answers_in(tables.feed_answers), store_dir)[1]
 
 
+def refetch_pending_ratings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Asks the rating service's recorded answers for SKUs without a catalog record, and merges what is found."""
+    tables = Tables(spark, data_dir)
+    return refetch_plan.refetch_pending_ratings(spark, tables, refetch_plan.ratings_in(tables.rating_answers), store_dir)[1]
+
+
 def summary_changes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Loads the landed data and lists the products of all shops whose summary changed, with counts and ratings before and after."""
     return changes_plan.load_and_list_changes(spark, Tables(spark, data_dir), store_dir)[1]

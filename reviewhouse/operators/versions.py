@@ -9,7 +9,7 @@ fetches never gathers in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -43,6 +43,26 @@ def latest_review_versions(flat: DataFrame) -> DataFrame:
     )
 
 
+def review_history(landed: DataFrame, stored_reviews: DataFrame) -> DataFrame:
+    """Every version of each review with the period it was current and how its rating changed.
+
+    ``landed`` holds flattened landed reviews with ``load_id``.  Copies with one
+    url and update time are one version; one without a time is the oldest.
+    Returns ``url``, ``version`` (from 1), ``valid_from``, ``valid_to``,
+    ``service_rating`` (by the copy of the greatest load id), ``rating_change`` and
+    ``copies``.  Copies are counted before versions are put in order, so the
+    window only sees one row per version.
+    """
+    columns = ("url", "last_updated_date", F.col("service__rating__rating").alias("rating"))
+    copies = landed.select(*columns, "load_id").unionByName(stored_reviews.select(*columns, F.col("_load_id").alias("load_id")))
+    versions = copies.where(F.col("url").isNotNull()).groupBy("url", F.col("last_updated_date").alias("valid_from")).agg(
+        F.max(F.struct("load_id", "rating"))["rating"].alias("service_rating"), F.count("*").alias("copies"))
+    by_age = Window.partitionBy("url").orderBy(F.asc_nulls_first("valid_from"))
+    return versions.select(
+        "url", F.row_number().over(by_age).cast("bigint").alias("version"), "valid_from", F.lead("valid_from").over(by_age).alias("valid_to"),
+        "service_rating", (F.col("service_rating") - F.lag("service_rating").over(by_age)).alias("rating_change"), "copies")
+
+
 def incoming_change_set(latest: DataFrame, stored_reviews: DataFrame) -> DataFrame:
     """Classify each incoming url as insert, update or unchanged against the stored table.
 
@@ -213,3 +233,29 @@ line_counts AS (
 SELECT p.url, p.last_updated_date, p.versions, coalesce(c.n, 0) AS line_count, p._row_id
 FROM picked AS p LEFT JOIN line_counts AS c ON c._parent_id = p._row_id
 """
+
+def _history_sql() -> str:
+    from reviewhouse.sources.pages import GOOD_ELEMENTS_CTE, _ts_sql
+
+    return f"""
+WITH {GOOD_ELEMENTS_CTE},
+copies AS (
+    SELECT url, last_updated_date AS t, service__rating__rating AS rating, _load_id AS load_id FROM bronze_reviews
+    UNION ALL
+    SELECT e->>'$.url', {_ts_sql("e->>'$.last_updated_date'")}, TRY_CAST(e->>'$.service.rating.rating' AS BIGINT), load_id FROM elements
+),
+versions AS (
+    SELECT url, t, count(*) AS copies FROM copies WHERE url IS NOT NULL GROUP BY url, t
+),
+rated AS (
+    SELECT DISTINCT ON (url, t) url, t, rating FROM copies WHERE url IS NOT NULL
+    ORDER BY url, t, load_id DESC, rating DESC NULLS LAST
+)
+SELECT v.url, row_number() OVER w AS version, v.t AS valid_from, lead(v.t) OVER w AS valid_to, r.rating AS service_rating,
+       r.rating - lag(r.rating) OVER w AS rating_change, v.copies
+FROM versions AS v JOIN rated AS r ON r.url = v.url AND r.t IS NOT DISTINCT FROM v.t
+WINDOW w AS (PARTITION BY v.url ORDER BY v.t NULLS FIRST)
+"""
+
+
+REVIEW_HISTORY_SQL = _history_sql()

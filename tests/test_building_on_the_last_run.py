@@ -8,7 +8,8 @@ import json
 import pytest
 
 from reviewhouse import jobs
-from reviewhouse.plans.refetch import refetch_missing_pages
+from reviewhouse.operators.baskets import reviewed_together
+from reviewhouse.plans.refetch import refetch_missing_pages, refetch_pending_ratings
 from reviewhouse.plans.replay import replay_incoming_loads
 from reviewhouse.plans.schedule import apply_scheduled_loads
 from reviewhouse.schemas import STORED_SCHEMAS
@@ -121,3 +122,35 @@ def test_the_greatest_answer_id_counts(spark, tmp_path):
     rows = [(1, "1", "shop", 1, 200, body("n")), (3, "1", "shop", 1, 503, None), (2, "1", "shop", 1, 200, body("n"))]
     spark.createDataFrame(rows, "answer_id long, load_id string, merchant_identifier string, page long, http_status int, body string").write.parquet(f"{data}/feed_answers.parquet")
     assert [tuple(r) for r in jobs.refetch_missing_pages(spark, data).collect()] == [("1", 1, "still_missing", 0, 0)]
+
+
+def test_ratings_still_missing_are_asked_for_again_next_time(spark, tmp_path):
+    data = folder(spark, tmp_path, [("1", "merge", 0, True)], [("1", 1, body("x"))], [("1", "landed")])
+    lines = [{"_row_id": str(i), "_parent_id": "r", "product__sku": sku} for i, sku in enumerate(["s1", "landed", "new", "down", "child", "unknown", "", None])]
+    tables, root, asked = Tables(spark, data), new_run_dir(spark, "ratings-test"), []
+    tables.bronze_review_lines = spark.createDataFrame(lines, STORED_SCHEMAS["bronze_review_lines"])
+    service = {"new": (200, ["new"]), "down": (500, []), "child": (200, ["parent", None])}
+
+    def ask(skus):
+        keys = sorted(r["sku"] for r in skus.collect())
+        asked.append(keys)
+        rows = [{"lookup_id": n, "load_id": "again", "requested_sku": k, "fetched_at": START, "http_status": service[k][0],
+                 "body": json.dumps({"products": [{"sku": s, "rating": 4} for s in service[k][1]]})} for n, k in enumerate(keys) if k in service]
+        return spark.createDataFrame(rows, LOOKUP_SCHEMA)
+
+    store, report = refetch_pending_ratings(spark, tables, ask, root)
+    assert {tuple(r) for r in report.collect()} == {("new", "found", 1, False), ("down", "http_error", 0, True), ("child", "found", 2, True), ("unknown", "no_answer", 0, True)}
+    assert {r["sku"] for r in store.read("bronze_product_ratings").collect()} == {"s1", "new", "parent"}
+    service["down"] = (200, ["down"])
+    store, report = refetch_pending_ratings(spark, tables, ask, root)
+    assert asked == [["child", "down", "new", "unknown"], ["child", "down", "unknown"]]
+    assert {r["sku"] for r in store.read("pending_skus").collect()} == {"child", "unknown"}
+
+
+def test_full_baskets_are_split_without_losing_a_pair(spark):
+    reviews = spark.createDataFrame([("u", "a"), ("u", "b"), (None, "c"), (None, "c"), ("v", "d")], "url string, _row_id string")
+    held = [("a", f"s{i}") for i in range(12)] + [("b", "s1"), ("b", "t"), ("c", "s1"), ("c", "s2"), ("d", "s1"), ("d", ""), ("d", None), ("gone", "s9")]
+    lines = spark.createDataFrame(held, "_parent_id string, product__sku string")
+    whole, split = ({tuple(r) for r in reviewed_together(reviews, lines, n).collect()} for n in (1000, 2))
+    assert whole == split and len(whole) == 13 * 12 // 2
+    assert ("s1", "s2", 2, 3, 2, 2 * 3 / 6) in whole

@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from reviewhouse import jobs
-from reviewhouse.operators import labels, quality, reports, runs, skus, staging, summary, trends, versions
+from reviewhouse.operators import baskets, labels, quality, reports, runs, skus, staging, summary, trends, versions
 from reviewhouse.operators import intake
-from reviewhouse.plans import ingest, repair, transform
+from reviewhouse.plans import ingest, refetch, repair, transform
 from reviewhouse.sources import lookups, pages
 from tests.conftest import assert_same_rows, duckdb_views, sf_dir
 
@@ -51,6 +51,9 @@ CASES = {
     "ingest_bronze": ingest.INGEST_BRONZE_SQL,
     "load_replace": ingest.LOAD_REPLACE_SQL,
     "load_append": ingest.LOAD_APPEND_SQL,
+    "refetch_pending_ratings": refetch.REFETCH_PENDING_RATINGS_SQL,
+    "review_history": versions.REVIEW_HISTORY_SQL,
+    "co_reviewed_products": baskets.REVIEWED_TOGETHER_SQL,
     "repair_store": repair.REPAIR_STORE_SQL,
     "load_merge": ingest.LOAD_MERGE_SQL,
     "ingest_reviews_only": ingest.INGEST_REVIEWS_ONLY_SQL,
