@@ -113,6 +113,12 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that repeat another one's text."""
-    dropped = find_copies(docs, id_col, text_col).where(~F.col("kept")).select(F.col("doc_id").alias(id_col))
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    """``docs`` without the documents that repeat another one's text.
+
+    Ids may be NULL or shared by different texts; each text stays once, or as
+    often as its row is repeated under the id that stays.
+    """
+    dropped = find_copies(docs, id_col, text_col).where(~F.col("kept")).select(
+        F.col("doc_id").alias("_copy_id"), F.col("text_sha256").alias("_copy_text")).distinct()
+    text = F.sha2(F.coalesce(docs[text_col], F.lit("")), 256)
+    return docs.join(dropped, docs[id_col].cast("long").eqNullSafe(dropped["_copy_id"]) & (text == dropped["_copy_text"]), "left_anti")

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reviewhouse.sinks.store import new_run_dir
 
@@ -24,6 +25,18 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+ROW_KEY = "row_key_of_id_and_text"
+
+
+def keyed_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` with a number for each pair of id and text as ``ROW_KEY``.
+
+    Ids may be NULL or shared by rows with different texts; a verdict on a text is
+    taken back to its own rows by this number.
+    """
+    return docs.withColumn(ROW_KEY, F.xxhash64(F.col(id_col).isNull(), F.col(id_col), F.col(text_col).isNull(), F.col(text_col)))
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each slice holds about ``max_bytes`` of text (one row at least)."""

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewhouse.llm.components import connected_components
-from reviewhouse.llm.shared import saved, text_slices
+from reviewhouse.llm.shared import ROW_KEY, keyed_rows, saved, text_slices
 
 HASH_SEED = 42
 
@@ -163,6 +163,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the one with the smallest id."""
-    dropped = near_duplicates(docs, id_col, text_col, **options).where("doc_id <> component_id")
-    return docs.join(dropped.select(F.col("doc_id").alias(id_col)), id_col, "left_anti").select(docs.columns)
+    """``docs`` with one document of each group of near duplicates.
+
+    Ids may be NULL or shared by different texts.  A hash of id and text chooses
+    the one that stays; rows with equal id and text stay or go together.
+    """
+    keyed = keyed_rows(docs, id_col, text_col)
+    dropped = near_duplicates(keyed, ROW_KEY, text_col, **options).where("doc_id <> component_id")
+    return keyed.join(dropped.select(F.col("doc_id").alias(ROW_KEY)), ROW_KEY, "left_anti").select(docs.columns)

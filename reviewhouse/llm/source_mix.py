@@ -131,6 +131,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def mixed(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """``docs`` as the mix takes them: rows left out, kept or repeated."""
-    copies = mix_sources(docs, id_col, **options).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    own = docs.alias("own").join(copies.withColumnRenamed("doc_id", "_id"), F.col(f"own.{id_col}").eqNullSafe(F.col("_id")))
-    return own.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).where("_copies > 0").select("own.*")
+    copies = mix_sources(docs, id_col, **options).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    own = docs.select(F.col(id_col).alias("id"), F.struct(*docs.columns).alias("row"))
+    taken = own.join(copies, own["id"].eqNullSafe(copies["doc_id"]))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

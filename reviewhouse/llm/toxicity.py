@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewhouse.llm.shared import Words, split_words, text_slices
+from reviewhouse.llm.shared import ROW_KEY, keyed_rows, split_words, text_slices, Words
 
 BOUNDARY = 32
 # Difference per byte from which on a single word counts as toxic.
@@ -186,7 +186,13 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
     return _compared(docs, models, "doc_id").select("doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
 
 
-def drop_toxic(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents whose score is 0.5 or more."""
-    toxic = score_toxicity(docs, labelled, id_col, **options).where("predicted = 1")
-    return docs.join(toxic.select(F.col("doc_id").alias(id_col)), id_col, "left_anti").select(docs.columns)
+def drop_toxic(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` without the documents whose score is 0.5 or more.
+
+    Ids may be NULL or shared by different texts: each text is judged by itself.
+    """
+    keyed = keyed_rows(docs, id_col, text_col)
+    labels = labelled.select(F.col("doc_id").alias("_labelled_id"), "toxic")
+    known = keyed.select(F.col(id_col).alias("_id"), ROW_KEY).join(labels, F.col("_id") == F.col("_labelled_id"))
+    toxic = score_toxicity(keyed, known.select(F.col(ROW_KEY).alias("doc_id"), "toxic"), ROW_KEY, text_col, **options).where("predicted = 1")
+    return keyed.join(toxic.select(F.col("doc_id").alias(ROW_KEY)), ROW_KEY, "left_anti").select(docs.columns)
