@@ -8,7 +8,7 @@ import random
 import pytest
 
 import corpus_pipeline
-from reviewhouse.llm import exact_dedup, queries, simhash_dedup, source_mix, toxicity
+from reviewhouse.llm import exact_dedup, line_dedup, queries, simhash_dedup, source_mix, toxicity
 
 ROWS = "doc_id long, text string, source string, _id long, copies int, row string"
 rng = random.Random(8)
@@ -53,6 +53,17 @@ def test_toxic_texts_go_whatever_their_id(spark):
     assert len(left & set(bad)) < 10 and len(left & set(good)) > 290
 
 
+def test_lines_go_from_their_own_text_only(spark):
+    line = "this line stands in several of the documents"
+    rows = [(1, f"{line}\nfirst", 5), (1, "nothing in here occurs a second time", 5), (2, f"second\n{line}", 5), (None, f"third\n{line}", 5)]
+    out = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, n_lines int"))
+    assert out.columns == ["doc_id", "text", "n_lines", "n_dropped"]
+    texts = sorted(r["text"] for r in out.collect())
+    assert f"{line}\nfirst" in texts and "second" in texts and f"third\n{line}" in texts  # a row without an id is left as it is
+    assert rows[1][1] in texts and len(texts) == 4
+    assert {r["n_dropped"] for r in out.collect()} == {0, 1}
+
+
 def test_a_mix_keeps_clashing_columns(spark):
     docs = corpus(spark, [(i, prose(20), "ab"[i % 2]) for i in range(40)])
     assert set(kept(source_mix.mixed(docs))) <= set(kept(docs))
