@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewhouse.plans.fetch import fetch_and_ingest
 from reviewhouse.sinks.store import new_run_dir
-from reviewhouse.sources.feed import read_review_feed
+from reviewhouse.sources.feed import ReviewFeedReader, read_review_feed
 from reviewhouse.sources.lookups import lookup_failures
 from reviewhouse.sources.rating_service import fetch_ratings, rating_params
 from reviewhouse.sources.tables import Tables
@@ -112,3 +112,17 @@ def test_bad_mode_fails_before_any_request(spark):
     run_dir = new_run_dir(spark, "fetch")
     with pytest.raises(ValueError):
         fetch_and_ingest(spark, BASE_URL, "m", mode="upsert", transport=Refusing(), run_dir=run_dir)
+
+
+@pytest.mark.parametrize("total, cap, asked", [(None, 2, [1, 2]), (3, 9, [1, 2, 3]), (1, 5, [1]), (None, 1, [1])])
+def test_no_page_is_asked_for_twice(total, cap, asked):
+    calls = []
+
+    class Counting:
+        def get(self, url, params):
+            calls.append(int(params["page"]))
+            return 200, json.dumps({"reviews": [], "summary": {"meta": {"pages": total}}}), None
+
+    reader = ReviewFeedReader({"base_url": BASE_URL, "merchant_id": "shop", "max_pages": str(cap), "pages_per_partition": "2"}, Counting())
+    rows = [row for part in reader.partitions() for row in reader.read(part)]
+    assert calls == asked and [r[3] for r in rows] == asked
