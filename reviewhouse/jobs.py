@@ -17,7 +17,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewhouse.operators import baskets, drift, labels, learned, quality, reports, runs, skus, summary, trends, versions
+from reviewhouse.operators import baskets, complaints, copies, drift, labels, learned, quality, reports, runs, skus, summary, trends, versions
 from reviewhouse.operators.lineage import lineage_ids as _lineage_ids
 from reviewhouse.operators.loads import review_table
 from reviewhouse.operators.staging import merchant_of
@@ -131,6 +131,27 @@ def co_reviewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.reviewed_together(t.bronze_reviews, t.bronze_review_lines)
 
 
+def copied_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of survey reviews whose texts are copies or near copies of each other."""
+    return copies.copied_reviews(Tables(spark, data_dir).survey_reviews)
+
+
+def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and phrases that set each product's bad reviews apart from its good ones."""
+    t = Tables(spark, data_dir)
+    return complaints.complaint_terms(t.bronze_review_lines, t.survey_reviews)
+
+
+def rating_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each product's customer ratings shifted most, and how strongly."""
+    return complaints.rating_breaks(Tables(spark, data_dir).bronze_review_lines)
+
+
+def misrated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey reviews with the label of their stars and of their words, and whether the two contradict."""
+    return complaints.misrated_reviews(Tables(spark, data_dir).survey_reviews)
+
+
 def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored review rows a merge would replace by a copy carrying another service id."""
     t = Tables(spark, data_dir)

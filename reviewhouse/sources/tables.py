@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewhouse.schemas import STORED_SCHEMAS
 
-LANDED = ("review_pages", "rating_lookups", "load_runs", "feed_answers", "rating_answers")
+LANDED = ("review_pages", "rating_lookups", "load_runs", "feed_answers", "rating_answers", "survey_reviews")
 
 # Landed tables whose rows carry whole JSON pages: parsing dominates their cost,
 # so a scan with fewer splits than cores is spread out by its key first.

@@ -11,7 +11,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ("review_pages", "rating_lookups", "load_runs", "feed_answers", "rating_answers",
+TABLES = ("review_pages", "rating_lookups", "load_runs", "feed_answers", "rating_answers", "survey_reviews",
           "bronze_reviews", "bronze_review_lines", "bronze_product_ratings")
 
 

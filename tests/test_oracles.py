@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from reviewhouse import jobs
-from reviewhouse.operators import baskets, labels, quality, reports, runs, skus, staging, summary, trends, versions
+from reviewhouse.operators import baskets, complaints, copies, labels, quality, reports, runs, skus, staging, summary, trends, versions
 from reviewhouse.operators import intake
 from reviewhouse.plans import ingest, refetch, repair, transform
 from reviewhouse.sources import lookups, pages
@@ -54,6 +54,9 @@ CASES = {
     "refetch_pending_ratings": refetch.REFETCH_PENDING_RATINGS_SQL,
     "review_history": versions.REVIEW_HISTORY_SQL,
     "co_reviewed_products": baskets.REVIEWED_TOGETHER_SQL,
+    "copied_reviews": copies.COPIED_REVIEWS_SQL,
+    "complaint_terms": complaints.COMPLAINT_TERMS_SQL,
+    "rating_breaks": complaints.RATING_BREAKS_SQL,
     "repair_store": repair.REPAIR_STORE_SQL,
     "load_merge": ingest.LOAD_MERGE_SQL,
     "ingest_reviews_only": ingest.INGEST_REVIEWS_ONLY_SQL,
