@@ -15,10 +15,11 @@ from reviewhouse.operators.skew import salted_left_join
 LABELS = (NEGATIVE, NEUTRAL, POSITIVE)
 
 
-def _terms(text: Column) -> Column:
-    """Different words and pairs of successive words, the latter with a space between."""
-    found = words(text)
-    pairs = F.transform(F.slice(found, 2, F.greatest(F.size(found), F.lit(1))), lambda w, i: F.concat_ws(" ", F.get(found, i), w))
+def _terms(found: str) -> Column:
+    """The different words of the column ``found``, and pairs of successive ones with a space between."""
+    later = F.slice(found, F.lit(2), F.greatest(F.size(found), F.lit(1)))
+    # The last word has no partner.
+    pairs = F.filter(F.zip_with(found, later, lambda a, b: F.concat(a, F.lit(" "), b)), lambda pair: pair.isNotNull())
     return F.array_distinct(F.concat(found, pairs))
 
 
@@ -34,8 +35,8 @@ def complaint_terms(lines: DataFrame, survey: DataFrame, least_score: float = 10
     columns = ("product__sku", "rating__rating", "review")
     both = lines.dropDuplicates(["_row_id"]).select(*columns).unionByName(survey.select(*columns))
     rated = both.where("product__sku is not null and (rating__rating <= 2 or rating__rating >= 4)") \
-        .select("product__sku", (F.col("rating__rating") <= 2).cast("long").alias("bad"), _terms(F.col("review")).alias("terms")) \
-        .where(F.size("terms") > 0)
+        .select("product__sku", (F.col("rating__rating") <= 2).cast("long").alias("bad"), words(F.col("review")).alias("words")) \
+        .where(F.size("words") > 0).withColumn("terms", _terms("words"))
     counts = (F.sum("bad").alias("bad_lines"), F.sum(1 - F.col("bad")).alias("good_lines"))
     per_term = rated.select("product__sku", "bad", F.explode("terms").alias("term")).groupBy("product__sku", "term").agg(*counts)
     per_sku = rated.groupBy("product__sku").agg(counts[0].alias("all_bad"), counts[1].alias("all_good"))

@@ -54,20 +54,24 @@ def _similar_texts(texts: DataFrame, similarity: float, rows_per_task: int) -> D
     ordered = _rarest_first(texts)
     keyed = ordered.select("text_id", F.explode(_keys(similarity)).alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key", _parts("n", rows_per_task).alias("parts"))
+    # Comparing takes long for few bytes, so the number of tasks is fixed and not derived from their size.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     members = keyed.join(shared, "key").join(ordered, "text_id")
-    a = members.withColumn("part", F.pmod(F.xxhash64("text_id"), "parts").cast("int")).alias("a")
+    a = members.withColumn("part", F.pmod(F.xxhash64("text_id"), "parts").cast("int")).repartition(tasks, "key", "part").alias("a")
     b = members.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("b")
     small, large = F.least(F.size("a.words"), F.size("b.words")), F.greatest(F.size("a.words"), F.size("b.words"))
     met = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.part") == F.col("b.part")) & (F.col("a.text_id") < F.col("b.text_id"))
                  & (small >= _least_shared(large, similarity)))
-    both = F.array_intersect("a.words", "b.words")
-    # Each pair counts only under its first shared words, so it comes once.
-    first = F.when(large <= PAIRED_WORDS, (F.col("a.key.w") == F.get("both", F.lit(0))) & (F.col("a.key.v") == F.get("both", F.lit(1)))
-                   ).otherwise((F.col("a.key.w") == F.get("both", F.lit(0))) & (F.col("a.key.v") == -1))
-    union = F.size("a.words") + F.size("b.words") - F.size("both")
-    return (met.withColumn("both", both).where(first).withColumn("similarity", F.size("both") / union)
-            .where(F.col("similarity") >= similarity)
-            .select(F.col("a.text_id").alias("text_a"), F.col("b.text_id").alias("text_b"), "similarity"))
+
+    def likeness(both: Column) -> Column:
+        # Each pair counts only under its first shared words, so it comes once.
+        second = F.when(large <= PAIRED_WORDS, F.get(both, F.lit(1))).otherwise(-1)
+        first = (F.col("a.key.w") == F.get(both, F.lit(0))) & (F.col("a.key.v") == second)
+        return F.when(first, F.size(both) / (small + large - F.size(both)))
+
+    # Bound to a name inside the expression, the shared words are looked up once for each pair.
+    found = F.get(F.transform(F.array(F.array_intersect("a.words", "b.words")), likeness), F.lit(0))
+    return met.where(found >= similarity).select(F.col("a.text_id").alias("text_a"), F.col("b.text_id").alias("text_b"), found.alias("similarity"))
 
 
 def copied_reviews(reviews: DataFrame, similarity: float = 0.8, min_words: int = 10, rows_per_task: int = 1000) -> DataFrame:
@@ -81,7 +85,7 @@ def copied_reviews(reviews: DataFrame, similarity: float = 0.8, min_words: int =
     Equal word lists are compared once for all their lines.  Words or texts that
     very many lines share are split over a task for every ``rows_per_task`` of them.
     """
-    lines = reviews.select("line_id", F.array_sort(F.array_distinct(words(F.col("review")))).alias("words")).where(F.size("words") >= min_words)
+    lines = reviews.select("line_id", F.sort_array(F.array_distinct(words(F.col("review")))).alias("words")).where(F.size("words") >= min_words)
     lines = lines.withColumn("text_id", F.md5(F.array_join("words", " ")))
     texts = lines.groupBy("text_id").agg(F.first("words").alias("words"), F.count("*").alias("n"))
     full = texts.where(F.col("n") > rows_per_task).select("text_id", _parts("n", rows_per_task).alias("parts"))
