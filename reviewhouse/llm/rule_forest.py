@@ -1,8 +1,9 @@
-"""Quality rules: statistics of whole texts, and an isolation forest that finds unusual ones.
+"""Quality rules: statistics of whole texts, and isolation forests that find unusual ones.
 
-The forest splits random samples of documents at random values; a document that
-few splits set apart is unusual.  Labelled documents decide how short a path
-has to be for a document to go.
+A forest splits random samples of documents at random values; a document that
+few splits set apart is unusual.  Each rule's rate has a forest of its own, and
+labelled documents decide how short a path has to be for a document to go.  So
+a rate that is unusual in good documents too, like repeated lines, costs none.
 """
 
 from __future__ import annotations
@@ -20,9 +21,8 @@ from reviewhouse.llm.shared import Words, saved, split_words, text_slices
 
 WINDOW = 8
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-MORE_COUNTS = ("n_chars", "n_upper", "n_echoes")
-# A tenth is well above what ordinary prose has of symbols, capitals or echoed words.
-USUAL = 0.1
+MORE_COUNTS = ("n_chars", "n_upper", "n_echoes", "n_lines")
+RATES = ("symbols", "capitals", "echoes", "repeated_lines", "repeated_windows", "word_length")
 
 
 def _code_points(strings: pa.Array) -> np.ndarray:
@@ -77,7 +77,7 @@ def rule_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     counts = {"n_words": words.per_row(), "word_chars": np.bincount(words.row, weights=of_word[words.code], minlength=len(texts)),
               "n_symbols": matching("[#*$%&|<>]"), "n_dup_lines": _repeated_lines(texts), "n_repeat_words": _repeated_window_words(words),
               "n_chars": _code_points(texts), "n_upper": matching("[A-Z]"),
-              "n_echoes": np.bincount(words.row[echo], minlength=len(texts))}
+              "n_echoes": np.bincount(words.row[echo], minlength=len(texts)), "n_lines": matching("\n") + 1}
     return {k: v.astype(np.int64) for k, v in counts.items()}
 
 
@@ -93,15 +93,10 @@ def count_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def statistics(counts: pd.DataFrame) -> np.ndarray:
-    """Symbols per word, capitals per character and echoed words per word, as far as they exceed ``USUAL``.
-
-    Ordinary texts are all zero here, whatever their language and length, so
-    splits can't set them apart.  Repeated passages have a rule of their own.
-    """
+    """The rates named in ``RATES``: of all words, for capitals of all characters, for repeated lines of all lines."""
     words = np.maximum(counts["n_words"], 1)
-    rates = np.column_stack([np.minimum(counts["n_symbols"] / words, 1), counts["n_upper"] / np.maximum(counts["n_chars"], 1),
-                             counts["n_echoes"] / words])
-    return np.maximum(rates - USUAL, 0)
+    return np.column_stack([counts["n_symbols"] / words, counts["n_upper"] / np.maximum(counts["n_chars"], 1), counts["n_echoes"] / words,
+                            counts["n_dup_lines"] / counts["n_lines"], counts["n_repeat_words"] / words, counts["word_chars"] / words])
 
 
 def _usual_path(n: np.ndarray | int) -> np.ndarray:
@@ -111,9 +106,12 @@ def _usual_path(n: np.ndarray | int) -> np.ndarray:
 
 
 class IsolationForest:
-    """Random trees, each stored as arrays over the nodes of a full binary tree."""
+    """Random trees, each stored as arrays over the nodes of a full binary tree.
+
+    Each tree sees few rows, so that bad documents of one kind don't hide each other.
+    """
 
-    def __init__(self, sample: np.ndarray, trees: int = 200, tree_rows: int = 256, seed: int = 7):
+    def __init__(self, sample: np.ndarray, trees: int = 100, tree_rows: int = 32, seed: int = 7):
         rng = np.random.default_rng(seed)
         self.tree_rows = min(tree_rows, len(sample))
         self.depth = max(1, int(np.ceil(np.log2(max(self.tree_rows, 2)))))
@@ -164,15 +162,40 @@ def best_threshold(marks: pd.DataFrame, keep_weight: float) -> float:
     return float((scores[at - 1] + scores[at]) / 2) if 0 < at < len(scores) - 1 else float(scores[at])
 
 
+def limits_of(scored: DataFrame, keep_weight: float) -> dict[str, float]:
+    """For each rate that tells bad documents from good ones, the score from which on documents go.
+
+    ``scored`` has a score for each of ``RATES`` and ``quality``.  The rate that
+    rids the most bad documents comes first, and the next ones are judged by
+    what it leaves, so none costs good documents for bad ones already gone.
+    """
+    limits: dict[str, float] = {}
+    each = F.explode(F.array(*(F.struct(F.lit(r).alias("rate"), F.col(r).alias("score")) for r in RATES))).alias("of")
+    while len(limits) < len(RATES):
+        # Scores have three places, so there are few groups whatever the number of documents.
+        marks = scored.select("quality", each).groupBy("of.rate", "of.score", "quality").agg(F.count("*").alias("n")).toPandas()
+        best = (0.0, "", 0.0)
+        for rate, of_rate in marks[~marks["rate"].isin(list(limits))].sort_values(["rate", "score"]).groupby("rate"):
+            limit = best_threshold(of_rate, keep_weight)
+            gone = of_rate[of_rate["score"] >= limit]
+            best = max(best, (float((gone["n"] * np.where(gone["quality"] == 0, 1, -keep_weight)).sum()), rate, limit))
+        if not best[0]:
+            break
+        limits[best[1]] = best[2]
+        scored = scored.where(F.col(best[1]) < best[2])
+    return limits
+
+
 def judge_quality(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   sample_rows: int = 20_000, keep_weight: float = 2.0, seed: int = 7) -> DataFrame:
-    """The counts of ``COUNTS``, ``base_failed``, ``anomaly`` and ``kept`` for every document.
+    """The counts of ``COUNTS``, ``base_failed``, ``kept``, ``anomaly`` and ``unusual`` for every document.
 
     ``base_failed``: under 20 words, or over 30 % of them in repeated windows.
-    Other documents stay if their anomaly is below a threshold set by all
-    ``labelled`` ones (``doc_id``, ``quality`` 0 or 1); without labels all of
-    them stay.  The forest is fitted on about ``sample_rows`` documents chosen
-    by a hash of the id, and judges every document.  NULL texts have no words
+    Other documents stay if the score of each rate is below its limit, set by
+    all ``labelled`` ones (``doc_id``, ``quality`` 0 or 1); without labels all of
+    them stay.  ``anomaly`` is the highest score, and ``unusual`` names the rates
+    that reach their limit.  The forests are fitted on about ``sample_rows`` documents chosen
+    by a hash of the id, and judge every document.  NULL texts have no words
     and fail.  Other columns are not read.
     """
     counts = saved(count_rules(docs, id_col, text_col), "rule-counts")
@@ -181,17 +204,18 @@ def judge_quality(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
     share = min(1.0, sample_rows / max(judged.count(), 1))
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) / 1e6
     # Sorted, so that a rerun grows the same trees.
-    sample = judged.where(drawn < share).toPandas().sort_values(["doc_id", *COUNTS])
-    forest = counts.sparkSession.sparkContext.broadcast(
-        IsolationForest(statistics(sample), seed=seed) if len(sample) > 1 else None)
+    sample = statistics(judged.where(drawn < share).toPandas().sort_values(["doc_id", *COUNTS]))
+    forests = counts.sparkSession.sparkContext.broadcast(
+        [IsolationForest(sample[:, [i]], seed=seed + i) for i in range(len(RATES))] if len(sample) > 1 else None)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield frame.assign(anomaly=forest.value.score(statistics(frame)) if forest.value else 0.0)
-
-    scored = saved(counts.mapInPandas(run, ", ".join(f"{f.name} long" for f in counts.schema) + ", anomaly double"), "rule-scores")
-    marks = (scored.where(~failed).join(labelled.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
-             .groupBy(F.round("anomaly", 3).alias("score"), "quality").agg(F.count("*").alias("n")).toPandas())
-    threshold = best_threshold(marks, keep_weight) if len(marks) else float("inf")
-    return scored.select("doc_id", *COUNTS, failed.alias("base_failed"),
-                         (~failed & (F.col("anomaly") < threshold)).alias("kept"), "anomaly")
+            rates = statistics(frame)
+            yield frame.assign(**{rate: forests.value[i].score(rates[:, [i]]).round(3) if forests.value else 0.0 for i, rate in enumerate(RATES)})
+
+    columns = [f"{f.name} long" for f in counts.schema] + [f"{rate} double" for rate in RATES]
+    scored = saved(counts.mapInPandas(run, ", ".join(columns)), "rule-scores")
+    limits = limits_of(scored.where(~failed).join(labelled.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id"), keep_weight)
+    unusual = F.array_compact(F.array(*(F.when(F.col(rate) >= limit, rate) for rate, limit in limits.items()))).cast("array<string>")
+    return scored.select("doc_id", *COUNTS, failed.alias("base_failed"), (~failed & (F.size(unusual) == 0)).alias("kept"),
+                         F.greatest(*RATES).alias("anomaly"), unusual.alias("unusual"))
