@@ -1,7 +1,7 @@
 """Document quality by attention over passages.
 
 A document is a bag of passages with one label.  Each passage is encoded as a
-vector; a gated attention layer learns from the documents' labels which
+vector of its form and its spelling; a gated attention layer learns from the documents' labels which
 passages matter, and the document is scored by its attention-weighted mean.
 """
 
@@ -15,12 +15,31 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewhouse.llm.shared import split_words, text_slices
+from reviewhouse.llm.shared import Words, mix64, split_words, text_slices
 
 PASSAGE_WORDS = 50
 # What is counted in each word of a passage, as regular expressions over characters.
 IN_WORDS = ("[A-Z]", "[0-9]", "[.,;:!?]", r"[#*$%&|<>]", r"[^\x21-\x7e]")
-FEATURES = 6 + len(IN_WORDS)
+# Groups that runs of three bytes within words are hashed to; what each group says about quality is learnt.
+SPELLINGS = 64
+FEATURES = 6 + len(IN_WORDS) + SPELLINGS
+
+
+def _spellings(words: Words, passage: np.ndarray, n: int) -> np.ndarray:
+    """Per passage the share of each group among its runs of three bytes, A to Z in lower case."""
+    lengths = pc.binary_length(words.vocabulary).to_numpy(zero_copy_only=False).astype(np.int64)
+    letters = np.frombuffer(b"".join(pc.ascii_lower(words.vocabulary).cast(pa.binary()).to_pylist()), np.uint8).astype(np.uint64)
+    word = np.repeat(np.arange(len(lengths)), lengths)
+    whole = word[:-2] == word[2:]
+    runs = (letters[:-2] << np.uint64(16) | letters[1:-1] << np.uint64(8) | letters[2:])[whole]
+    group = (mix64(runs) % np.uint64(SPELLINGS)).astype(np.int64)
+    # The groups of each different word lie together and are looked up for every place where it stands.
+    per_word = np.bincount(word[:-2][whole], minlength=len(lengths))
+    here = per_word[words.code]
+    first = (np.cumsum(per_word) - per_word)[words.code]
+    at = np.arange(here.sum()) + np.repeat(first - (np.cumsum(here) - here), here)
+    counts = np.bincount(np.repeat(passage, here) * SPELLINGS + group[at], minlength=n * SPELLINGS).reshape(n, SPELLINGS)
+    return counts / np.maximum(counts.sum(1, keepdims=True), 1)
 
 
 def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,7 +65,7 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(texts)), passages), np.column_stack([
         np.bincount(passage, minlength=n) / PASSAGE_WORDS, np.minimum(rate(length), 50) / 10, np.minimum(rate(length > 12), 1),
         rate(same), np.bincount(kinds, minlength=n) / size, np.repeat(np.log1p(passages), passages) / 5,
-        *(np.log1p(rate(c[words.code])) for c in counts[1:])])
+        *(np.log1p(rate(c[words.code])) for c in counts[1:]), _spellings(words, passage, n)])
 
 
 class PassageAttention:
@@ -54,14 +73,16 @@ class PassageAttention:
 
     def __init__(self, width: int = 16, gates: int = 8, seed: int = 7):
         rng = np.random.default_rng(seed)
-        self.p = {"encode": rng.normal(0, 0.5, (FEATURES + 1, width)), "look": rng.normal(0, 0.5, (width, gates)),
+        self.p = {"encode": rng.normal(0, 1.5 / np.sqrt(FEATURES), (FEATURES + 1, width)), "look": rng.normal(0, 0.5, (width, gates)),
                   "gate": rng.normal(0, 0.5, (width, gates)), "weigh": rng.normal(0, 0.5, gates), "out": np.zeros(width + 1)}
         self.mean, self.spread = np.zeros(FEATURES), np.ones(FEATURES)
 
+    def _scaled(self, x: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.clip((x - self.mean) / self.spread, -8, 8), np.ones(len(x))])
+
     def _forward(self, bag: np.ndarray, x: np.ndarray, n: int) -> dict[str, np.ndarray]:
-        """``bag``: sorted numbers of the documents, 0 to n - 1, each with a passage."""
+        """``bag``: sorted numbers of the documents, 0 to n - 1, each with a passage; ``x``: their scaled features."""
         p, starts = self.p, np.searchsorted(bag, np.arange(n))
-        x = np.column_stack([np.clip((x - self.mean) / self.spread, -8, 8), np.ones(len(x))])
         h = np.tanh(x @ p["encode"])
         look, gate = np.tanh(h @ p["look"]), 1 / (1 + np.exp(-h @ p["gate"]))
         weigh = np.clip((look * gate) @ p["weigh"], -30, 30)
@@ -87,7 +108,7 @@ class PassageAttention:
         """``y`` and ``weight`` are those of the documents."""
         self.mean, self.spread = x.mean(0), x.std(0) + 1e-3
         first, second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
-        weight = weight / weight.sum()
+        weight, x = weight / weight.sum(), self._scaled(x)
         for t in range(1, steps + 1):
             f = self._forward(bag, x, len(y))
             for k, g in self._gradient(bag, f, weight * (f["score"] - y)).items():
@@ -98,7 +119,8 @@ class PassageAttention:
         return self
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        return self._forward(*encode_passages(texts), len(texts))["score"]
+        bag, x = encode_passages(texts)
+        return self._forward(bag, self._scaled(x), len(texts))["score"]
 
 
 def _encoded(docs: DataFrame, longest: int) -> DataFrame:
