@@ -73,8 +73,9 @@ def format_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
     rows = turns.select(F.col(conv_col).alias("conv_id"), F.col(turn_col).alias("turn"),
                         F.coalesce(F.col(role_col), F.lit("")).alias("role"),
                         F.filter(F.coalesce(parts, F.array().cast(f"array<{PART}>")), lambda p: p.isNotNull()).alias("parts"))
+    said = F.array_join(F.transform("parts", lambda p: F.coalesce(p["text"], F.lit(""))), "")
     # The order of rows with the same turn number must be the same wherever it is used.
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", F.to_json("parts"))
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", said, F.to_json("parts"))
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     attached = F.filter("parts", _is_attachment)
     rows = rows.withColumn("at", F.row_number().over(order)) \

@@ -141,6 +141,62 @@ def test_quality_models_on_held_out_documents(spark):
         assert wrong.count() == 0
 
 
+def test_passages_of_nonsense_are_bad_quality(spark):
+    """Half of a bad document is made-up words of the same letters and lengths as the real ones, in another order."""
+    real = ["".join(rng.choice("bdgklmnprst") + rng.choice("aeiou") for _ in range(rng.randint(2, 4))) for _ in range(300)]
+
+    def text(bad: bool) -> str:
+        words = rng.choices(real, k=200)
+        return " ".join("".join(rng.sample(w, len(w))) if bad and i < 100 else w for i, w in enumerate(words))
+
+    data = spark.createDataFrame([(i, text(i % 4 == 0), int(i % 4 > 0)) for i in range(600)], "doc_id long, text string, quality int")
+    scores = passage_attention.score_quality(data, data.where("doc_id < 400").select("doc_id", "quality"))
+    wrong = data.join(scores, "doc_id").where("doc_id >= 400 and quality <> predicted")
+    assert wrong.count() <= 4
+
+
+def test_attention_gradient():
+    """Against differences of the loss, for every kind of weight."""
+    texts = pa.array([prose(130), prose(20).upper(), "", prose(60)])
+    bag, x = passage_attention.encode_passages(texts)
+    model, y = passage_attention.PassageAttention(), np.array([1.0, 0, 1, 0])
+    model.p["out"] += 0.3
+    x = model._scaled(x)
+
+    def loss() -> float:
+        score = model._forward(bag, x, 4)["score"]
+        return -float((y * np.log(score) + (1 - y) * np.log(1 - score)).sum())
+
+    found = model._gradient(bag, f := model._forward(bag, x, 4), f["score"] - y)
+    for name, weights in model.p.items():
+        at = np.unravel_index(np.argmax(np.abs(found[name])), weights.shape)
+        weights[at] += 1e-5
+        up = loss()
+        weights[at] -= 2e-5
+        assert (up - loss()) / 2e-5 == pytest.approx(found[name][at], rel=1e-3)
+        weights[at] += 1e-5
+
+
+@pytest.mark.parametrize("kind", ["capitals", "repeated_lines", "word_length"])
+def test_every_rule_can_mark_bad_documents(spark, nothing, kind):
+    """Menu lines between unique ones, glued words and a few capitals: junk that no other rule sees."""
+    def junk() -> str:
+        if kind == "repeated_lines":
+            return "\n".join(line for _ in range(8) for line in (prose(7), "home news about"))
+        return " ".join(w.title() if kind == "capitals" else w * 3 for w in prose(60).split())
+
+    def good(i: int) -> str:  # some good documents are unusual too, by their symbols
+        return prose(60) + " $$$" * (i % 50 == 1)
+
+    data = spark.createDataFrame([(i, junk() if i % 12 == 0 else good(i), int(i % 12 > 0)) for i in range(600)], "doc_id long, text string, quality int")
+    judged = rule_forest.judge_quality(data, data.where("doc_id < 400").select("doc_id", "quality"))
+    held = data.join(judged, "doc_id").where("doc_id >= 400").select("quality", F.col("kept").cast("int").alias("kept"), "unusual").collect()
+    assert all(r.kept == 0 and kind in r.unusual for r in held if r.quality == 0)
+    assert sum(r.kept for r in held if r.quality == 1) >= 0.98 * sum(r.quality for r in held)
+    assert rule_forest.judge_quality(data, data.where("false")).where("not kept").count() == 0
+    assert rule_forest.judge_quality(nothing, data).count() == 0
+
+
 def test_repeated_windows():
     line = " ".join(WORDS[:10])
     counts = rule_forest.rule_counts(pa.array([f"{line}\n{line}\nend", line, "", None]))
@@ -186,6 +242,12 @@ def test_chat_parts_and_escapes(spark):
     assert [a["ref"] for a in one["attachments"]] == ["i.png", "a.wav"] and [tuple(t) for t in two["turns"]] == [("user", "")]
 
 
+def test_tied_turns_come_by_text_and_null_counts_as_empty(spark):
+    turns = spark.createDataFrame([(1, 3, "user", t) for t in ("b", None, "a", "")], "conv_id long, turn int, role string, text string")
+    chat = chat_format.format_conversations(turns).select(chat_format.read_turns(F.col("formatted")).alias("turns")).first()
+    assert [t["text"] for t in chat["turns"]] == ["", "", "a", "b"]
+
+
 @pytest.mark.parametrize("limit", [2, 50])
 def test_lines_with_few_changed_words_go(spark, nothing, limit):
     line = WORDS[:60]
