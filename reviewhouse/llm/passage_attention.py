@@ -129,11 +129,11 @@ def _encoded(docs: DataFrame, longest: int) -> DataFrame:
         for batch in text_slices(batches):
             bag, x = encode_passages(batch.column("text"))
             ends = np.append(0, np.cumsum(np.bincount(bag, minlength=batch.num_rows))) * FEATURES
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x.ravel()))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x.ravel().astype(np.float32)))
             out = pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), lists], ["doc_id", "quality", "passages"])
             yield out.filter(pa.array(np.diff(ends) <= longest * FEATURES))
 
-    return docs.select("doc_id", "quality", "text").mapInArrow(run, "doc_id long, quality int, passages array<double>")
+    return docs.select("doc_id", "quality", "text").mapInArrow(run, "doc_id long, quality int, passages array<float>")
 
 
 def score_quality(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
