@@ -104,7 +104,7 @@ class PassageAttention:
                 "weigh": (f["look"] * f["gate"]).T @ dweigh, "out": np.append(f["z"].T @ error, error.sum())}
 
     def fit(self, bag: np.ndarray, x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 400,
-            rate: float = 0.03, decay: float = 1e-4) -> PassageAttention:
+            rate: float = 0.03, decay: float = 2e-3) -> PassageAttention:
         """``y`` and ``weight`` are those of the documents."""
         self.mean, self.spread = x.mean(0), x.std(0) + 1e-3
         first, second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
