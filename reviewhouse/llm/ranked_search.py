@@ -122,6 +122,8 @@ class Treap:
         return columns, scores
 
 
+# A block takes some megabytes, and a task holds all blocks of a file in memory.
+BLOCKS_PER_FILE = 4
 BLOCK = "ids array<{id}>, terms array<string>, documents array<int>, masks array<binary>, greatest array<binary>"
 
 
@@ -188,7 +190,7 @@ def search_texts(docs: DataFrame, items: DataFrame, k: int = 50, terms_at_once:
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     items = items.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text"))
     n_docs, n_terms = corpus_size(docs.select("text"))
-    index = saved(build_index(docs, n_docs, n_terms), "search-index")
+    index = saved(build_index(docs, n_docs, n_terms), "search-index", BLOCKS_PER_FILE)
     terms = saved(weighted_terms(items, index, n_docs), "search-terms")
     groups = -(-terms.count() // terms_at_once) or 1
     result = f"item_id {items.schema['item_id'].dataType.simpleString()}, doc_id {docs.schema['doc_id'].dataType.simpleString()}, score long"
