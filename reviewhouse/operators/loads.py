@@ -116,8 +116,8 @@ ANSWER_RECORD_COLUMNS = (
 )
 
 
-def newest_answer_records(records: DataFrame) -> DataFrame:
-    """The answer record with the latest ``fetched_at`` for each non-NULL SKU.
+def newest_answer_records(records: DataFrame, *within: str) -> DataFrame:
+    """The answer record with the latest ``fetched_at`` for each non-NULL SKU (and value of ``within``).
 
     Ties fall to the higher lookup id, then position.  Taking ``max`` of a
     struct is an ordinary aggregate with map-side combining, so a SKU asked
@@ -127,7 +127,7 @@ def newest_answer_records(records: DataFrame) -> DataFrame:
     """
     picked = (
         records.where(F.col("sku").isNotNull())
-        .groupBy("sku")
+        .groupBy("sku", *within)
         .agg(F.max(F.struct(*ANSWER_RECORD_COLUMNS[1:])).alias("_p"))
     )
     return picked.select("sku", *[F.col("_p")[c].alias(c) for c in ANSWER_RECORD_COLUMNS[1:]])
