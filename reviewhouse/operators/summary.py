@@ -107,7 +107,7 @@ def greatest_titles(facts: DataFrame) -> DataFrame:
     )
 
 
-def line_aggregates(facts: DataFrame, approx: bool = False) -> DataFrame:
+def line_aggregates(facts: DataFrame) -> DataFrame:
     """Per (merchant_id, product_sku) measures of product-review rows, before the catalog.
 
     All measures but the title have fixed-width buffers, so Spark plans them as
@@ -125,8 +125,6 @@ def line_aggregates(facts: DataFrame, approx: bool = False) -> DataFrame:
         F.count_if(rating <= 2).alias("_negative"),
         F.count_if(rating >= 4).alias("_positive"),
     ]
-    if approx:
-        measures.append(F.approx_count_distinct("service_id", 0.01).alias("approx_review_count"))
     return with_greatest_title(facts.groupBy(*KEYS).agg(*measures), facts)
 
 
@@ -187,10 +185,16 @@ def all_merchant_summary(lines: DataFrame, reviews: DataFrame, ratings: DataFram
 def approx_review_counts(
     lines: DataFrame, reviews: DataFrame, ratings: DataFrame, merchant_id: str
 ) -> DataFrame:
-    """Per product of one shop: exact review_count and a HyperLogLog++ estimate (1% rsd)."""
-    facts = product_reviews(lines, reviews, merchant_id)
-    agg = line_aggregates(facts, approx=True)
-    return agg.select("merchant_id", "product_sku", "review_count", "approx_review_count")
+    """Per product of one shop: exact review_count and a HyperLogLog estimate (1.6% rsd).
+
+    The sketch of a product with few reviews is small, and repeats of a review don't
+    change it, so it is built from the different reviews that the exact count needs
+    anyway.
+    """
+    different = product_reviews(lines, reviews, merchant_id).select(*KEYS, "service_id").distinct()
+    return different.groupBy(*KEYS).agg(
+        F.count("service_id").alias("review_count"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("service_id", 12)).alias("approx_review_count"))
 
 
 # Reference SQL (DuckDB): the line-level join of every line to every matching
