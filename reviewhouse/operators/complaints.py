@@ -23,7 +23,7 @@ def _terms(found: str) -> Column:
     return F.array_distinct(F.concat(found, pairs))
 
 
-def complaint_terms(lines: DataFrame, survey: DataFrame, least_score: float = 10.83) -> DataFrame:
+def complaint_terms(lines: DataFrame, survey: DataFrame, least_score: float = 10.83, rows_per_task: int = 2_000_000) -> DataFrame:
     """Terms that a greater share of a product's bad lines (rated 2 or lower) hold than of its good ones (4 or higher).
 
     ``score`` is the log-likelihood ratio of term and rating within the product;
@@ -31,14 +31,17 @@ def complaint_terms(lines: DataFrame, survey: DataFrame, least_score: float = 10
     ``lines`` are stored review lines, each ``_row_id`` counted once, and
     ``survey`` those collected by survey.  Lines without a SKU, a word or a
     clear rating don't count.
+
+    No term tells more than the ratings themselves: the best one is held by all bad
+    lines and no good one.  Products whose ratings are too few for that to reach
+    ``least_score`` are left out before their texts are taken apart.
     """
     columns = ("product__sku", "rating__rating", "review")
     both = lines.dropDuplicates(["_row_id"]).select(*columns).unionByName(survey.select(*columns))
     rated = both.where("product__sku is not null and (rating__rating <= 2 or rating__rating >= 4)") \
-        .select("product__sku", (F.col("rating__rating") <= 2).cast("long").alias("bad"), words(F.col("review")).alias("words")) \
-        .where(F.size("words") > 0).withColumn("terms", _terms("words"))
+        .select("product__sku", (F.col("rating__rating") <= 2).cast("long").alias("bad"), "review") \
+        .where(F.size(words(F.col("review"))) > 0)
     counts = (F.sum("bad").alias("bad_lines"), F.sum(1 - F.col("bad")).alias("good_lines"))
-    per_term = rated.select("product__sku", "bad", F.explode("terms").alias("term")).groupBy("product__sku", "term").agg(*counts)
     per_sku = rated.groupBy("product__sku").agg(counts[0].alias("all_bad"), counts[1].alias("all_good"))
 
     bad, good, all_bad, all_good = (F.col(c).cast("double") for c in ("bad_lines", "good_lines", "all_bad", "all_good"))
@@ -47,9 +50,16 @@ def complaint_terms(lines: DataFrame, survey: DataFrame, least_score: float = 10
     def surprise(observed: Column, by_rating: Column, by_term: Column) -> Column:
         return F.when(observed > 0, observed * F.log(observed * n / (by_rating * by_term))).otherwise(0.0)
 
+    # The limit is lowered a little, as rounding may differ from that of the score below.
+    telling = per_sku.where("all_bad > 0 and all_good > 0").where(2 * (all_bad * F.log(n / all_bad) + all_good * F.log(n / all_good)) >= least_score * (1 - 1e-9))
+    hot = telling.where(n > rows_per_task).select("product__sku", F.ceil(n / rows_per_task).cast("int").alias("_buckets"))
+    kept = salted_left_join(rated, telling, "product__sku", ["review"], hot=hot).where("all_bad is not null").withColumn("words", words(F.col("review")))
+    per_term = kept.select("product__sku", "bad", "all_bad", "all_good", F.explode(_terms("words")).alias("term")) \
+        .groupBy("product__sku", "term").agg(*counts, F.first("all_bad").alias("all_bad"), F.first("all_good").alias("all_good"))
+
     score = 2 * (surprise(bad, all_bad, held) + surprise(good, all_good, held)
                  + surprise(all_bad - bad, all_bad, n - held) + surprise(all_good - good, all_good, n - held))
-    return (per_term.join(per_sku, "product__sku").where(bad * all_good > good * all_bad).withColumn("score", score)
+    return (per_term.where(bad * all_good > good * all_bad).withColumn("score", score)
             .where(F.col("score") >= least_score).select("product__sku", "term", "bad_lines", "good_lines", "score"))
 
 

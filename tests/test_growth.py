@@ -7,6 +7,7 @@ import os
 from tests.test_building_on_the_last_run import LOADS, PAGES, SKUS, body, folder
 
 from reviewhouse.llm.shared import saved
+from reviewhouse.operators.complaints import complaint_terms
 from reviewhouse.operators.summary import approx_review_counts
 from reviewhouse.plans.schedule import apply_scheduled_loads
 from reviewhouse.schemas import STORED_SCHEMAS
@@ -48,3 +49,15 @@ def test_approximate_counts_sketch_each_review_once(spark):
     assert {tuple(r) for r in counts.collect()} == {("shop", "a", 40, 40), ("shop", None, 0, 0)}
     plan = counts._jdf.queryExecution().optimizedPlan().toString()
     assert "Join Inner" in plan and plan.count("Join ") == 1  # no titles are looked up
+
+
+def test_texts_of_products_with_too_few_ratings_are_not_taken_apart(spark):
+    def lines(sku, n_bad, n_good):
+        return [(f"{sku}{n}", sku, 1 if n < n_bad else 5, "broken lid" if n < n_bad else "fine") for n in range(n_bad + n_good)]
+
+    schema = "_row_id string, product__sku string, rating__rating long, review string"
+    stored = spark.createDataFrame(lines("many", 9, 9) + lines("few", 2, 2) + lines("bad", 20, 0), schema)
+    found = complaint_terms(stored, stored.limit(0), rows_per_task=5)
+    assert {tuple(r)[:4] for r in found.collect()} == {("many", t, 9, 0) for t in ("broken", "lid", "broken lid")}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join ") > plan.index("Generate explode")  # products are chosen below, that is before, the words
