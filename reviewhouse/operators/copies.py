@@ -2,47 +2,61 @@
 
 from __future__ import annotations
 
+import math
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewhouse.functions.words import words
 
-# Lines of up to this many words meet by two rare words, longer ones by one, since the pairs of their words are too many.
-PAIRED_WORDS = 50
+# The words of a text are dealt over blocks of so many parts.  Similar texts agree in some block in this many of its parts at least.
+PARTS, AGREEING = 5, 3
+
+
+def _most_different(words_of_both: Column, similarity: float) -> Column:
+    """The most words that only one of two similar texts holds, from the number of words of both together."""
+    return F.floor(words_of_both * ((1 - similarity) / (1 + similarity)) + 1e-9).cast("int")
 
 
-def _least_shared(size: Column, similarity: float) -> Column:
-    """The fewest words that a line of ``size`` words shares with a similar one."""
-    return F.ceil(size * similarity - 1e-9).cast("int")
+def _size_class(size: Column, similarity: float) -> Column:
+    """Similar texts are of the same class or of neighbouring ones."""
+    return F.floor(F.log(size) / -math.log(similarity) + 1e-9).cast("int")
 
 
-def _keys(similarity: float) -> Column:
-    """Structs of one or two words of ``words`` (rarest first), one of which any similar line has too.
+def _blocks(zone: Column, similarity: float) -> Column:
+    """How many blocks the words of texts are dealt over if the larger text is of the size class ``zone``.
 
-    Two lines that share n of their words share the last of these at the latest
-    n - 1 places before the end, so the words after that need no key.
+    With one block for every ``PARTS - AGREEING + 1`` words in which such texts may
+    differ, some block has at most ``PARTS - AGREEING`` of them, and so at least
+    ``AGREEING`` parts with the same words.
     """
-    size = F.size("words")
-    spare = size - _least_shared(size, similarity)
+    largest = F.floor(F.pow(F.lit(1 / similarity), zone + 1) + 1e-6)
+    return F.floor(_most_different(2 * largest, similarity) / (PARTS - AGREEING + 1)).cast("int") + 1
 
-    def rarest(n: Column) -> Column:
-        return F.slice("words", F.lit(1), n)
 
-    none = F.lit(-1).cast("long")
-    pairs = F.flatten(F.transform(rarest(spare + 1), lambda w, i: F.transform(
-        F.slice("words", i + 2, spare + 1 - i), lambda v: F.struct(w.alias("w"), v.alias("v")))))
-    singles = F.transform(rarest(spare + 1), lambda w: F.struct(w.alias("w"), none.alias("v")))
-    empty = F.array().cast("array<struct<w:bigint,v:bigint>>")
-    return F.concat(F.when(size <= PAIRED_WORDS, pairs).otherwise(empty),
-                    F.when(size >= _least_shared(F.lit(PAIRED_WORDS + 1), similarity), singles).otherwise(empty))
+def _keys(zone: Column, blocks: Column) -> Column:
+    """Hashes of ``words``, one of which any similar text has too if ``zone`` is the larger one's size class."""
+    def part(block: Column, i: int) -> Column:
+        chosen = F.filter(block, lambda w: F.pmod(F.shiftright(w, 32), F.lit(PARTS)) == i)
+        return F.aggregate(chosen, F.lit(0).cast("long"), lambda both, w: both.bitwiseXOR(w))
 
+    dealt = F.transform(F.sequence(F.lit(0), blocks - 1), lambda b: F.filter("words", lambda w: F.pmod(w, blocks) == b))
+    parts = F.transform(dealt, lambda block: F.array(*(part(block, i) for i in range(PARTS))))
+    return F.flatten(F.transform(parts, lambda p, b: F.array(*(
+        F.xxhash64(zone, b, F.lit(n), *(p[i] for i in chosen)) for n, chosen in enumerate(combinations(range(PARTS), AGREEING))))))
 
-def _rarest_first(texts: DataFrame) -> DataFrame:
-    """``texts`` with ``words`` as numbers, in an order that is the same for all: rare words first."""
-    each = texts.select("text_id", F.explode("words").alias("word"))
-    held = each.groupBy("word").agg(F.count("*").alias("held"))
-    place = F.struct("held", F.xxhash64("word").alias("word"))
-    return each.join(held, "word").groupBy("text_id").agg(F.sort_array(F.collect_list(place))["word"].alias("words"))
+
+def _keyed(numbered: DataFrame, similarity: float) -> DataFrame:
+    """A row for each ``key`` of each text, whose ``words`` are numbers."""
+    # A word that only one of two texts holds changes one bit, so texts with more different bits than words allowed aren't similar.
+    bits = F.aggregate("words", F.lit(0).cast("long"), lambda all_bits, w: all_bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(w, 16), F.lit(64)).cast("int"))))
+    # A text may be the larger one, or meet larger ones of the next size class.
+    own = _size_class(F.size("words"), similarity)
+    zones = F.explode(F.array(*(F.struct(F.lit(above).alias("above"), (own + above).alias("zone"), _blocks(own + above, similarity).alias("blocks")) for above in (0, 1))))
+    return (numbered.select("text_id", "words", F.size("words").alias("size"), bits.alias("bits"), zones.alias("in"))
+             .select("text_id", "size", "bits", "in.above", F.explode(_keys(F.col("in.zone"), F.col("in.blocks"))).alias("key")))
 
 
 def _parts(n: str, rows_per_task: int) -> Column:
@@ -51,27 +65,21 @@ def _parts(n: str, rows_per_task: int) -> Column:
 
 def _similar_texts(texts: DataFrame, similarity: float, rows_per_task: int) -> DataFrame:
     """Pairs ``text_a``, ``text_b`` of different texts with their ``similarity``."""
-    ordered = _rarest_first(texts)
-    keyed = ordered.select("text_id", F.explode(_keys(similarity)).alias("key"))
+    numbered = texts.select("text_id", F.transform("words", lambda w: F.xxhash64(w)).alias("words"))
+    keyed = _keyed(numbered, similarity)
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key", _parts("n", rows_per_task).alias("parts"))
-    # Comparing takes long for few bytes, so the number of tasks is fixed and not derived from their size.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    members = keyed.join(shared, "key").join(ordered, "text_id")
-    a = members.withColumn("part", F.pmod(F.xxhash64("text_id"), "parts").cast("int")).repartition(tasks, "key", "part").alias("a")
+    members = keyed.join(shared, "key")
+    a = members.withColumn("part", F.pmod(F.xxhash64("text_id"), "parts").cast("int")).alias("a")
     b = members.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("b")
-    small, large = F.least(F.size("a.words"), F.size("b.words")), F.greatest(F.size("a.words"), F.size("b.words"))
+    different = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
     met = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.part") == F.col("b.part")) & (F.col("a.text_id") < F.col("b.text_id"))
-                 & (small >= _least_shared(large, similarity)))
-
-    def likeness(both: Column) -> Column:
-        # Each pair counts only under its first shared words, so it comes once.
-        second = F.when(large <= PAIRED_WORDS, F.get(both, F.lit(1))).otherwise(-1)
-        first = (F.col("a.key.w") == F.get(both, F.lit(0))) & (F.col("a.key.v") == second)
-        return F.when(first, F.size(both) / (small + large - F.size(both)))
-
-    # Bound to a name inside the expression, the shared words are looked up once for each pair.
-    found = F.get(F.transform(F.array(F.array_intersect("a.words", "b.words")), likeness), F.lit(0))
-    return met.where(found >= similarity).select(F.col("a.text_id").alias("text_a"), F.col("b.text_id").alias("text_b"), found.alias("similarity"))
+                 & (F.col("a.above") + F.col("b.above") < 2) & (different <= _most_different(F.col("a.size") + F.col("b.size"), similarity)))
+    pairs = met.select(F.col("a.text_id").alias("text_a"), F.col("b.text_id").alias("text_b")).distinct()
+    compared = (pairs.join(numbered.select(F.col("text_id").alias("text_a"), F.col("words").alias("words_a")), "text_a")
+                .join(numbered.select(F.col("text_id").alias("text_b"), F.col("words").alias("words_b")), "text_b")
+                .withColumn("both", F.size(F.array_intersect("words_a", "words_b"))))
+    return (compared.select("text_a", "text_b", (F.col("both") / (F.size("words_a") + F.size("words_b") - F.col("both"))).alias("similarity"))
+            .where(F.col("similarity") >= similarity))
 
 
 def copied_reviews(reviews: DataFrame, similarity: float = 0.8, min_words: int = 10, rows_per_task: int = 1000) -> DataFrame:
@@ -82,11 +90,13 @@ def copied_reviews(reviews: DataFrame, similarity: float = 0.8, min_words: int =
     ``similarity`` on are found.  Lines with fewer than ``min_words`` different
     words are left out, as short texts agree by chance.  ``line_id`` tells lines apart.
 
-    Equal word lists are compared once for all their lines.  Words or texts that
-    very many lines share are split over a task for every ``rows_per_task`` of them.
+    Equal word lists are compared once for all their lines, and different ones only
+    if they agree in several words, so common words bring no lines together.  Keys
+    or texts that very many lines share are split over a task for every
+    ``rows_per_task`` of them.
     """
     lines = reviews.select("line_id", F.sort_array(F.array_distinct(words(F.col("review")))).alias("words")).where(F.size("words") >= min_words)
-    lines = lines.withColumn("text_id", F.md5(F.array_join("words", " ")))
+    lines = lines.withColumn("text_id", F.unhex(F.md5(F.array_join("words", " "))))
     texts = lines.groupBy("text_id").agg(F.first("words").alias("words"), F.count("*").alias("n"))
     full = texts.where(F.col("n") > rows_per_task).select("text_id", _parts("n", rows_per_task).alias("parts"))
     lines = lines.select("line_id", "text_id").join(full, "text_id", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))

@@ -46,6 +46,15 @@ def test_copied_reviews_ignores_case_order_and_punctuation(spark):
     assert [tuple(r) for r in copies.copied_reviews(data).collect()] == [(2, 5, 1.0)]
 
 
+def test_common_words_bring_no_texts_together(spark):
+    """Made-up texts of few different words: unlike ones hardly ever have a key in common, though all share some words."""
+    rng = random.Random(5)
+    rows = [(n, [hash_of * 0x9E3779B97F4A7C15 % (1 << 63) for hash_of in rng.sample(range(1, 200), rng.randrange(10, 40))]) for n in range(1000)]
+    keyed = copies._keyed(spark.createDataFrame(rows, "text_id long, words array<long>"), 0.8)
+    pairs = keyed.groupBy("key").agg((F.count("*") * (F.count("*") - 1) / 2).alias("pairs")).agg(F.sum("pairs")).first()[0]
+    assert pairs < 1000
+
+
 def test_complaint_terms_are_phrases_of_bad_lines(spark):
     rows = [(i, "a", 1, "The zip broke, zip broke") for i in range(20)] + [(i, "a", 5, "The zip holds") for i in range(20, 50)] \
         + [(50, "a", 3, "zip broke"), (51, None, 1, "zip broke"), (52, "a", 1, "..."), (53, "only bad", 1, "zip broke"), (54, "a", 5, None)]
