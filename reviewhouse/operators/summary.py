@@ -136,6 +136,11 @@ def with_greatest_title(numbers: DataFrame, facts: DataFrame) -> DataFrame:
     return numbers.join(titles, cond, "left").drop("_t_merchant_id", "_t_product_sku")
 
 
+def summary_facts(lines: DataFrame, reviews: DataFrame, merchant_id: str | None) -> DataFrame:
+    """:func:`product_reviews` for a summary, which only asks whether a line has a text: the texts themselves stay out of the join."""
+    return product_reviews(lines.withColumn("review", F.when(F.col("review").isNotNull(), F.lit(True))), reviews, merchant_id)
+
+
 def finish_summary(agg: DataFrame, ratings: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Attach the per-SKU catalog to line aggregates and compute the summary columns."""
     cat = catalog_by_sku(ratings)
@@ -171,14 +176,14 @@ def product_summary(
     lines: DataFrame, reviews: DataFrame, ratings: DataFrame, merchant_id: str, ordered: bool = True
 ) -> DataFrame:
     """One summary row per (merchant_id, product_sku) of one shop; NULL SKU is one group."""
-    facts = product_reviews(lines, reviews, merchant_id)
+    facts = summary_facts(lines, reviews, merchant_id)
     out = finish_summary(line_aggregates(facts), ratings).select(*SUMMARY_COLUMNS)
     return summary_order(out) if ordered else out
 
 
 def all_merchant_summary(lines: DataFrame, reviews: DataFrame, ratings: DataFrame) -> DataFrame:
     """The product summary of every shop in one pass (the catalog applies to all shops)."""
-    facts = product_reviews(lines, reviews, None)
+    facts = summary_facts(lines, reviews, None)
     return finish_summary(line_aggregates(facts), ratings).select(*SUMMARY_COLUMNS)
 
 

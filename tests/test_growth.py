@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
+import re
+
+from pyspark.sql import functions as F
 
 from tests.test_building_on_the_last_run import LOADS, PAGES, SKUS, body, folder
 
 from reviewhouse.llm.shared import saved
 from reviewhouse.operators.complaints import complaint_terms
-from reviewhouse.operators.summary import approx_review_counts
+from reviewhouse.operators.summary import all_merchant_summary, approx_review_counts
 from reviewhouse.plans.schedule import apply_scheduled_loads
 from reviewhouse.schemas import STORED_SCHEMAS
-from reviewhouse.sinks.store import new_run_dir
+from reviewhouse.sinks.store import TableStore, new_run_dir
 from reviewhouse.sources.tables import Tables
 from reviewhouse.streaming import jobs as stream_jobs
 
@@ -61,3 +64,15 @@ def test_texts_of_products_with_too_few_ratings_are_not_taken_apart(spark):
     assert {tuple(r)[:4] for r in found.collect()} == {("many", t, 9, 0) for t in ("broken", "lid", "broken lid")}
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join ") > plan.index("Generate explode")  # products are chosen below, that is before, the words
+
+
+def test_summaries_move_no_review_texts(spark):
+    tables = (spark.createDataFrame([], STORED_SCHEMAS[n]) for n in ("bronze_review_lines", "bronze_reviews", "bronze_product_ratings"))
+    plan = all_merchant_summary(*tables)._jdf.queryExecution().analyzed().toString()
+    assert re.search(r"CASE WHEN isnotnull\(review#\d+\) THEN true END AS review", plan)
+
+
+def test_stored_ids_take_half_their_length(spark):
+    store = TableStore(spark, new_run_dir(spark, "growth"))
+    path = store.stage("ids", spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("_row_id")).coalesce(1)).removeprefix("file:")
+    assert sum(os.path.getsize(f"{path}/{f}") for f in os.listdir(path)) < 20_000 * 32 * 0.7
