@@ -27,10 +27,12 @@ def _one_each(rows: DataFrame) -> DataFrame:
     return picked.select("_row_id", "_row.*", "_rows").select(*rows.columns, "_rows")
 
 
-def _without_superseded(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """Give all rows of a key without a reason, but the one greatest in ``order`` and row id, the reason ``superseded``."""
-    last = rows.where(F.col("_reason").isNull()).groupBy(F.col(key).alias("_key")).agg(F.max(F.struct(order, "_row_id")).alias("_last"))
-    joined = rows.join(last, rows[key] == last["_key"], "left")
+def _without_superseded(rows: DataFrame, reason: Column, key: str, order: str) -> DataFrame:
+    """One of each of the ``rows`` with its ``reason``; those of a key without one, but the greatest in ``order`` and row id, are ``superseded``."""
+    # Copies don't change which row is the greatest, so whole rows are brought together only once.
+    last = rows.where(reason.isNull()).groupBy(F.col(key).alias("_key")).agg(F.max(F.struct(order, "_row_id")).alias("_last"))
+    judged = _one_each(rows).withColumn("_reason", reason)
+    joined = judged.join(last, judged[key] == last["_key"], "left")
     superseded = F.when(F.col("_row_id") != F.col("_last._row_id"), F.lit("superseded"))
     return joined.withColumn("_reason", F.coalesce("_reason", superseded)).drop("_key", "_last")
 
@@ -43,7 +45,7 @@ def judge_reviews(reviews: DataFrame, as_of: _dt.date) -> DataFrame:
     reason = (F.when(F.col("url").isNull(), F.lit("null_url"))
               .when(_off_scale("service__rating__rating"), F.lit("bad_rating"))
               .when(utc_date(F.col("last_updated_date")) > F.lit(as_of), F.lit("future_date")))
-    return _without_superseded(_one_each(reviews).withColumn("_reason", reason), "url", "last_updated_date")
+    return _without_superseded(reviews, reason, "url", "last_updated_date")
 
 
 def judge_lines(lines: DataFrame, kept_reviews: DataFrame) -> DataFrame:
@@ -58,7 +60,7 @@ def judge_lines(lines: DataFrame, kept_reviews: DataFrame) -> DataFrame:
 def judge_catalog(catalog: DataFrame) -> DataFrame:
     # NaN is greater than any number, so it is off the scale too.
     reason = F.when(F.col("sku").isNull(), F.lit("null_sku")).when(_off_scale("rating"), F.lit("bad_rating"))
-    return _without_superseded(_one_each(catalog).withColumn("_reason", reason), "sku", "_load_id")
+    return _without_superseded(catalog, reason, "sku", "_load_id")
 
 
 def _kept(judged: DataFrame) -> DataFrame:

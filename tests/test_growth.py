@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 
@@ -12,6 +13,7 @@ from tests.test_building_on_the_last_run import LOADS, PAGES, SKUS, body, folder
 from reviewhouse.llm.shared import saved
 from reviewhouse.operators.complaints import complaint_terms
 from reviewhouse.operators.summary import all_merchant_summary, approx_review_counts
+from reviewhouse.plans.repair import judge_reviews
 from reviewhouse.plans.schedule import apply_scheduled_loads
 from reviewhouse.schemas import STORED_SCHEMAS
 from reviewhouse.sinks.store import TableStore, new_run_dir
@@ -72,6 +74,13 @@ def test_summaries_move_no_review_texts(spark):
     assert re.search(r"CASE WHEN isnotnull\(review#\d+\) THEN true END AS review", plan)
 
 
+def test_a_repair_brings_whole_reviews_together_once(spark, tmp_path):
+    spark.createDataFrame([{"_row_id": "r", "url": "u"}], STORED_SCHEMAS["bronze_reviews"]).write.parquet(f"{tmp_path}/reviews")
+    judged = judge_reviews(spark.read.parquet(f"{tmp_path}/reviews"), dt.date(2026, 1, 5))
+    assert judged._jdf.queryExecution().optimizedPlan().toString().count("first(") == 1
+    assert [r["_reason"] for r in judged.collect()] == [None]
+
+
 def test_stored_ids_take_half_their_length(spark):
     store = TableStore(spark, new_run_dir(spark, "growth"))
     path = store.stage("ids", spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("_row_id")).coalesce(1)).removeprefix("file:")
