@@ -162,7 +162,8 @@ WITH lines AS (
     FROM bronze_review_lines WHERE product__sku IS NOT NULL AND created_at IS NOT NULL AND rating__rating BETWEEN 1 AND 5
 ),
 days AS (SELECT sku, day, count(*) AS n, sum(r) AS s FROM lines GROUP BY sku, day),
-whole AS (SELECT sku, var_pop(r) AS variance FROM lines GROUP BY sku),
+-- In whole numbers, so that the order of the lines doesn't change the last digits.
+whole AS (SELECT sku, (count(*) * sum(r * r) - sum(r) * sum(r))::DOUBLE AS spread FROM lines GROUP BY sku),
 splits AS (
     SELECT d.sku, d.day, (sum(e.n) FILTER (e.day < d.day))::BIGINT AS a, (sum(e.n) FILTER (e.day >= d.day))::BIGINT AS b,
            (sum(e.s) FILTER (e.day < d.day))::BIGINT AS s, (sum(e.s) FILTER (e.day >= d.day))::BIGINT AS t
@@ -172,6 +173,6 @@ jumps AS (
     SELECT *, (a * t - b * s)::DOUBLE * (a * t - b * s) / (a * b) AS jump FROM splits WHERE a IS NOT NULL AND a * t <> b * s
 )
 SELECT sku AS product__sku, day AS break_day, a AS lines_before, b AS lines_after, s / a AS rating_before, t / b AS rating_after,
-       jump / (a + b) / variance AS strength
+       jump * (a + b) / spread AS strength
 FROM jumps JOIN whole USING (sku) QUALIFY row_number() OVER (PARTITION BY sku ORDER BY jump DESC, day) = 1
 """
