@@ -297,6 +297,19 @@ def test_similar_lines_are_found_as_by_brute_force(spark, limit):
     assert kept_lines(spark, lines, bucket_limit=limit) == set(group)
 
 
+def test_variants_of_a_line_are_not_all_compared_with_each_other(spark, monkeypatch):
+    compared, similar = [], line_dedup._similar
+
+    def counted(pairs, *args, **options):
+        compared.append(pairs.count())
+        return similar(pairs, *args, **options)
+
+    monkeypatch.setattr(line_dedup, "_similar", counted)
+    line = ["extraordinarily", "straightforward", "misunderstanding", *WORDS[:60]]
+    assert kept_lines(spark, [" ".join([*line[:i + 3], "changed", *line[i + 4:]]) for i in range(40)]) == {0}
+    assert sum(compared) < 2 * 40
+
+
 def test_short_lines_with_a_changed_character_go(spark):
     lines = ["all rights reserved 2021", "all rights reserved 2022", "copyright 2021", "copyright 2022", "impressum", "impressum", "home", "hose"]
     assert kept_lines(spark, lines) == {0, 2, 4, 6, 7}
